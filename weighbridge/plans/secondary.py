@@ -244,3 +244,136 @@ SELECT r.section, DATE '2026-03-20' AS day, r.pos, r.item,
 FROM ledger_rosters r LEFT JOIN m2 ON r.section = m2.section AND r.item = m2.item
 WHERE r.section IN ('Secondary Sales (kg)', 'Secondary Sales (value)', 'Secondary Sales COGS')
 """
+
+_DEFECT_LINES_ALL_DAYS = """
+WITH l AS (
+  SELECT DISTINCT ON (line_id) *, try_strptime(substr(invoice_ts, 1, 10), '%Y-%m-%d')::DATE AS day
+  FROM invoice_lines
+  WHERE plant IN ('P101', 'P102') AND coalesce(lower(material_name) LIKE '%defect%', false)
+), m AS (
+  SELECT material_id AS map_id, sub_category AS map_sub FROM category_map
+  WHERE coalesce(lower(material_name) LIKE '%defect%', false)
+)
+"""
+
+SECONDARY_SALES_DAILY_SQL = """
+WITH l AS (
+  SELECT DISTINCT ON (line_id) * FROM invoice_lines
+  WHERE plant IN ('P101', 'P102')
+    AND try_strptime(substr(invoice_ts, 1, 10), '%Y-%m-%d')::DATE = DATE '2026-03-19'
+    AND coalesce(lower(material_name) LIKE '%defect%', false)
+), m AS (
+  SELECT material_id AS map_id, sub_category AS map_sub FROM category_map
+  WHERE coalesce(lower(material_name) LIKE '%defect%', false)
+), s AS (
+  SELECT m.map_sub AS item, CAST(sum(l.weight_kg) AS DECIMAL(28,3)) AS kg,
+         CAST(sum(l.amount) AS DECIMAL(28,3)) AS val
+  FROM l LEFT JOIN m ON l.material_id = m.map_id GROUP BY m.map_sub
+), v AS (
+  SELECT 'Secondary Sales (kg)' AS section, item, kg AS v FROM s
+  UNION ALL SELECT 'Secondary Sales (value)', item, val FROM s
+)
+SELECT r.section, DATE '2026-03-19' AS day, r.pos, r.item,
+       CAST(coalesce(v.v, 0) AS DECIMAL(28,3)) AS value
+FROM ledger_rosters r LEFT JOIN v ON r.section = v.section AND r.item = v.item
+WHERE r.section IN ('Secondary Sales (kg)', 'Secondary Sales (value)')
+"""
+
+SECONDARY_SALES_TREND_SQL = _DEFECT_LINES_ALL_DAYS + """
+SELECT l.day, m.map_sub AS sub_category, CAST(sum(l.weight_kg) AS DECIMAL(28,3)) AS kg,
+       CAST(sum(l.amount) AS DECIMAL(28,2)) AS value
+FROM l LEFT JOIN m ON l.material_id = m.map_id
+WHERE l.day IS NOT NULL GROUP BY 1, 2
+"""
+
+DEFECT_SHARE_BY_SUBCATEGORY_SQL = """
+WITH l AS (
+  SELECT DISTINCT ON (line_id) *, try_strptime(substr(invoice_ts, 1, 10), '%Y-%m-%d')::DATE AS day
+  FROM invoice_lines WHERE plant IN ('P101', 'P102')
+), a AS (
+  SELECT day, sub_category, CAST(sum(weight_kg) AS DECIMAL(28,3)) AS total_kg,
+         CAST(coalesce(sum(CASE WHEN coalesce(lower(material_name) LIKE '%defect%', false)
+                                THEN weight_kg END), 0) AS DECIMAL(28,3)) AS defect_kg
+  FROM l WHERE day IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, CASE WHEN total_kg <> 0 THEN CAST(defect_kg AS DOUBLE) / CAST(total_kg AS DOUBLE) END
+       AS defect_share
+FROM a
+"""
+
+UNMAPPED_DEFECT_SKUS_SQL = r"""
+WITH l AS (
+  SELECT DISTINCT ON (line_id) * FROM invoice_lines
+  WHERE plant IN ('P101', 'P102') AND coalesce(lower(material_name) LIKE '%defect%', false)
+), t AS (
+  SELECT material_id, CAST(sum(weight_kg) AS DECIMAL(28,3)) AS kg,
+         CAST(sum(amount) AS DECIMAL(28,2)) AS value
+  FROM l GROUP BY material_id
+), f AS (
+  SELECT t.*,
+    NOT EXISTS (SELECT 1 FROM category_map c WHERE c.material_id = t.material_id
+                AND coalesce(lower(c.material_name) LIKE '%defect%', false)
+                AND c.sub_category IS NOT NULL) AS no_category,
+    NOT EXISTS (SELECT 1 FROM defect_bridge b WHERE b.defect_id = t.material_id
+                AND b.base_id IS NOT NULL) AS no_base,
+    NOT EXISTS (SELECT 1 FROM defect_bridge b JOIN purchase_prices p ON b.base_id = p.base_id
+                WHERE b.defect_id = t.material_id
+                  AND regexp_full_match(trim(p.price_text), '[0-9]+(\.[0-9]{1,4})?')) AS no_price
+  FROM t
+)
+SELECT * FROM f WHERE no_category OR no_base OR no_price
+"""
+
+DEFECT_PRICE_REALISATION_SQL = _DEFECT_LINES_ALL_DAYS + """
+, b AS (SELECT defect_id, base_id FROM defect_bridge WHERE base_id IS NOT NULL),
+p AS (SELECT DISTINCT * FROM price_history),
+j AS (
+  SELECT l.material_id, l.day, l.weight_kg, l.amount,
+         (SELECT p.price FROM p WHERE p.plant = l.plant AND p.material_id = b.base_id
+            AND p.price_date <= l.day ORDER BY p.price_date DESC LIMIT 1) AS list_price
+  FROM l JOIN b ON l.material_id = b.defect_id
+  WHERE l.day IS NOT NULL
+), a AS (
+  SELECT material_id, day, CAST(sum(weight_kg) AS DECIMAL(28,3)) AS kg,
+         CAST(sum(amount) AS DECIMAL(28,2)) AS value,
+         CAST(round(sum(weight_kg * list_price), 2) AS DECIMAL(38,2)) AS list_value
+  FROM j WHERE list_price IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, CASE WHEN list_value <> 0 THEN CAST(value AS DOUBLE) / CAST(list_value AS DOUBLE) END
+       AS realisation
+FROM a
+"""
+
+
+def run_defect_cost_lines(spark: SparkSession, data_dir: str,
+                          as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    t = table_reader(spark, data_dir)
+    return defect_cost_lines(t("invoice_lines"), t("category_map"), t("defect_bridge"),
+                             t("purchase_prices"), as_date(as_of))
+
+
+def run_secondary_sales_daily(spark: SparkSession, data_dir: str,
+                              as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    t = table_reader(spark, data_dir)
+    return secondary_sales_daily(t("invoice_lines"), t("category_map"), t("ledger_rosters"),
+                                 as_date(as_of))
+
+
+def run_secondary_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = table_reader(spark, data_dir)
+    return secondary_sales_trend(t("invoice_lines"), t("category_map"))
+
+
+def run_defect_share_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return defect_share_by_subcategory(table_reader(spark, data_dir)("invoice_lines"))
+
+
+def run_unmapped_defect_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = table_reader(spark, data_dir)
+    return unmapped_defect_skus(t("invoice_lines"), t("category_map"), t("defect_bridge"),
+                                t("purchase_prices"))
+
+
+def run_defect_price_realisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = table_reader(spark, data_dir)
+    return defect_price_realisation(t("invoice_lines"), t("defect_bridge"), t("price_history"))
