@@ -68,6 +68,18 @@ def sections_with_roster(measures: DataFrame, rosters: DataFrame, day: dt.date,
                     F.coalesce(F.col("_v"), F.lit(0)).cast(value_type).alias("value")))
 
 
+def post_sections(measures: DataFrame, rosters: DataFrame, day: dt.date, sections: list[str],
+                  ledger_path: str) -> DataFrame:
+    """Post measures for several sections of one day in a single write.
+
+    Sections without roster rows are skipped; only the posted
+    ``(section, day)`` slices are replaced. Returns the rows posted.
+    """
+    rows = sections_with_roster(measures, rosters, day, sections)
+    post_slices(rows, ledger_path)
+    return rows
+
+
 def pivot_days(ledger: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """The ledger as a grid: one row per ``section, pos, item`` and one column
     per day of ``start..end`` labelled like '5-Mar'.

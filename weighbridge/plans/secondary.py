@@ -74,6 +74,25 @@ def defect_cost_lines(lines: DataFrame, category_map: DataFrame, bridge: DataFra
     return cost_lines_of(sales, category_map, bridge, purchase_prices)
 
 
+PNL_SECTIONS = [KG_SECTION, VALUE_SECTION, COGS_SECTION]
+
+
+def secondary_sales_measures(lines: DataFrame, category_map: DataFrame, bridge: DataFrame,
+                             purchase_prices: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
+                             plants: Iterable[str] | None = DEFAULT_PLANTS,
+                             lag_days: int = 0) -> DataFrame:
+    """Day T's defect kg, value and cost per sub-category as ledger measures
+    ``(section, item, value)``, one section per measure."""
+    cost = defect_cost_lines(lines, category_map, bridge, purchase_prices, as_of, plants, lag_days)
+    vt = "decimal(38,6)"
+    per_cat = cost.groupBy("sub_category").agg(
+        F.sum("weight_kg").cast(vt).alias(KG_SECTION),
+        F.sum("amount").cast(vt).alias(VALUE_SECTION),
+        F.coalesce(F.sum("cogs"), F.lit(0)).cast(vt).alias(COGS_SECTION))
+    return (per_cat.unpivot(["sub_category"], PNL_SECTIONS, "section", "value")
+            .withColumnRenamed("sub_category", "item"))
+
+
 def secondary_sales_pnl(lines: DataFrame, category_map: DataFrame, bridge: DataFrame,
                         purchase_prices: DataFrame, rosters: DataFrame,
                         as_of: dt.date | str = DEFAULT_AS_OF,
@@ -84,17 +103,9 @@ def secondary_sales_pnl(lines: DataFrame, category_map: DataFrame, bridge: DataF
     Columns ``section, day, pos, item, value``: one row per roster row of the
     kg, value and COGS sections, 0 where the sub-category sold nothing.
     """
-    day = days_before(as_of, lag_days)
-    cost = defect_cost_lines(lines, category_map, bridge, purchase_prices, as_of, plants, lag_days)
-    vt = "decimal(38,6)"
-    per_cat = cost.groupBy("sub_category").agg(
-        F.sum("weight_kg").cast(vt).alias(KG_SECTION),
-        F.sum("amount").cast(vt).alias(VALUE_SECTION),
-        F.coalesce(F.sum("cogs"), F.lit(0)).cast(vt).alias(COGS_SECTION))
-    measures = (per_cat.unpivot(["sub_category"], [KG_SECTION, VALUE_SECTION, COGS_SECTION],
-                                "section", "value")
-                .withColumnRenamed("sub_category", "item"))
-    return sections_with_roster(measures, rosters, day, [KG_SECTION, VALUE_SECTION, COGS_SECTION])
+    measures = secondary_sales_measures(lines, category_map, bridge, purchase_prices, as_of,
+                                        plants, lag_days)
+    return sections_with_roster(measures, rosters, days_before(as_of, lag_days), PNL_SECTIONS)
 
 
 def secondary_sales_daily(lines: DataFrame, category_map: DataFrame, rosters: DataFrame,

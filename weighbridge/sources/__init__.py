@@ -1,5 +1,10 @@
 """Readers for the raw inputs: Parquet tables, CSV extracts and sheet exports."""
 
-from weighbridge.sources.tables import read_table
+from weighbridge.sources.csv import (
+    read_material_master_csv, read_positional_csv, read_report_csv, read_sheet_csv,
+    write_report_csv,
+)
+from weighbridge.sources.tables import read_table, table_reader
 
-__all__ = ["read_table"]
+__all__ = ["read_material_master_csv", "read_positional_csv", "read_report_csv",
+           "read_sheet_csv", "read_table", "table_reader", "write_report_csv"]
