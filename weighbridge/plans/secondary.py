@@ -388,3 +388,22 @@ def run_unmapped_defect_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_defect_price_realisation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = table_reader(spark, data_dir)
     return defect_price_realisation(t("invoice_lines"), t("defect_bridge"), t("price_history"))
+
+
+def coerce_purchase_prices(purchase_prices: DataFrame) -> DataFrame:
+    """Hand-typed purchase prices as numbers, leniently; repeats kept."""
+    price = parse_price_text("price_text")
+    return purchase_prices.select("base_id", "price_text", price.alias("price"),
+                                  price.isNotNull().alias("parsed"))
+
+
+def run_coerce_purchase_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coerce_purchase_prices(table_reader(spark, data_dir)("purchase_prices"))
+
+
+COERCE_PURCHASE_PRICES_SQL = r"""
+SELECT base_id, price_text, p AS price, p IS NOT NULL AS parsed
+FROM (SELECT *, CASE WHEN regexp_full_match(trim(price_text), '[0-9]+(\.[0-9]{1,4})?')
+                     THEN CAST(trim(price_text) AS DECIMAL(14,4)) END AS p
+      FROM purchase_prices)
+"""
