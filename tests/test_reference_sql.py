@@ -15,7 +15,7 @@ REPORTS = [
     (secondary, ["secondary_sales_pnl", "secondary_sales_daily", "defect_cost_lines",
                  "secondary_sales_trend", "defect_share_by_subcategory", "unmapped_defect_skus",
                  "defect_price_realisation", "coerce_purchase_prices"]),
-    (ledgers, ["defect_ledger", "wastage_ledger", "align_to_roster", "ledger_day_labels",
+    (ledgers, ["defect_ledger", "wastage_ledger", "ledger_pivot_days", "align_to_roster", "ledger_day_labels",
                "ledger_section_roster", "material_sales_daily", "material_wastage_daily",
                "wastage_by_reason", "wastage_rate_by_material_week"]),
     (sales, ["kpi_by_plant", "kpi_by_manager", "kpi_by_subcategory", "kpi_by_salesman_day",

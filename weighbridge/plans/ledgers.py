@@ -9,10 +9,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weighbridge.functions.dates import as_date, day_label, day_of_text, days_before, iso_week_start
+from weighbridge.functions.dates import (
+    as_date, day_label, day_of_text, days_before, iso_week_start, text_in_day_range,
+)
 from weighbridge.operators.dedup import unique_lines, unique_wastage
 from weighbridge.operators.filters import DEFAULT_PLANTS, defect_named, in_plants, on_text_day
-from weighbridge.operators.ledger import post_slices
+from weighbridge.operators.ledger import pivot_days, post_slices
 from weighbridge.operators.roster import align_to_roster, section_roster
 from weighbridge.sources.tables import table_reader
 
@@ -43,6 +45,37 @@ def defect_ledger(lines: DataFrame, rosters: DataFrame, as_of=DEFAULT_AS_OF,
                        "pos", "item", "value")
 
 
+def defect_ledger_range(lines: DataFrame, rosters: DataFrame, first_as_of, last_as_of,
+                        plants: Iterable[str] | None = DEFAULT_PLANTS,
+                        lag_days: int = 2) -> DataFrame:
+    """The defect section as posted on every run date of ``first..last``, in one pass.
+
+    Lines of all read days are scanned once (a pushed-down day range) and
+    summed per read day and material; each roster row is repeated for every
+    posting day with ``explode(sequence(...))`` over the literal range.
+    """
+    first, last = as_date(first_as_of), as_date(last_as_of)
+    read_first, read_last = days_before(first, lag_days), days_before(last, lag_days)
+    sales = unique_lines(defect_named(in_plants(lines, plants).filter(
+        text_in_day_range("invoice_ts", read_first, read_last))))
+    totals = (sales.groupBy(F.date_add(day_of_text("invoice_ts"), lag_days).alias("_day"),
+                            F.col("material_id").alias("_mid"))
+              .agg(F.sum("weight_kg").alias("_kg")))
+    roster = section_roster(rosters, DEFECT_SECTION).withColumn(
+        "day", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    j = roster.join(totals, (roster["item"] == totals["_mid"]) & (roster["day"] == totals["_day"]),
+                    "left")
+    return j.select("section", "day", "pos", "item",
+                    F.coalesce(F.col("_kg"), F.lit(0)).cast(KG_TYPE).alias("value"))
+
+
+def defect_ledger_grid(lines: DataFrame, rosters: DataFrame, first_as_of, last_as_of,
+                       plants: Iterable[str] | None = DEFAULT_PLANTS) -> DataFrame:
+    """The defect section as the workbook shows it: one column per posting day."""
+    first, last = as_date(first_as_of), as_date(last_as_of)
+    return pivot_days(defect_ledger_range(lines, rosters, first, last, plants), first, last)
+
+
 def wastage_ledger(records: DataFrame, rosters: DataFrame, as_of=DEFAULT_AS_OF,
                    lag_days: int = 2, post_lag_days: int = 0) -> DataFrame:
     """Wasted kg per roster material of the read day, posted under the run date."""
@@ -137,6 +170,12 @@ def run_defect_ledger(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     return defect_ledger(t("invoice_lines"), t("ledger_rosters"), as_date(as_of))
 
 
+def run_ledger_pivot_days(spark: SparkSession, data_dir: str,
+                          first_as_of=dt.date(2026, 3, 14), last_as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = table_reader(spark, data_dir)
+    return defect_ledger_grid(t("invoice_lines"), t("ledger_rosters"), first_as_of, last_as_of)
+
+
 def run_wastage_ledger(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = table_reader(spark, data_dir)
     return wastage_ledger(t("wastage_records"), t("ledger_rosters"), as_date(as_of))
@@ -262,3 +301,32 @@ SELECT *, CASE WHEN sold_kg + wasted_kg <> 0
                THEN CAST(wasted_kg AS DOUBLE) / CAST(sold_kg + wasted_kg AS DOUBLE) END AS waste_rate
 FROM j
 """
+
+
+def _ledger_pivot_days_sql(first: dt.date, last: dt.date) -> str:
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    cols = ",\n       ".join(
+        f"""max(CASE WHEN day = DATE '{d.isoformat()}' THEN value END) AS "{d.day}-{d.strftime('%b')}\""""
+        for d in days)
+    return f"""
+WITH d AS (
+  SELECT CAST(x AS DATE) AS day
+  FROM range(DATE '{first.isoformat()}', DATE '{(last + dt.timedelta(days=1)).isoformat()}', INTERVAL 1 DAY) t(x)
+), l AS (
+  SELECT DISTINCT ON (line_id) *, try_strptime(substr(invoice_ts, 1, 10), '%Y-%m-%d')::DATE AS read_day
+  FROM invoice_lines
+  WHERE plant IN ('P101', 'P102') AND coalesce(lower(material_name) LIKE '%defect%', false)
+), t AS (SELECT read_day, material_id, sum(weight_kg) AS kg FROM l GROUP BY 1, 2),
+g AS (
+  SELECT r.section, r.pos, r.item, d.day, CAST(coalesce(t.kg, 0) AS DECIMAL(28,3)) AS value
+  FROM ledger_rosters r CROSS JOIN d
+  LEFT JOIN t ON t.material_id = r.item AND t.read_day = d.day - INTERVAL 2 DAY
+  WHERE r.section = 'Defect (Kg)'
+)
+SELECT section, pos, item,
+       {cols}
+FROM g GROUP BY section, pos, item
+"""
+
+
+LEDGER_PIVOT_DAYS_SQL = _ledger_pivot_days_sql(dt.date(2026, 3, 14), DEFAULT_AS_OF)
