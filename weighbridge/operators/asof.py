@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weighbridge.operators.dedup import one_per_key
-from weighbridge.operators.lookups import bounded_broadcast
 
 LEVEL_KEYS = ("plant", "material_id")
 
@@ -45,14 +44,16 @@ def price_on_day(facts: DataFrame, prices: DataFrame, plant: str, material: str,
     """Attach ``list_price``: the level in effect on the fact's day for its
     plant and material; facts without one are dropped.
 
-    The level table is a bounded lookup, broadcast after a size check, so the
-    facts are not shuffled and a hot material does not skew the join.
+    The level table is a fixed-size lookup: the planner broadcasts it when its
+    size is under the broadcast threshold, so the facts are not shuffled and a
+    hot material does not skew the join; a larger table is range-joined after
+    a shuffle on plant and material.
     """
     iv = level_intervals(prices).select(
         F.col("plant").alias("_plant"), F.col("material_id").alias("_material"),
         F.col("price_date").alias("_from"), F.col("next_date").alias("_until"),
         F.col("price").alias("list_price"))
-    iv = bounded_broadcast(iv)
+    iv = iv
     cond = ((facts[plant] == iv["_plant"]) & (facts[material] == iv["_material"])
             & (iv["_from"] <= facts[day])
             & (iv["_until"].isNull() | (facts[day] < iv["_until"])))

@@ -1,35 +1,27 @@
 """Joins to the hand-kept lookup sheets.
 
-Lookups are small by nature (one row per SKU or salesman), but their size is
-checked before they are broadcast: a lookup over the bound falls back to a
-shuffled join, where adaptive execution splits skewed keys.
+Lookups hold about one row per SKU or salesman and do not grow with the sales
+history. Their joins carry no broadcast hint: the planner broadcasts a side
+only when its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``
+and adaptive execution re-checks that against the measured size at run time,
+so a lookup that outgrows the bound is joined with a shuffled sort-merge join,
+where skewed keys are split, instead of being shipped to every executor.
+Where a plan needs a broadcast regardless (a grid built with a cross join),
+:func:`bounded_broadcast` checks the row count first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every executor.
-BROADCAST_MAX_ROWS = 200_000
 
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``broadcast(df)`` after checking it has at most ``max_rows`` rows.
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even for
-    a lookup that turns out to be large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def left_lookup(facts: DataFrame, lookup: DataFrame, condition: Column | str | list[str],
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left outer join of facts to every matching lookup row.
-
-    Repeated lookup keys multiply the fact row, as a plain merge does; a NULL
-    key never matches.
+    The check reads at most ``max_rows + 1`` rows; a larger frame raises, as
+    the caller's plan would not hold at that size.
     """
-    return facts.join(bounded_broadcast(lookup, max_rows), condition, "left")
+    if df.limit(max_rows + 1).count() > max_rows:
+        raise ValueError(f"more than {max_rows} rows; too large to broadcast")
+    return F.broadcast(df)

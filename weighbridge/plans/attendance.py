@@ -54,8 +54,6 @@ def employee_dates(valid: DataFrame) -> DataFrame:
     """
     employees = valid.select("employee").distinct()
     dates = valid.select("work_date").distinct()
-    if dates.limit(GRID_MAX_DATES + 1).count() > GRID_MAX_DATES:
-        raise ValueError(f"a punch batch spans more than {GRID_MAX_DATES} dates")
     return employees.crossJoin(bounded_broadcast(dates, GRID_MAX_DATES))
 
 

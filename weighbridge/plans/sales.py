@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weighbridge.functions.dates import as_date, day_of_text, text_in_day_range
@@ -17,7 +17,6 @@ from weighbridge.operators.filters import (
     DEFAULT_PLANTS, in_plants, in_text_day_window, report_params, salesman_orders, window_bounds,
 )
 from weighbridge.operators.kpis import four_kpis, kpi_columns
-from weighbridge.operators.lookups import bounded_broadcast
 from weighbridge.operators.sinks import replace_table
 from weighbridge.session import fresh_folder
 from weighbridge.sources.tables import table_reader
@@ -42,7 +41,7 @@ def manager_lines(lines: DataFrame, managers: DataFrame) -> DataFrame:
     twice doubles his lines), manager trimmed; unmatched or blank dropped."""
     m = managers.select(F.col("salesman_id").alias("_sid"),
                         F.regexp_replace("manager", r"^\s+|\s+$", "").alias("manager"))
-    m = bounded_broadcast(m.filter(F.col("manager") != ""))
+    m = m.filter(F.col("manager") != "")
     return lines.join(m, lines["salesman_id"] == m["_sid"], "inner").drop("_sid")
 
 
@@ -114,7 +113,7 @@ def kpi_by_master_subcategory(lines: DataFrame, master: DataFrame, as_of=DEFAULT
                               from_days=7, to_days=1, plants=DEFAULT_PLANTS) -> DataFrame:
     """The four KPIs per sub-category of the material master (one row per SKU)."""
     win = window_lines(lines, as_of, from_days, to_days, plants).drop("sub_category")
-    m = bounded_broadcast(master.select(F.col("material_id").alias("_mid"), "sub_category"))
+    m = master.select(F.col("material_id").alias("_mid"), "sub_category")
     return four_kpis(win.join(m, win["material_id"] == m["_mid"], "left"), ["sub_category"])
 
 
@@ -136,58 +135,74 @@ def filter_report_params(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days: int =
     return unique_lines(narrowed)
 
 
-def _period_rows(level: str, current: DataFrame, prior: DataFrame, key: str,
-                 name: str | None) -> DataFrame:
-    """Current rows with the prior period's measures for the same key
-    (matched null-safely); keys only in the prior period vanish."""
-    p = prior.select(F.col(key).alias("_pkey"),
-                     *[F.col(k).alias(f"{k}_prior") for k in KPI_NAMES])
-    j = current.join(p, current[key].eqNullSafe(p["_pkey"]), "left")
-    return j.select(
-        F.lit(level).alias("level"), F.col(key).cast("string").alias("key"),
-        (F.col(name) if name else F.lit(None)).cast("string").alias("name"),
-        *[F.col(k).cast(t).alias(k) for k, t in zip(KPI_NAMES, ("bigint", "bigint", KG_TYPE, AMOUNT_TYPE))],
-        *[F.col(f"{k}_prior").cast(t).alias(f"{k}_prior")
-          for k, t in zip(KPI_NAMES, ("bigint", "bigint", KG_TYPE, AMOUNT_TYPE))])
+def managers_by_salesman(managers: DataFrame) -> DataFrame:
+    """Each salesman's manager names (trimmed, blanks dropped), repeats kept so
+    a salesman listed twice still counts twice; one row per salesman."""
+    m = managers.select(F.col("salesman_id").alias("_sid"),
+                        F.regexp_replace("manager", r"^\s+|\s+$", "").alias("_manager"))
+    return (m.filter(F.col("_manager") != "").groupBy("_sid")
+            .agg(F.collect_list("_manager").alias("_managers")))
 
 
 def weekly_overview(lines: DataFrame, managers: DataFrame, as_of=DEFAULT_AS_OF,
                     plants=DEFAULT_PLANTS, current: tuple[int, int] = (7, 1),
                     prior: tuple[int, int] = (14, 9)) -> DataFrame:
     """The four KPIs at plant, manager, sub-category and salesman level for the
-    current window beside the prior one.
-
-    One scan covers both windows and tags each line with its period; each
-    level is one aggregate keyed by period, split and joined back on the key.
-    Salesman counts are sums of daily distinct counts; the prior salesman
-    period is summed by id alone.
+    current window beside the prior one, in a single pass over the lines.
+
+    One pruned scan covers both windows and one shuffle removes re-sent
+    copies. Each line then becomes one row per level it belongs to (plant,
+    sub-category, each of its salesman's managers, and the salesman-day for
+    salesman orders), and one aggregate computes every level's distinct
+    counts and sums. Salesman counts are sums of daily distinct counts; the
+    prior salesman period is summed by id alone, across names.
     """
     cs, ce = window_bounds(as_of, *current)
     ps, pe = window_bounds(as_of, *prior)
     ts = "invoice_ts"
     both = in_plants(lines, plants).filter(text_in_day_range(ts, cs, ce) | text_in_day_range(ts, ps, pe))
-    tagged = (unique_lines(both)
-              .withColumn("period", F.when(day_of_text(ts) >= F.lit(cs), "current").otherwise("prior"))
-              .withColumn("salesman_id", blank_to_null("salesman_id")))
-    cur, pri = F.col("period") == "current", F.col("period") == "prior"
+    day = day_of_text(ts)
+    tagged = unique_lines(both).select(
+        F.when(day >= F.lit(cs), "current").otherwise("prior").alias("period"),
+        "plant", "sub_category", blank_to_null("salesman_id").alias("salesman_id"),
+        "salesman_name", day.alias("day"), "channel",
+        blank_to_null("customer_id").alias("customer"), blank_to_null("order_no").alias("order"),
+        "weight_kg", "amount")
+    mgr = managers_by_salesman(managers)
+    joined = tagged.join(mgr, tagged["salesman_id"] == mgr["_sid"], "left")
+
+    def level_row(level: str, key, name=None, on_day=None) -> F.Column:
+        return F.struct(F.lit(level).alias("level"), key.cast("string").alias("key"),
+                        (name if name is not None else F.lit(None)).cast("string").alias("name"),
+                        (on_day if on_day is not None else F.lit(None)).cast("date").alias("on_day"))
+
+    fixed = F.array(
+        level_row("plant", F.col("plant")),
+        level_row("sub_category", F.col("sub_category")),
+        F.when(F.col("channel") == F.lit("Salesman Order"),
+               level_row("salesman", F.col("salesman_id"), F.col("salesman_name"), F.col("day"))))
+    manager_rows = F.transform(F.coalesce(F.col("_managers"), F.array().cast("array<string>")),
+                               lambda m: level_row("manager", m))
+    rows = F.filter(F.concat(fixed, manager_rows), lambda r: r.isNotNull())
+    exploded = joined.select("period", "customer", "order", "weight_kg", "amount",
+                             F.inline(rows))
+    per_day = exploded.groupBy("period", "level", "key", "name", "on_day").agg(
+        F.count_distinct("customer").alias("customers"), F.count_distinct("order").alias("orders"),
+        F.sum("weight_kg").alias("kg"), F.sum("amount").alias("amount"))
 
-    def split(agg: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return agg.filter(cur), agg.filter(pri)
-
-    levels = []
-    for level, key, src in (("plant", "plant", tagged),
-                            ("manager", "manager", manager_lines(tagged, managers)),
-                            ("sub_category", "sub_category", tagged)):
-        c, p = split(four_kpis(src, ["period", key]))
-        levels.append(_period_rows(level, c, p, key, None))
-    daily = salesman_day_kpis(tagged, ["period"])
-    c = sum_daily(daily.filter(cur), ["salesman_id", "salesman_name"])
-    p = sum_daily(daily.filter(pri), ["salesman_id"])
-    levels.append(_period_rows("salesman", c, p, "salesman_id", "salesman_name"))
-    out = levels[0]
-    for extra in levels[1:]:
-        out = out.unionByName(extra)
-    return out
+    cur, pri = F.col("period") == "current", F.col("period") == "prior"
+    kinds = (("customers", "bigint"), ("orders", "bigint"), ("kg", KG_TYPE), ("amount", AMOUNT_TYPE))
+    rolled = per_day.groupBy("level", "key", "name").agg(
+        F.count(F.when(cur, 1)).alias("_n_cur"), F.count(F.when(pri, 1)).alias("_n_pri"),
+        *[F.sum(F.when(cur, F.col(k))).cast(t).alias(k) for k, t in kinds],
+        *[F.sum(F.when(pri, F.col(k))).alias(f"_{k}_pri") for k, _ in kinds])
+    by_key = Window.partitionBy("level", "key")
+    has_prior = F.sum("_n_pri").over(by_key) > 0
+    with_prior = rolled.select(
+        "level", "key", "name", "_n_cur", *[k for k, _ in kinds],
+        *[F.when(has_prior, F.sum(f"_{k}_pri").over(by_key)).cast(t).alias(f"{k}_prior")
+          for k, t in kinds])
+    return with_prior.filter(F.col("_n_cur") > 0).drop("_n_cur")
 
 
 def export_ready(df: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from weighbridge.operators.asof import price_on_day
 from weighbridge.operators.dedup import unique_lines
 from weighbridge.operators.filters import DEFAULT_PLANTS, defect_named, in_plants, on_text_day
 from weighbridge.operators.ledger import sections_with_roster
-from weighbridge.operators.lookups import bounded_broadcast
 from weighbridge.sources.tables import table_reader
 
 DEFAULT_AS_OF = dt.date(2026, 3, 20)
@@ -53,9 +52,9 @@ def cost_lines_of(sales: DataFrame, category_map: DataFrame, bridge: DataFrame,
     repeated lookup key counts twice, as the sheet merge does), NULL never
     matches. Cost is price x kg, NULL if either is missing.
     """
-    cmap = bounded_broadcast(defect_map(category_map))
-    br = bounded_broadcast(bridge.select(F.col("defect_id").alias("_defect_id"), "base_id"))
-    pr = bounded_broadcast(priced_bases(purchase_prices))
+    cmap = defect_map(category_map)
+    br = bridge.select(F.col("defect_id").alias("_defect_id"), "base_id")
+    pr = priced_bases(purchase_prices)
     sales = sales.drop("sub_category")
     j = (sales.join(cmap, sales["material_id"] == cmap["_map_id"], "left")
          .join(br, F.col("material_id") == br["_defect_id"], "left")
@@ -116,7 +115,7 @@ def secondary_sales_daily(lines: DataFrame, category_map: DataFrame, rosters: Da
     on its own ledger section's roster."""
     day = days_before(as_of, lag_days)
     sales = unique_lines(defect_named(on_text_day(in_plants(lines, plants), day)))
-    cmap = bounded_broadcast(defect_map(category_map))
+    cmap = defect_map(category_map)
     vt = "decimal(28,3)"
     sales = sales.drop("sub_category")
     per_cat = (sales.join(cmap, sales["material_id"] == cmap["_map_id"], "left")
@@ -133,7 +132,7 @@ def secondary_sales_trend(lines: DataFrame, category_map: DataFrame,
     """Defect kg and value per day and sub-category over the whole history."""
     sales = (defect_sales(lines, plants).withColumn("day", day_of_text("invoice_ts"))
              .filter(F.col("day").isNotNull()).drop("sub_category"))
-    cmap = bounded_broadcast(defect_map(category_map))
+    cmap = defect_map(category_map)
     return (sales.join(cmap, sales["material_id"] == cmap["_map_id"], "left")
             .groupBy("day", "sub_category")
             .agg(F.sum("weight_kg").alias("kg"), F.sum("amount").alias("value")))
@@ -172,9 +171,9 @@ def unmapped_defect_skus(lines: DataFrame, category_map: DataFrame, bridge: Data
                  .select(F.col("defect_id").alias("_price_id")).distinct()
                  .withColumn("_has_price", F.lit(True)))
     flagged = (totals
-               .join(bounded_broadcast(has_cat), totals["material_id"] == F.col("_cat_id"), "left")
-               .join(bounded_broadcast(has_base), totals["material_id"] == F.col("_base_id"), "left")
-               .join(bounded_broadcast(has_price), totals["material_id"] == F.col("_price_id"), "left")
+               .join(has_cat, totals["material_id"] == F.col("_cat_id"), "left")
+               .join(has_base, totals["material_id"] == F.col("_base_id"), "left")
+               .join(has_price, totals["material_id"] == F.col("_price_id"), "left")
                .select("material_id", "kg", "value",
                        F.col("_has_cat").isNull().alias("no_category"),
                        F.col("_has_base").isNull().alias("no_base"),
@@ -188,8 +187,8 @@ def defect_price_realisation(lines: DataFrame, bridge: DataFrame, price_history:
     selling price in effect that day at that plant."""
     sales = (defect_sales(lines, plants).withColumn("day", day_of_text("invoice_ts"))
              .filter(F.col("day").isNotNull()))
-    br = bounded_broadcast(bridge.filter(F.col("base_id").isNotNull())
-                           .select(F.col("defect_id").alias("_defect_id"), "base_id"))
+    br = (bridge.filter(F.col("base_id").isNotNull())
+          .select(F.col("defect_id").alias("_defect_id"), "base_id"))
     bridged = sales.join(br, sales["material_id"] == br["_defect_id"], "inner")
     priced = price_on_day(bridged, price_history, "plant", "base_id", "day")
     agg = priced.groupBy("material_id", "day").agg(
