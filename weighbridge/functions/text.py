@@ -12,9 +12,13 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White-space characters stripped when deciding whether text is blank.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def is_blank(c: ColumnOrName) -> Column:
     """True for text that is empty or only white space (NULL stays NULL)."""
-    return F.regexp_like(_col(c), F.lit(r"^\s*$"))
+    return F.trim(_col(c), F.lit(WHITE_SPACE)) == F.lit("")
 
 
 def blank_to_null(c: ColumnOrName) -> Column:

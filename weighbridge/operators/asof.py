@@ -18,7 +18,7 @@ def level_intervals(prices: DataFrame) -> DataFrame:
     Copies of a level are dropped first. The window is partitioned by plant
     and material, a few dozen levels each.
     """
-    levels = one_per_key(prices, "plant", "material_id", "price_date")
+    levels = one_per_key(prices, ["plant", "material_id", "price_date"])
     w = Window.partitionBy(*LEVEL_KEYS).orderBy("price_date")
     return levels.withColumn("next_date", F.lead("price_date").over(w))
 

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 
-def one_per_key(df: DataFrame, *keys: str) -> DataFrame:
-    """One row per key value.
+def one_per_key(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per key value, carrying ``columns`` (all columns if omitted).
 
-    The sources promise that rows equal in their key are exact copies, so any
-    copy may be kept. This is a hash aggregate on the key: copies in one
-    partition collapse before the shuffle, and the shuffle is spread over a
-    high-cardinality key, so a hot material or customer does not skew it.
+    The sources promise that rows equal in their key are exact copies, so
+    ``distinct`` over the key and the columns a report needs keeps exactly one
+    row per key. It plans as a hash aggregate with no aggregate buffers:
+    copies in one partition collapse before the shuffle, the shuffle is
+    spread over a high-cardinality key so a hot material or customer does not
+    skew it, and only the named columns are read from the scan. (Keeping the
+    first row per key instead would need a sort-based aggregate for text
+    columns.)
     """
-    return df.dropDuplicates(list(keys))
+    keep = list(dict.fromkeys([*keys, *(columns if columns else df.columns)]))
+    return df.select(*keep).distinct()
 
 
-def unique_lines(lines: DataFrame) -> DataFrame:
-    """Invoice lines, each ``line_id`` once."""
-    return one_per_key(lines, "line_id")
+def unique_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """Invoice lines, each ``line_id`` once, with the given columns."""
+    return one_per_key(lines, ["line_id"], columns or None)
 
 
-def unique_wastage(records: DataFrame) -> DataFrame:
-    """Wastage records, each ``waste_id`` once."""
-    return one_per_key(records, "waste_id")
+def unique_wastage(records: DataFrame, *columns: str) -> DataFrame:
+    """Wastage records, each ``waste_id`` once, with the given columns."""
+    return one_per_key(records, ["waste_id"], columns or None)

@@ -23,17 +23,22 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_customers_by_plant_week(lines: DataFrame) -> DataFrame:
-    """Per plant and week: exact distinct lines and estimated distinct customers."""
-    l = lines.withColumn("day", day_of_text("invoice_ts")).filter(F.col("day").isNotNull())
+    """Per plant and week: exact distinct lines and estimated distinct customers.
+
+    Lines are de-duplicated first, so the line count is a plain count and the
+    only distinct measure left is the mergeable sketch.
+    """
+    l = (unique_lines(lines, "plant", "invoice_ts", "customer_id")
+         .withColumn("day", day_of_text("invoice_ts")).filter(F.col("day").isNotNull()))
     return l.groupBy("plant", iso_week_start("day").alias("week")).agg(
-        F.count_distinct("line_id").alias("lines"),
+        F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct(blank_to_null("customer_id"), DISTINCT_RSD)
         .cast("double").alias("customers_est"))
 
 
 def approx_weight_quantiles_by_subcategory(lines: DataFrame) -> DataFrame:
     """Approximate median and 90th percentile of line weight per sub-category."""
-    l = unique_lines(lines).filter(F.col("weight_kg").isNotNull())
+    l = unique_lines(lines, "sub_category", "weight_kg").filter(F.col("weight_kg").isNotNull())
     q = F.percentile_approx("weight_kg", [0.5, 0.9], QUANTILE_ACCURACY)
     return (l.groupBy("sub_category")
             .agg(F.count(F.lit(1)).alias("lines"), q.alias("q"))
@@ -47,7 +52,7 @@ def top_materials_by_kg(lines: DataFrame, k: int = 20) -> DataFrame:
     The rank filter is applied within each partition before the window's
     shuffle (window group limit), so only k rows per plant and partition move.
     """
-    totals = (unique_lines(lines).groupBy("plant", "material_id")
+    totals = (unique_lines(lines, "plant", "material_id", "weight_kg").groupBy("plant", "material_id")
               .agg(F.sum("weight_kg").alias("kg")).filter(F.col("kg").isNotNull()))
     w = Window.partitionBy("plant").orderBy(F.col("kg").desc(), F.col("material_id").asc())
     return (totals.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

@@ -51,7 +51,7 @@ def typed_invoice_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         blank_to_null("salesman_id").alias("salesman_id"), "salesman_name", "loaded_at")
     quarantine = (checked.filter(F.col("_problem").isNotNull())
                   .select(*lines.columns, F.col("_problem").alias("reason")))
-    return one_per_key(typed, "line_id"), quarantine
+    return one_per_key(typed, ["line_id"]), quarantine
 
 
 def ingest_invoice_lines(lines: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def typed_wastage_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.datediff(F.to_date("recorded_at"), waste_date).cast("int").alias("days_late"))
     quarantine = (checked.filter(F.col("_problem").isNotNull())
                   .select(*records.columns, F.col("_problem").alias("reason_rejected")))
-    return one_per_key(typed, "waste_id"), quarantine
+    return one_per_key(typed, ["waste_id"]), quarantine
 
 
 def ingest_wastage_records(records: DataFrame) -> DataFrame:

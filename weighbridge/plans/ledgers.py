@@ -29,7 +29,7 @@ def wastage_on_day(records: DataFrame, day: dt.date) -> DataFrame:
     start = dt.datetime.combine(day, dt.time())
     on_day = records.filter((F.col("waste_ts") >= F.lit(start))
                             & (F.col("waste_ts") < F.lit(start + dt.timedelta(days=1))))
-    return unique_wastage(on_day)
+    return unique_wastage(on_day, "material_id", "wastage_kg")
 
 
 def defect_ledger(lines: DataFrame, rosters: DataFrame, as_of=DEFAULT_AS_OF,
@@ -37,7 +37,8 @@ def defect_ledger(lines: DataFrame, rosters: DataFrame, as_of=DEFAULT_AS_OF,
                   post_lag_days: int = 0) -> DataFrame:
     """Defect kg per roster material of the read day, posted under the run date."""
     read_day = days_before(as_of, lag_days)
-    sales = unique_lines(defect_named(on_text_day(in_plants(lines, plants), read_day)))
+    sales = unique_lines(defect_named(on_text_day(in_plants(lines, plants), read_day)),
+                         "material_id", "weight_kg")
     totals = sales.groupBy("material_id").agg(F.sum("weight_kg").alias("kg"))
     rows = align_to_roster(section_roster(rosters, DEFECT_SECTION), totals, "material_id", "kg",
                            KG_TYPE)
@@ -57,7 +58,8 @@ def defect_ledger_range(lines: DataFrame, rosters: DataFrame, first_as_of, last_
     first, last = as_date(first_as_of), as_date(last_as_of)
     read_first, read_last = days_before(first, lag_days), days_before(last, lag_days)
     sales = unique_lines(defect_named(in_plants(lines, plants).filter(
-        text_in_day_range("invoice_ts", read_first, read_last))))
+        text_in_day_range("invoice_ts", read_first, read_last))),
+        "invoice_ts", "material_id", "weight_kg")
     totals = (sales.groupBy(F.date_add(day_of_text("invoice_ts"), lag_days).alias("_day"),
                             F.col("material_id").alias("_mid"))
               .agg(F.sum("weight_kg").alias("_kg")))
@@ -90,7 +92,7 @@ def wastage_ledger(records: DataFrame, rosters: DataFrame, as_of=DEFAULT_AS_OF,
 
 def dump_roster_totals(records: DataFrame, rosters: DataFrame) -> DataFrame:
     """Total wasted kg per material over the whole table, on the dump roster."""
-    totals = unique_wastage(records).groupBy("material_id").agg(F.sum("wastage_kg").alias("kg"))
+    totals = unique_wastage(records, "material_id", "wastage_kg").groupBy("material_id").agg(F.sum("wastage_kg").alias("kg"))
     return align_to_roster(section_roster(rosters, DUMP_SECTION), totals, "material_id", "kg",
                            KG_TYPE)
 
@@ -105,7 +107,9 @@ def ledger_day_labels(records: DataFrame, lag_days: int = 2) -> DataFrame:
 def material_sales_daily(lines: DataFrame,
                          plants: Iterable[str] | None = DEFAULT_PLANTS) -> DataFrame:
     """Weight and amount sold per day and material, plants summed together."""
-    l = (unique_lines(in_plants(lines, plants)).withColumn("day", day_of_text("invoice_ts"))
+    l = (unique_lines(in_plants(lines, plants), "invoice_ts", "material_id", "material_name",
+                      "weight_kg", "amount")
+         .withColumn("day", day_of_text("invoice_ts"))
          .filter(F.col("day").isNotNull()))
     return (l.groupBy("day", "material_id", "material_name")
             .agg(F.sum("weight_kg").alias("kg"), F.sum("amount").alias("value")))
@@ -113,13 +117,14 @@ def material_sales_daily(lines: DataFrame,
 
 def material_wastage_daily(records: DataFrame) -> DataFrame:
     """Wasted kg per day and material across all plants."""
-    return (unique_wastage(records).groupBy(F.to_date("waste_ts").alias("day"), "material_id")
+    return (unique_wastage(records, "waste_ts", "material_id", "wastage_kg")
+            .groupBy(F.to_date("waste_ts").alias("day"), "material_id")
             .agg(F.sum("wastage_kg").alias("kg")))
 
 
 def wastage_by_reason(records: DataFrame) -> DataFrame:
     """Wasted kg, records and distinct materials per plant, week and reason."""
-    w = unique_wastage(records).withColumn("week", iso_week_start(F.to_date("waste_ts")))
+    w = unique_wastage(records, "plant", "waste_ts", "reason", "material_id", "wastage_kg").withColumn("week", iso_week_start(F.to_date("waste_ts")))
     return w.groupBy("plant", "week", "reason").agg(
         F.count(F.lit(1)).alias("records"), F.sum("wastage_kg").alias("kg"),
         F.count_distinct("material_id").alias("materials"))
@@ -131,11 +136,13 @@ def wastage_rate_by_material_week(lines: DataFrame, records: DataFrame) -> DataF
     Both sides are reduced to one row per week and material before they meet,
     so the full outer join is between two small aggregates.
     """
-    sold = (unique_lines(lines).withColumn("day", day_of_text("invoice_ts"))
+    sold = (unique_lines(lines, "invoice_ts", "material_id", "weight_kg")
+            .withColumn("day", day_of_text("invoice_ts"))
             .filter(F.col("day").isNotNull())
             .groupBy(iso_week_start("day").alias("week"), "material_id")
             .agg(F.sum("weight_kg").alias("sold_kg")))
-    wasted = (unique_wastage(records).filter(F.col("material_id").isNotNull())
+    wasted = (unique_wastage(records, "waste_ts", "material_id", "wastage_kg")
+              .filter(F.col("material_id").isNotNull())
               .groupBy(iso_week_start(F.to_date("waste_ts")).alias("week"), "material_id")
               .agg(F.sum("wastage_kg").alias("wasted_kg")))
     j = sold.join(wasted, ["week", "material_id"], "full_outer")

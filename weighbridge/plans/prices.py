@@ -28,7 +28,7 @@ def scan_price_archive(prices: DataFrame, plant: str = "P101",
 
 def price_changes(prices: DataFrame) -> DataFrame:
     """Each level with the one just before it and the relative change."""
-    levels = one_per_key(prices, "plant", "material_id", "price_date")
+    levels = one_per_key(prices, ["plant", "material_id", "price_date"])
     w = Window.partitionBy("plant", "material_id").orderBy("price_date")
     prev = (levels.withColumn("previous_date", F.lag("price_date").over(w))
             .withColumn("previous_price", F.lag("price").over(w))

@@ -49,7 +49,8 @@ def duplicate_invoice_lines(lines: DataFrame) -> DataFrame:
 def late_invoice_lines(lines: DataFrame) -> DataFrame:
     """Per invoice day, lines and kg that reached the extract after the day
     following the invoice day had ended."""
-    l = (unique_lines(lines).withColumn("day", day_of_text("invoice_ts"))
+    l = (unique_lines(lines, "invoice_ts", "loaded_at", "weight_kg")
+         .withColumn("day", day_of_text("invoice_ts"))
          .filter(F.col("day").isNotNull())
          .withColumn("days_late", F.datediff(F.to_date("loaded_at"), F.col("day"))))
     late = F.col("days_late") > 1
@@ -84,7 +85,7 @@ def lookup_key_conflicts(lookups: dict[str, DataFrame]) -> DataFrame:
 def salesman_name_conflicts(lines: DataFrame) -> DataFrame:
     """Salesman ids used under more than one name, with each name's line count
     and first and last day."""
-    l = (unique_lines(lines)
+    l = (unique_lines(lines, "salesman_id", "salesman_name", "invoice_ts")
          .filter(F.col("salesman_id").isNotNull() & ~is_blank("salesman_id")
                  & F.col("salesman_name").isNotNull())
          .withColumn("day", day_of_text("invoice_ts")))

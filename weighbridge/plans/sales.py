@@ -26,14 +26,20 @@ KPI_NAMES = ("customers", "orders", "kg", "amount")
 KG_TYPE, AMOUNT_TYPE = "decimal(28,3)", "decimal(28,2)"
 
 
+KPI_COLUMNS = ("customer_id", "order_no", "weight_kg", "amount")
+SALESMAN_COLUMNS = ("channel", "salesman_id", "salesman_name", "invoice_ts", *KPI_COLUMNS)
+
+
 def window_lines(lines: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, from_days: int = 7,
-                 to_days: int = 1, plants: Iterable[str] | None = DEFAULT_PLANTS) -> DataFrame:
+                 to_days: int = 1, plants: Iterable[str] | None = DEFAULT_PLANTS,
+                 columns: Sequence[str] = ()) -> DataFrame:
     """Lines of the plants whose day lies in the window, each line once.
 
     The plant and day-range predicates reach the Parquet scan, so only the
     window's row groups are read before the de-duplicating shuffle.
     """
-    return unique_lines(in_text_day_window(in_plants(lines, plants), as_of, from_days, to_days))
+    return unique_lines(in_text_day_window(in_plants(lines, plants), as_of, from_days, to_days),
+                        *columns)
 
 
 def manager_lines(lines: DataFrame, managers: DataFrame) -> DataFrame:
@@ -47,18 +53,21 @@ def manager_lines(lines: DataFrame, managers: DataFrame) -> DataFrame:
 
 def kpi_by_plant(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days=7, to_days=1,
                  plants=DEFAULT_PLANTS) -> DataFrame:
-    return four_kpis(window_lines(lines, as_of, from_days, to_days, plants), ["plant"])
+    win = window_lines(lines, as_of, from_days, to_days, plants, ("plant", *KPI_COLUMNS))
+    return four_kpis(win, ["plant"])
 
 
 def kpi_by_manager(lines: DataFrame, managers: DataFrame, as_of=DEFAULT_AS_OF, from_days=7,
                    to_days=1, plants=DEFAULT_PLANTS) -> DataFrame:
-    joined = manager_lines(window_lines(lines, as_of, from_days, to_days, plants), managers)
+    win = window_lines(lines, as_of, from_days, to_days, plants, ("salesman_id", *KPI_COLUMNS))
+    joined = manager_lines(win, managers)
     return four_kpis(joined, ["manager"])
 
 
 def kpi_by_subcategory(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days=7, to_days=1,
                        plants=DEFAULT_PLANTS) -> DataFrame:
-    return four_kpis(window_lines(lines, as_of, from_days, to_days, plants), ["sub_category"])
+    win = window_lines(lines, as_of, from_days, to_days, plants, ("sub_category", *KPI_COLUMNS))
+    return four_kpis(win, ["sub_category"])
 
 
 def salesman_day_kpis(lines: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
@@ -80,7 +89,7 @@ def sum_daily(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def kpi_by_salesman_day(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days=7, to_days=1,
                         plants=DEFAULT_PLANTS) -> DataFrame:
-    return salesman_day_kpis(window_lines(lines, as_of, from_days, to_days, plants))
+    return salesman_day_kpis(window_lines(lines, as_of, from_days, to_days, plants, SALESMAN_COLUMNS))
 
 
 def kpi_by_salesman(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days=7, to_days=1,
@@ -92,7 +101,7 @@ def kpi_by_salesman(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days=7, to_days=
 def salesman_unique_customers(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days=7, to_days=1,
                               plants=DEFAULT_PLANTS) -> DataFrame:
     """kpi_by_salesman beside the true distinct customers of each salesman id."""
-    win = window_lines(lines, as_of, from_days, to_days, plants)
+    win = window_lines(lines, as_of, from_days, to_days, plants, SALESMAN_COLUMNS)
     per_name = sum_daily(salesman_day_kpis(win), ["salesman_id", "salesman_name"])
     uniq = (salesman_orders(win).withColumn("_sid", blank_to_null("salesman_id"))
             .groupBy("_sid")
@@ -104,7 +113,8 @@ def salesman_unique_customers(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days=7
 
 def returns_by_material(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days=7, to_days=1,
                         plants=DEFAULT_PLANTS) -> DataFrame:
-    win = window_lines(lines, as_of, from_days, to_days, plants)
+    win = window_lines(lines, as_of, from_days, to_days, plants,
+                       ("material_id", "material_name", "return_kg"))
     return (win.groupBy("material_id", "material_name")
             .agg(F.sum("return_kg").alias("return_kg")))
 
@@ -112,14 +122,15 @@ def returns_by_material(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days=7, to_d
 def kpi_by_master_subcategory(lines: DataFrame, master: DataFrame, as_of=DEFAULT_AS_OF,
                               from_days=7, to_days=1, plants=DEFAULT_PLANTS) -> DataFrame:
     """The four KPIs per sub-category of the material master (one row per SKU)."""
-    win = window_lines(lines, as_of, from_days, to_days, plants).drop("sub_category")
+    win = window_lines(lines, as_of, from_days, to_days, plants, ("material_id", *KPI_COLUMNS))
     m = master.select(F.col("material_id").alias("_mid"), "sub_category")
     return four_kpis(win.join(m, win["material_id"] == m["_mid"], "left"), ["sub_category"])
 
 
 def kpi_by_plant_day(lines: DataFrame, plants: Iterable[str] | None = None) -> DataFrame:
     """Daily trend of the four KPIs per plant over the whole history."""
-    l = (unique_lines(in_plants(lines, plants)).withColumn("day", day_of_text("invoice_ts"))
+    l = (unique_lines(in_plants(lines, plants), "plant", "invoice_ts", *KPI_COLUMNS)
+         .withColumn("day", day_of_text("invoice_ts"))
          .filter(F.col("day").isNotNull()))
     return l.groupBy("plant", "day").agg(*kpi_columns(), F.count("line_id").alias("lines"))
 
@@ -162,7 +173,8 @@ def weekly_overview(lines: DataFrame, managers: DataFrame, as_of=DEFAULT_AS_OF,
     ts = "invoice_ts"
     both = in_plants(lines, plants).filter(text_in_day_range(ts, cs, ce) | text_in_day_range(ts, ps, pe))
     day = day_of_text(ts)
-    tagged = unique_lines(both).select(
+    tagged = unique_lines(both, "plant", "sub_category", "salesman_id", "salesman_name",
+                          "invoice_ts", "channel", *KPI_COLUMNS).select(
         F.when(day >= F.lit(cs), "current").otherwise("prior").alias("period"),
         "plant", "sub_category", blank_to_null("salesman_id").alias("salesman_id"),
         "salesman_name", day.alias("day"), "channel",

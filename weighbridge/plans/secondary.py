@@ -41,7 +41,8 @@ def priced_bases(purchase_prices: DataFrame) -> DataFrame:
 
 def defect_sales(lines: DataFrame, plants: Iterable[str] | None) -> DataFrame:
     """Defect-named lines of the plants, each line once (no day filter)."""
-    return unique_lines(defect_named(in_plants(lines, plants)))
+    return unique_lines(defect_named(in_plants(lines, plants)),
+                        "plant", "invoice_ts", "material_id", "weight_kg", "amount")
 
 
 def cost_lines_of(sales: DataFrame, category_map: DataFrame, bridge: DataFrame,
@@ -69,7 +70,8 @@ def defect_cost_lines(lines: DataFrame, category_map: DataFrame, bridge: DataFra
                       plants: Iterable[str] | None = DEFAULT_PLANTS, lag_days: int = 0) -> DataFrame:
     """Line-level audit of one day's secondary-sales cost."""
     day = days_before(as_of, lag_days)
-    sales = unique_lines(defect_named(on_text_day(in_plants(lines, plants), day)))
+    sales = unique_lines(defect_named(on_text_day(in_plants(lines, plants), day)),
+                         "material_id", "weight_kg", "amount")
     return cost_lines_of(sales, category_map, bridge, purchase_prices)
 
 
@@ -114,7 +116,8 @@ def secondary_sales_daily(lines: DataFrame, category_map: DataFrame, rosters: Da
     """The day before the run date: defect kg and value per sub-category, each
     on its own ledger section's roster."""
     day = days_before(as_of, lag_days)
-    sales = unique_lines(defect_named(on_text_day(in_plants(lines, plants), day)))
+    sales = unique_lines(defect_named(on_text_day(in_plants(lines, plants), day)),
+                         "material_id", "weight_kg", "amount")
     cmap = defect_map(category_map)
     vt = "decimal(28,3)"
     sales = sales.drop("sub_category")
@@ -141,7 +144,9 @@ def secondary_sales_trend(lines: DataFrame, category_map: DataFrame,
 def defect_share_by_subcategory(lines: DataFrame,
                                 plants: Iterable[str] | None = DEFAULT_PLANTS) -> DataFrame:
     """Per day and sub-category, the share of kg sold as defect grade."""
-    l = (unique_lines(in_plants(lines, plants)).withColumn("day", day_of_text("invoice_ts"))
+    l = (unique_lines(in_plants(lines, plants), "invoice_ts", "sub_category", "material_name",
+                      "weight_kg")
+         .withColumn("day", day_of_text("invoice_ts"))
          .filter(F.col("day").isNotNull()))
     agg = l.groupBy("day", "sub_category").agg(
         F.sum("weight_kg").alias("total_kg"),

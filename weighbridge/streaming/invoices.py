@@ -81,7 +81,7 @@ def start_sales_by_plant_day(spark: SparkSession, source_path: str, store_path:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.withColumn("day", day_of_text("invoice_ts")).filter(F.col("day").isNotNull())
-                .select(*LINE_STORE.fieldNames()).dropDuplicates(["line_id"]).persist())
+                .select(*LINE_STORE.fieldNames()).distinct().persist())
         days = append_unseen(rows, store_path, "line_id", "day", LINE_STORE)
         if days:
             stored = spark.read.schema(LINE_STORE).parquet(store_path).filter(F.col("day").isin(days))

@@ -34,7 +34,7 @@ def start_wastage_daily(spark: SparkSession, source_path: str, store_path: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.withColumn("day", F.to_date("waste_ts")).select(*RECORD_STORE.fieldNames())
-                .dropDuplicates(["waste_id"]).persist())
+                .distinct().persist())
         days = append_unseen(rows, store_path, "waste_id", "day", RECORD_STORE)
         if days:
             stored = spark.read.schema(RECORD_STORE).parquet(store_path).filter(F.col("day").isin(days))
