@@ -38,7 +38,7 @@ def post_slices(rows: DataFrame, ledger_path: str) -> None:
     zero-filled roster rather than only the rows with data.
     """
     (rows.select(*LEDGER_COLUMNS)
-     .repartition("section", "day")
+     .hint("rebalance", "section", "day")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("section", "day")

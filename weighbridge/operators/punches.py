@@ -22,7 +22,8 @@ def punch_date(date_text: Column) -> Column:
 
 def punch_time_valid(time_text: Column) -> Column:
     """True where the text reads as hour:minute:second (hour padding optional)."""
-    return F.try_to_timestamp(time_text, F.lit(TIME_PATTERN)).isNotNull()
+    return (F.regexp_like(time_text, F.lit(r"^[0-9]{1,2}:[0-9]{2}:[0-9]{2}$"))
+            & F.try_to_timestamp(time_text, F.lit(TIME_PATTERN)).isNotNull())
 
 
 def seconds_of_day(time_text: Column) -> Column:

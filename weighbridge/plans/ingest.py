@@ -80,8 +80,13 @@ def ingest_wastage_records(records: DataFrame) -> DataFrame:
 
 
 def write_day_partitions(rows: DataFrame, path: str, day_column: str) -> None:
-    """Write rows partitioned by day, replacing only the days they contain."""
-    (rows.repartition(day_column).write.mode("overwrite")
+    """Write rows partitioned by day, replacing only the days they contain.
+
+    The rebalance hint groups rows by day before the write and lets adaptive
+    execution split a large day over several tasks and merge small ones, so
+    files come out evenly sized and a busy day does not land in one task.
+    """
+    (rows.hint("rebalance", day_column).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(day_column).parquet(path))
 
 
