@@ -154,6 +154,17 @@ def wastage_rate_by_material_week(lines: DataFrame, records: DataFrame) -> DataF
                                                / total.cast("double")))
 
 
+def return_rate_by_material_week(lines: DataFrame) -> DataFrame:
+    """Per week and material, returned kg against sold kg, all plants."""
+    l = (unique_lines(lines, "invoice_ts", "material_id", "weight_kg", "return_kg")
+         .withColumn("day", day_of_text("invoice_ts")).filter(F.col("day").isNotNull()))
+    agg = l.groupBy(iso_week_start("day").alias("week"), "material_id").agg(
+        F.sum("weight_kg").alias("sold_kg"), F.sum("return_kg").alias("returned_kg"))
+    rate = F.when(F.col("sold_kg") != 0,
+                  F.col("returned_kg").cast("double") / F.col("sold_kg").cast("double"))
+    return agg.withColumn("return_rate", rate)
+
+
 def post_defect_ledger(lines: DataFrame, rosters: DataFrame, ledger_path: str,
                        as_of=DEFAULT_AS_OF, plants=DEFAULT_PLANTS) -> DataFrame:
     """Post the defect section for the run date; returns the rows posted."""
@@ -214,6 +225,10 @@ def run_wastage_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return wastage_by_reason(table_reader(spark, data_dir)("wastage_records"))
 
 
+def run_return_rate_by_material_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return return_rate_by_material_week(table_reader(spark, data_dir)("invoice_lines"))
+
+
 def run_wastage_rate_by_material_week(spark: SparkSession, data_dir: str) -> DataFrame:
     t = table_reader(spark, data_dir)
     return wastage_rate_by_material_week(t("invoice_lines"), t("wastage_records"))
@@ -337,3 +352,18 @@ FROM g GROUP BY section, pos, item
 
 
 LEDGER_PIVOT_DAYS_SQL = _ledger_pivot_days_sql(dt.date(2026, 3, 14), DEFAULT_AS_OF)
+
+RETURN_RATE_BY_MATERIAL_WEEK_SQL = """
+WITH l AS (
+  SELECT DISTINCT ON (line_id) *, try_strptime(substr(invoice_ts, 1, 10), '%Y-%m-%d')::DATE AS day
+  FROM invoice_lines
+), a AS (
+  SELECT CAST(date_trunc('week', day) AS DATE) AS week, material_id,
+         CAST(sum(weight_kg) AS DECIMAL(28,3)) AS sold_kg,
+         CAST(sum(return_kg) AS DECIMAL(28,3)) AS returned_kg
+  FROM l WHERE day IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, CASE WHEN sold_kg <> 0 THEN CAST(returned_kg AS DOUBLE) / CAST(sold_kg AS DOUBLE) END
+       AS return_rate
+FROM a
+"""

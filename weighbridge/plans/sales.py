@@ -64,6 +64,14 @@ def kpi_by_manager(lines: DataFrame, managers: DataFrame, as_of=DEFAULT_AS_OF, f
     return four_kpis(joined, ["manager"])
 
 
+def kpi_by_manager_day(lines: DataFrame, managers: DataFrame,
+                       plants: Iterable[str] | None = DEFAULT_PLANTS) -> DataFrame:
+    """Daily trend of the four KPIs per salesman's manager over the whole history."""
+    l = (unique_lines(in_plants(lines, plants), "invoice_ts", "salesman_id", *KPI_COLUMNS)
+         .withColumn("day", day_of_text("invoice_ts")).filter(F.col("day").isNotNull()))
+    return four_kpis(manager_lines(l, managers), ["manager", "day"])
+
+
 def kpi_by_subcategory(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days=7, to_days=1,
                        plants=DEFAULT_PLANTS) -> DataFrame:
     win = window_lines(lines, as_of, from_days, to_days, plants, ("sub_category", *KPI_COLUMNS))
@@ -243,6 +251,11 @@ def run_kpi_by_manager(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     return kpi_by_manager(t("invoice_lines"), t("salesman_managers"), as_date(as_of))
 
 
+def run_kpi_by_manager_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = table_reader(spark, data_dir)
+    return kpi_by_manager_day(t("invoice_lines"), t("salesman_managers"))
+
+
 def run_kpi_by_subcategory(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return kpi_by_subcategory(table_reader(spark, data_dir)("invoice_lines"), as_date(as_of))
 
@@ -458,3 +471,21 @@ SELECT coalesce(level, '') AS level, coalesce(key, '') AS key, coalesce(name, ''
        customers, orders, kg, amount, customers_prior, orders_prior, kg_prior, amount_prior
 FROM ({WEEKLY_OVERVIEW_SQL})
 """
+
+KPI_BY_MANAGER_DAY_SQL = r"""
+WITH l AS (
+  SELECT DISTINCT ON (line_id) *,
+         CASE WHEN NOT regexp_full_match(customer_id, '\s*') THEN customer_id END AS cust,
+         CASE WHEN NOT regexp_full_match(order_no, '\s*') THEN order_no END AS ord,
+         try_strptime(substr(invoice_ts, 1, 10), '%Y-%m-%d')::DATE AS day
+  FROM invoice_lines WHERE plant IN ('P101', 'P102')
+), m AS (
+  SELECT salesman_id AS sid, regexp_replace(manager, '^\s+|\s+$', '', 'g') AS manager
+  FROM salesman_managers
+)
+SELECT m.manager, l.day, count(DISTINCT cust) AS customers, count(DISTINCT ord) AS orders,
+       CAST(sum(weight_kg) AS DECIMAL(28,3)) AS kg, CAST(sum(amount) AS DECIMAL(28,2)) AS amount
+FROM l JOIN m ON l.salesman_id = m.sid
+WHERE m.manager <> '' AND l.day IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -46,7 +46,7 @@ def defect_sales(lines: DataFrame, plants: Iterable[str] | None) -> DataFrame:
 
 
 def cost_lines_of(sales: DataFrame, category_map: DataFrame, bridge: DataFrame,
-                  purchase_prices: DataFrame) -> DataFrame:
+                  purchase_prices: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Each defect line with its sub-category, base SKU, price and cost.
 
     Three left joins to lookups: every matching row multiplies the line (a
@@ -60,8 +60,8 @@ def cost_lines_of(sales: DataFrame, category_map: DataFrame, bridge: DataFrame,
     j = (sales.join(cmap, sales["material_id"] == cmap["_map_id"], "left")
          .join(br, F.col("material_id") == br["_defect_id"], "left")
          .join(pr, F.col("base_id") == pr["_price_base"], "left"))
-    return j.select("line_id", "material_id", "sub_category", "base_id", "price_text", "price",
-                    "weight_kg", "amount",
+    return j.select("line_id", *extra, "material_id", "sub_category", "base_id", "price_text",
+                    "price", "weight_kg", "amount",
                     (F.col("price") * F.col("weight_kg")).alias("cogs"))
 
 
@@ -394,6 +394,21 @@ def run_defect_price_realisation(spark: SparkSession, data_dir: str) -> DataFram
     return defect_price_realisation(t("invoice_lines"), t("defect_bridge"), t("price_history"))
 
 
+def secondary_sales_cost_trend(lines: DataFrame, category_map: DataFrame, bridge: DataFrame,
+                               purchase_prices: DataFrame,
+                               plants: Iterable[str] | None = DEFAULT_PLANTS) -> DataFrame:
+    """The daily P&L measures over the whole history: per day and
+    sub-category, defect kg, value and purchase cost (lookup joins as in the
+    daily post; sub-categories off the map form a NULL group)."""
+    sales = defect_sales(lines, plants).withColumn("day", day_of_text("invoice_ts")).filter(
+        F.col("day").isNotNull())
+    cost = cost_lines_of(sales.select("line_id", "day", "material_id", "weight_kg", "amount"),
+                         category_map, bridge, purchase_prices, extra=("day",))
+    return cost.groupBy("day", "sub_category").agg(
+        F.sum("weight_kg").alias("kg"), F.sum("amount").alias("value"),
+        F.coalesce(F.sum("cogs"), F.lit(0)).cast("decimal(38,7)").alias("cogs"))
+
+
 def coerce_purchase_prices(purchase_prices: DataFrame) -> DataFrame:
     """Hand-typed purchase prices as numbers, leniently; repeats kept."""
     price = parse_price_text("price_text")
@@ -401,6 +416,12 @@ def coerce_purchase_prices(purchase_prices: DataFrame) -> DataFrame:
                                   price.isNotNull().alias("parsed"))
 
 
+def run_secondary_sales_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = table_reader(spark, data_dir)
+    return secondary_sales_cost_trend(t("invoice_lines"), t("category_map"), t("defect_bridge"),
+                                      t("purchase_prices"))
+
+
 def run_coerce_purchase_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return coerce_purchase_prices(table_reader(spark, data_dir)("purchase_prices"))
 
@@ -411,3 +432,20 @@ FROM (SELECT *, CASE WHEN regexp_full_match(trim(price_text), '[0-9]+(\.[0-9]{1,
                      THEN CAST(trim(price_text) AS DECIMAL(14,4)) END AS p
       FROM purchase_prices)
 """
+
+SECONDARY_SALES_COST_TREND_SQL = _DEFECT_LINES_ALL_DAYS + r"""
+, p AS (
+  SELECT base_id AS price_base,
+         CASE WHEN regexp_full_match(trim(price_text), '[0-9]+(\.[0-9]{1,4})?')
+              THEN CAST(trim(price_text) AS DECIMAL(14,4)) END AS price
+  FROM purchase_prices
+)
+SELECT l.day, m.map_sub AS sub_category, CAST(sum(l.weight_kg) AS DECIMAL(28,3)) AS kg,
+       CAST(sum(l.amount) AS DECIMAL(28,2)) AS value,
+       CAST(coalesce(sum(p.price * l.weight_kg), 0) AS DECIMAL(38,7)) AS cogs
+FROM l LEFT JOIN m ON l.material_id = m.map_id
+       LEFT JOIN defect_bridge b ON l.material_id = b.defect_id
+       LEFT JOIN p ON b.base_id = p.price_base
+WHERE l.day IS NOT NULL
+GROUP BY 1, 2
+"""
