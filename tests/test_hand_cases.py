@@ -122,3 +122,12 @@ def test_blank_ids_are_not_counted(spark):
     ])
     r = sales.kpi_by_plant(lines, dt.date(2026, 3, 20)).collect()
     assert [(x.plant, x.customers, x.orders, x.kg) for x in r] == [("P101", 1, 2, Decimal("3.000"))]
+
+
+def test_timesheet_report_order_is_by_date_then_employee(spark):
+    p = punches(spark, [(1, "E2", "31/03/2026", "08:00:00", ENTRY, MARKET, None),
+                        (2, "E1", "1/4/2026", "08:00:00", ENTRY, MARKET, None),
+                        (3, "E1", "31/03/2026", "09:00:00", ENTRY, MARKET, None)])
+    rows = attendance.sort_report_rows(attendance.daily_timesheet(p)).collect()
+    assert [(r.work_date.isoformat(), r.employee) for r in rows] == [
+        ("2026-03-31", "E1"), ("2026-03-31", "E2"), ("2026-04-01", "E1"), ("2026-04-01", "E2")]

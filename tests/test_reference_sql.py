@@ -15,7 +15,7 @@ REPORTS = [
     (secondary, ["secondary_sales_pnl", "secondary_sales_daily", "defect_cost_lines",
                  "secondary_sales_trend", "defect_share_by_subcategory", "unmapped_defect_skus",
                  "defect_price_realisation", "coerce_purchase_prices",
-                 "secondary_sales_cost_trend"]),
+                 "secondary_sales_cost_trend", "secondary_sales_totals", "secondary_sales_cogs"]),
     (ledgers, ["defect_ledger", "wastage_ledger", "ledger_pivot_days", "align_to_roster", "ledger_day_labels",
                "ledger_section_roster", "material_sales_daily", "material_wastage_daily",
                "wastage_by_reason", "wastage_rate_by_material_week",
@@ -23,9 +23,11 @@ REPORTS = [
     (sales, ["kpi_by_plant", "kpi_by_manager", "kpi_by_subcategory", "kpi_by_salesman_day",
              "kpi_by_salesman", "salesman_unique_customers", "returns_by_material",
              "kpi_by_master_subcategory", "kpi_by_plant_day", "filter_report_params",
-             "weekly_overview", "export_ready_table", "kpi_by_manager_day"]),
+             "weekly_overview", "export_ready_table", "kpi_by_manager_day",
+             "enrich_manager"]),
     (attendance, ["daily_timesheet", "ingest_punches", "last_punch_per_day", "employee_day_grid",
-                  "punch_anomalies", "employee_hours_monthly"]),
+                  "punch_anomalies", "employee_hours_monthly", "pair_entry_exit",
+                  "sort_report_rows"]),
     (orders, ["normalize_order_items", "split_timestamp_text", "order_fill_rate"]),
     (ingest, ["ingest_invoice_lines", "ingest_wastage_records", "backfill_previous_month"]),
     (quality, ["duplicate_invoice_lines", "late_invoice_lines", "lookup_key_conflicts",

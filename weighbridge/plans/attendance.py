@@ -75,6 +75,20 @@ def daily_timesheet(punches: DataFrame, dense: bool = True) -> DataFrame:
     return timesheet_rows(summary)
 
 
+def pair_entry_exit(punches: DataFrame) -> DataFrame:
+    """Per employee and date with punches: the winning (largest seq) entry and
+    exit timestamps at each site, either possibly missing."""
+    s = day_summary(valid_punches(punches))
+    return s.select("employee", "work_date", "market_in_at", "market_out_at", "depot_in_at",
+                    "depot_out_at")
+
+
+def sort_report_rows(timesheet: DataFrame) -> DataFrame:
+    """Timesheet rows in report order: by date, then employee (a range-partitioned
+    sort, so the order holds across output files)."""
+    return timesheet.orderBy("work_date", "employee")
+
+
 def last_punch_per_day(punches: DataFrame) -> DataFrame:
     """Per employee and date, the last punch to arrive, whatever its kind."""
     last = F.max_by(F.struct("seq", "time_text", "direction", "site", "recorded_at"), "seq")
@@ -128,6 +142,14 @@ def run_ingest_punches(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_punches(table_reader(spark, data_dir)("punches"))
 
 
+def run_pair_entry_exit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pair_entry_exit(table_reader(spark, data_dir)("punches"))
+
+
+def run_sort_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sort_report_rows(daily_timesheet(table_reader(spark, data_dir)("punches")))
+
+
 def run_last_punch_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_punch_per_day(table_reader(spark, data_dir)("punches"))
 
@@ -243,3 +265,11 @@ SELECT employee, CAST(date_trunc('month', work_date) AS DATE) AS month,
        CAST(sum(depot_seconds) AS BIGINT) AS depot_seconds
 FROM dense GROUP BY 1, 2
 """
+
+PAIR_ENTRY_EXIT_SQL = _DAY_SUMMARY + """
+SELECT employee, work_date, mi AS market_in_at, mo AS market_out_at, di AS depot_in_at,
+       do_ AS depot_out_at
+FROM s
+"""
+
+SORT_REPORT_ROWS_SQL = DAILY_TIMESHEET_SQL

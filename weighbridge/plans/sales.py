@@ -57,6 +57,20 @@ def kpi_by_plant(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days=7, to_days=1,
     return four_kpis(win, ["plant"])
 
 
+def enrich_manager(lines: DataFrame, managers: DataFrame, as_of=DEFAULT_AS_OF, from_days=7,
+                   to_days=1, plants=DEFAULT_PLANTS) -> DataFrame:
+    """Window lines with the manager of their salesman: every manager row of
+    that salesman (repeats multiply the line); lines with no manager keep a
+    NULL one."""
+    win = window_lines(lines, as_of, from_days, to_days, plants,
+                       ("plant", "invoice_ts", "salesman_id", "salesman_name", *KPI_COLUMNS))
+    m = managers.select(F.col("salesman_id").alias("_sid"),
+                        F.regexp_replace("manager", r"^\s+|\s+$", "").alias("manager"))
+    j = win.join(m.filter(F.col("manager") != ""), win["salesman_id"] == F.col("_sid"), "left")
+    return j.select("line_id", "plant", "invoice_ts", "salesman_id", "salesman_name", "manager",
+                    *KPI_COLUMNS)
+
+
 def kpi_by_manager(lines: DataFrame, managers: DataFrame, as_of=DEFAULT_AS_OF, from_days=7,
                    to_days=1, plants=DEFAULT_PLANTS) -> DataFrame:
     win = window_lines(lines, as_of, from_days, to_days, plants, ("salesman_id", *KPI_COLUMNS))
@@ -246,6 +260,11 @@ def run_kpi_by_plant(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, fr
     return kpi_by_plant(t("invoice_lines"), as_date(as_of), from_days, to_days, plants)
 
 
+def run_enrich_manager(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = table_reader(spark, data_dir)
+    return enrich_manager(t("invoice_lines"), t("salesman_managers"), as_date(as_of))
+
+
 def run_kpi_by_manager(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = table_reader(spark, data_dir)
     return kpi_by_manager(t("invoice_lines"), t("salesman_managers"), as_date(as_of))
@@ -489,3 +508,18 @@ FROM l JOIN m ON l.salesman_id = m.sid
 WHERE m.manager <> '' AND l.day IS NOT NULL
 GROUP BY 1, 2
 """
+
+ENRICH_MANAGER_SQL = _WINDOW_LINES.replace(
+    "SELECT DISTINCT ON (line_id) * EXCLUDE (customer_id, order_no, salesman_id)",
+    "SELECT DISTINCT ON (line_id) * EXCLUDE (customer_id, order_no, salesman_id), salesman_id AS raw_sid",
+) + r"""
+, m AS (
+  SELECT salesman_id AS sid, regexp_replace(manager, '^\s+|\s+$', '', 'g') AS manager
+  FROM salesman_managers
+)
+SELECT w.line_id, w.plant, w.invoice_ts, w.raw_sid AS salesman_id, w.salesman_name, m.manager,
+       invoice_lines.customer_id, invoice_lines.order_no, w.weight_kg, w.amount
+FROM w LEFT JOIN (SELECT * FROM m WHERE manager <> '') m ON w.raw_sid = m.sid
+JOIN (SELECT DISTINCT ON (line_id) line_id, customer_id, order_no FROM invoice_lines) invoice_lines
+  ON invoice_lines.line_id = w.line_id
+"""

@@ -109,6 +109,33 @@ def secondary_sales_pnl(lines: DataFrame, category_map: DataFrame, bridge: DataF
     return sections_with_roster(measures, rosters, days_before(as_of, lag_days), PNL_SECTIONS)
 
 
+def secondary_sales_totals(lines: DataFrame, category_map: DataFrame,
+                           as_of: dt.date | str = DEFAULT_AS_OF,
+                           plants: Iterable[str] | None = DEFAULT_PLANTS,
+                           lag_days: int = 1) -> DataFrame:
+    """Defect kg and value per sub-category of one day, before they are laid
+    on the ledger rosters (lines off the map form a NULL group)."""
+    day = days_before(as_of, lag_days)
+    sales = unique_lines(defect_named(on_text_day(in_plants(lines, plants), day)),
+                         "material_id", "weight_kg", "amount")
+    cmap = defect_map(category_map)
+    return (sales.join(cmap, sales["material_id"] == cmap["_map_id"], "left")
+            .groupBy("sub_category")
+            .agg(F.sum("weight_kg").alias("kg"), F.sum("amount").alias("value")))
+
+
+def secondary_sales_cogs(lines: DataFrame, category_map: DataFrame, bridge: DataFrame,
+                         purchase_prices: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
+                         plants: Iterable[str] | None = DEFAULT_PLANTS,
+                         lag_days: int = 0) -> DataFrame:
+    """Day T's defect kg, value and purchase cost per sub-category, before
+    roster alignment; missing costs add nothing and an empty cost sum is 0."""
+    cost = defect_cost_lines(lines, category_map, bridge, purchase_prices, as_of, plants, lag_days)
+    return cost.groupBy("sub_category").agg(
+        F.sum("weight_kg").alias("kg"), F.sum("amount").alias("value"),
+        F.coalesce(F.sum("cogs"), F.lit(0)).cast("decimal(38,7)").alias("cogs"))
+
+
 def secondary_sales_daily(lines: DataFrame, category_map: DataFrame, rosters: DataFrame,
                           as_of: dt.date | str = DEFAULT_AS_OF,
                           plants: Iterable[str] | None = DEFAULT_PLANTS,
@@ -374,6 +401,19 @@ def run_secondary_sales_daily(spark: SparkSession, data_dir: str,
                                  as_date(as_of))
 
 
+def run_secondary_sales_totals(spark: SparkSession, data_dir: str,
+                               as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    t = table_reader(spark, data_dir)
+    return secondary_sales_totals(t("invoice_lines"), t("category_map"), as_date(as_of))
+
+
+def run_secondary_sales_cogs(spark: SparkSession, data_dir: str,
+                             as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    t = table_reader(spark, data_dir)
+    return secondary_sales_cogs(t("invoice_lines"), t("category_map"), t("defect_bridge"),
+                                t("purchase_prices"), as_date(as_of))
+
+
 def run_secondary_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     t = table_reader(spark, data_dir)
     return secondary_sales_trend(t("invoice_lines"), t("category_map"))
@@ -449,3 +489,25 @@ FROM l LEFT JOIN m ON l.material_id = m.map_id
 WHERE l.day IS NOT NULL
 GROUP BY 1, 2
 """
+
+SECONDARY_SALES_TOTALS_SQL = """
+WITH l AS (
+  SELECT DISTINCT ON (line_id) * FROM invoice_lines
+  WHERE plant IN ('P101', 'P102')
+    AND try_strptime(substr(invoice_ts, 1, 10), '%Y-%m-%d')::DATE = DATE '2026-03-19'
+    AND coalesce(lower(material_name) LIKE '%defect%', false)
+), m AS (
+  SELECT material_id AS map_id, sub_category FROM category_map
+  WHERE coalesce(lower(material_name) LIKE '%defect%', false)
+)
+SELECT m.sub_category, CAST(sum(l.weight_kg) AS DECIMAL(28,3)) AS kg,
+       CAST(sum(l.amount) AS DECIMAL(28,2)) AS value
+FROM l LEFT JOIN m ON l.material_id = m.map_id GROUP BY m.sub_category
+"""
+
+SECONDARY_SALES_COGS_SQL = DEFECT_LINES_OF_DAY_SQL.format(day="2026-03-20") + """
+SELECT sub_category, CAST(sum(weight_kg) AS DECIMAL(28,3)) AS kg,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS value,
+       CAST(coalesce(sum(cogs), 0) AS DECIMAL(38,7)) AS cogs
+FROM c GROUP BY sub_category
+"""
