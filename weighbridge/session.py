@@ -51,10 +51,8 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="weighbridge-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="weighbridge-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at shared storage reachable by every executor")
 
