@@ -66,3 +66,22 @@ def test_closed_days_equal_batch_timesheet(spark, tmp_path):
     got = spark.read.parquet(out).select(*attendance.TIMESHEET_COLUMNS)
     closed = attendance.daily_timesheet(p, dense=False).filter(F.dayofmonth("work_date") <= 5)
     assert row_bag(got.collect()) == row_bag(closed.collect())
+
+
+def test_replaying_a_batch_records_the_same_new_keys(spark, tmp_path):
+    from weighbridge.streaming.invoices import LINE_STORE
+    from weighbridge.streaming.keyed_store import read_or_empty, record_new_keys
+
+    store = str(tmp_path / "store")
+    first = invoice_lines(spark, [{"order_no": f"SO{i}"} for i in range(4)]).select(
+        "line_id", "plant", "weight_kg", "amount", F.lit("2026-03-20").cast("date").alias("day"))
+    for _ in range(2):
+        new, days = record_new_keys(first, store, "line_id", "day", LINE_STORE, 0)
+        assert sorted(r.line_id for r in new.collect()) == [1, 2, 3, 4]
+    second = first.filter("line_id >= 3").union(
+        first.filter("line_id = 1").withColumn("line_id", F.lit(9).cast("bigint")))
+    for _ in range(2):
+        new, _ = record_new_keys(second, store, "line_id", "day", LINE_STORE, 1)
+        assert [r.line_id for r in new.collect()] == [9]
+    stored = read_or_empty(spark, store, LINE_STORE)
+    assert sorted(r.line_id for r in stored.collect()) == [1, 2, 3, 4, 9]

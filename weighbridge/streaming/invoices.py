@@ -11,12 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 from weighbridge import schemas
 from weighbridge.functions.dates import day_of_text
 from weighbridge.plans.ingest import typed_invoice_lines
-from weighbridge.streaming.keyed_store import append_unseen, ensure_table, overwrite_partitions
+from weighbridge.streaming.keyed_store import (
+    append_unseen, overwrite_partitions, read_or_empty, record_new_keys,
+)
 
 LINE_STORE = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("plant", T.StringType()),
     T.StructField("weight_kg", schemas.KG), T.StructField("amount", schemas.MONEY),
-    T.StructField("day", T.DateType()),
+    T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType()),
+])
+PLANT_DAY_DELTA = T.StructType([
+    T.StructField("plant", T.StringType()), T.StructField("day", T.DateType()),
+    T.StructField("lines", T.LongType()), T.StructField("kg", T.DecimalType(28, 3)),
+    T.StructField("amount", T.DecimalType(28, 2)), T.StructField("batch_id", T.LongType()),
 ])
 PLANT_DAY = T.StructType([
     T.StructField("plant", T.StringType()), T.StructField("lines", T.LongType()),
@@ -52,7 +59,6 @@ def start_invoice_ingest(spark: SparkSession, source_path: str, fact_path: str,
     already in the fact table is not written again however late its copy.
     """
     fact_schema = schemas.FACT_INVOICE_LINES
-    ensure_table(spark, fact_path, fact_schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -71,24 +77,31 @@ def start_sales_by_plant_day(spark: SparkSession, source_path: str, store_path:
                              available_now: bool = True) -> StreamingQuery:
     """Keep kg, amount and line counts per plant and day current as lines arrive.
 
-    New line ids go to a day-partitioned store; the totals of every day the
-    batch touched are then recomputed from the store and replace that day's
-    partition of the result. Both steps are idempotent, so a replayed batch
-    counts nothing twice, and late lines simply update their day.
+    Each batch records its new line ids (see ``record_new_keys``), writes the
+    totals of just those lines as its own delta partition, and replaces the
+    result rows of the days it touched with the sum of all deltas of those
+    days. Every step overwrites what the batch itself wrote, so a replayed
+    batch counts nothing twice, and late lines simply update their day. Only
+    the key column of earlier batches and the small deltas are read back.
     """
-    ensure_table(spark, store_path, LINE_STORE)
-    ensure_table(spark, result_path, PLANT_DAY)
+    delta_path = f"{store_path.rstrip('/')}-deltas"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.withColumn("day", day_of_text("invoice_ts")).filter(F.col("day").isNotNull())
-                .select(*LINE_STORE.fieldNames()).distinct().persist())
-        days = append_unseen(rows, store_path, "line_id", "day", LINE_STORE)
+                .select("line_id", "plant", "weight_kg", "amount", "day").distinct().persist())
+        new, days = record_new_keys(rows, store_path, "line_id", "day", LINE_STORE, batch_id)
         if days:
-            stored = spark.read.schema(LINE_STORE).parquet(store_path).filter(F.col("day").isin(days))
-            totals = stored.groupBy("plant", "day").agg(
+            delta = new.groupBy("plant", "day").agg(
                 F.count("line_id").alias("lines"), F.sum("weight_kg").alias("kg"),
-                F.sum("amount").alias("amount"))
+                F.sum("amount").alias("amount")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            overwrite_partitions(delta.select(*PLANT_DAY_DELTA.fieldNames()), delta_path, "batch_id")
+            deltas = read_or_empty(spark, delta_path, PLANT_DAY_DELTA).filter(F.col("day").isin(days))
+            totals = deltas.groupBy("plant", "day").agg(
+                F.sum("lines").cast("bigint").alias("lines"),
+                F.sum("kg").cast("decimal(28,3)").alias("kg"),
+                F.sum("amount").cast("decimal(28,2)").alias("amount"))
             overwrite_partitions(totals.select(*PLANT_DAY.fieldNames()), result_path, "day")
+            new.unpersist()
         rows.unpersist()
 
     return _start(line_stream(spark, source_path, max_files_per_trigger), handle,
@@ -96,5 +109,5 @@ def start_sales_by_plant_day(spark: SparkSession, source_path: str, store_path:
 
 
 def read_plant_day_totals(spark: SparkSession, result_path: str) -> DataFrame:
-    return (spark.read.schema(PLANT_DAY).parquet(result_path)
+    return (read_or_empty(spark, result_path, PLANT_DAY)
             .select("plant", "day", "lines", "kg", "amount"))

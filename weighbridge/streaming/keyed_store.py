@@ -8,14 +8,21 @@ store grows with the data on shared storage rather than in state memory.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty table at ``path`` if none exists yet (an empty append)."""
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path`` with ``schema``, or an empty frame if nothing has
+    been written there yet (a stream's first batch)."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def batch_days(rows: DataFrame, day_column: str) -> list:
@@ -35,14 +42,37 @@ def append_unseen(rows: DataFrame, store_path: str, key: str, day_column: str,
     days = batch_days(rows, day_column)
     if not days:
         return days
-    seen = (spark.read.schema(schema).parquet(store_path)
+    seen = (read_or_empty(spark, store_path, schema)
             .filter(F.col(day_column).isin(days)).select(key))
     (rows.join(seen, key, "left_anti").select(*schema.fieldNames())
      .write.mode("append").partitionBy(day_column).parquet(store_path))
     return days
 
 
-def overwrite_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Replace the partitions of ``column`` present in ``rows``."""
+def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Replace the partitions (of ``columns``) present in ``rows``."""
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+     .partitionBy(*columns).parquet(path))
+
+
+def record_new_keys(rows: DataFrame, store_path: str, key: str, day_column: str,
+                    schema: T.StructType, batch_id: int) -> tuple[DataFrame, list]:
+    """Store this batch's keys not seen in earlier batches; return them and the batch's days.
+
+    The store is partitioned by day and batch. Keys are compared only with the
+    store partitions of the batch's days written by *other* batches, and the
+    batch's own partitions are overwritten, so replaying a batch finds the same
+    new keys and rewrites the same files: the step is idempotent.
+    """
+    spark = rows.sparkSession
+    days = batch_days(rows, day_column)
+    if not days:
+        return rows.limit(0), days
+    seen = (read_or_empty(spark, store_path, schema)
+            .filter(F.col(day_column).isin(days) & (F.col("batch_id") != F.lit(batch_id)))
+            .select(key))
+    new = (rows.join(seen, key, "left_anti")
+           .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+           .select(*schema.fieldNames()).persist())
+    overwrite_partitions(new, store_path, day_column, "batch_id")
+    return new, days
