@@ -67,3 +67,21 @@ def test_salesman_days_sum_to_salesman_totals(spark, mid_dir):
     total = sales.run_kpi_by_salesman(spark, mid_dir)
     summed = sales.sum_daily(daily, ["salesman_id", "salesman_name"])
     assert row_bag(summed.collect()) == row_bag(total.collect())
+
+
+def test_union_keeps_duplicates_and_pads_missing_columns(spark):
+    from weighbridge.operators.columns import union_extracts
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "id int, v string")
+    b = spark.createDataFrame([("y", 2)], "v string, id int")
+    c = spark.createDataFrame([(3,)], "id int")
+    rows = sorted(tuple(r) for r in union_extracts([a, b, c]).collect())
+    assert rows == sorted([(1, "x"), (1, "x"), (2, "y"), (3, None)], key=str)
+
+
+def test_conform_columns_orders_renames_and_copies(spark):
+    from weighbridge.operators.columns import conform_columns
+    df = spark.createDataFrame([(1, "a", 5)], "id int, name string, amount int")
+    out = conform_columns(df, {"amount": "amount", "copy_of_amount": "amount", "label": "name",
+                               "twice": F.col("amount") * 2})
+    assert out.columns == ["amount", "copy_of_amount", "label", "twice"]
+    assert tuple(out.first()) == (5, 5, "a", 10)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.functions.dates import as_date, day_of_text, time_of_text
+from weighbridge.operators.columns import conform_columns
 from weighbridge.operators.filters import DEFAULT_PLANTS, in_plants, in_text_day_window
 from weighbridge.operators.sinks import replace_table
 from weighbridge.sources.tables import table_reader
@@ -44,12 +45,12 @@ def normalize_order_items(raw: DataFrame, as_of=DEFAULT_AS_OF, from_days: int =
         "order_date_text": F.date_format(day_of_text("order_date"), "dd-MM-yyyy"),
         "order_time": time_of_text("order_date"),
         "delivery_date": F.date_format(day_of_text("delivery_date"), "dd-MM-yyyy"),
-        "item_amount": F.col("total_order_amount"),
-        "item_invoice_price": F.col("invoice_amount"),
-        "item_invoice_amount": F.col("invoice_amount"),
+        "item_amount": "total_order_amount",
+        "item_invoice_price": "invoice_amount",
+        "item_invoice_amount": "invoice_amount",
         "invoice_number": F.coalesce(F.col("invoice_number"), F.lit("--")),
     }
-    return kept.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in EXPORT_COLUMNS])
+    return conform_columns(kept, {c: derived.get(c, c) for c in EXPORT_COLUMNS})
 
 
 def order_fill_rate(raw: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weighbridge.functions.dates import day_of_text
+from weighbridge.operators.columns import union_extracts
 from weighbridge.functions.text import is_blank
 from weighbridge.operators.dedup import unique_lines
 from weighbridge.sources.tables import table_reader
@@ -75,11 +76,7 @@ def key_conflicts(lookup: DataFrame, name: str, key: str) -> DataFrame:
 
 def lookup_key_conflicts(lookups: dict[str, DataFrame]) -> DataFrame:
     """Repeated keys of every lookup sheet, which multiply measures when joined."""
-    parts = [key_conflicts(lookups[name], name, key) for name, key in LOOKUP_KEYS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_extracts(key_conflicts(lookups[name], name, key) for name, key in LOOKUP_KEYS)
 
 
 def salesman_name_conflicts(lines: DataFrame) -> DataFrame:
