@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from builders import invoice_lines
 from support import row_bag
+from weighbridge.functions.dates import wall_clock
 from weighbridge.plans import ingest
 from weighbridge.sources.tables import table_reader
 
@@ -55,7 +56,7 @@ def test_backfill_replaces_only_the_previous_month(spark, small_dir, tmp_path):
 
 def test_repeated_merge_is_a_no_op(spark, small_dir, tmp_path):
     lines = table_reader(spark, small_dir)("invoice_lines")
-    cutoff = F.lit(dt.datetime(2026, 3, 1))
+    cutoff = wall_clock(dt.datetime(2026, 3, 1))
     fact = str(tmp_path / "fact")
     ingest.write_day_partitions(ingest.ingest_invoice_lines(lines.filter(F.col("loaded_at") < cutoff)),
                                 fact, "invoice_date")

@@ -53,6 +53,15 @@ def day_label(day: ColumnOrName) -> Column:
     return F.date_format(_col(day), "d-MMM")
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A naive wall-clock timestamp literal (``timestamp_ntz``).
+
+    Built from text, so it compares with naive timestamp columns the same way
+    whatever the session time zone is.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def days_before(as_of: dt.date | str, n: int) -> dt.date:
     """The run date minus ``n`` days, folded on the driver as a constant."""
     if isinstance(as_of, str):

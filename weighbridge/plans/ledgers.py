@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.functions.dates import (
-    as_date, day_label, day_of_text, days_before, iso_week_start, text_in_day_range,
+    as_date, day_label, day_of_text, days_before, iso_week_start, text_in_day_range, wall_clock,
 )
 from weighbridge.operators.dedup import unique_lines, unique_wastage
 from weighbridge.operators.filters import DEFAULT_PLANTS, defect_named, in_plants, on_text_day
@@ -27,8 +27,8 @@ KG_TYPE = "decimal(28,3)"
 def wastage_on_day(records: DataFrame, day: dt.date) -> DataFrame:
     """Wastage records whose waste time falls on the day, each record once."""
     start = dt.datetime.combine(day, dt.time())
-    on_day = records.filter((F.col("waste_ts") >= F.lit(start))
-                            & (F.col("waste_ts") < F.lit(start + dt.timedelta(days=1))))
+    on_day = records.filter((F.col("waste_ts") >= wall_clock(start))
+                            & (F.col("waste_ts") < wall_clock(start + dt.timedelta(days=1))))
     return unique_wastage(on_day, "material_id", "wastage_kg")
 
 
