@@ -85,3 +85,18 @@ def test_conform_columns_orders_renames_and_copies(spark):
                                "twice": F.col("amount") * 2})
     assert out.columns == ["amount", "copy_of_amount", "label", "twice"]
     assert tuple(out.first()) == (5, 5, "a", 10)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from weighbridge.plans import ingest
+    jobs = [ledgers.run_wastage_ledger, ledgers.run_material_wastage_daily,
+            attendance.run_daily_timesheet, ingest.run_ingest_wastage_records,
+            ledgers.run_ledger_day_labels]
+    utc = [row_bag(job(spark, small_dir).collect()) for job in jobs]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        shifted = [row_bag(job(spark, small_dir).collect()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == utc
