@@ -66,3 +66,30 @@ def test_repeated_merge_is_a_no_op(spark, small_dir, tmp_path):
     ingest.merge_invoice_lines(spark, fact, batch)
     assert row_bag(ingest.read_fact_lines(spark, fact).collect()) == once
     assert once == row_bag(ingest.ingest_invoice_lines(lines).collect())
+
+
+def test_wastage_load_and_ledger_post(spark, small_dir, tmp_path):
+    from pyspark.sql import types as T
+    from weighbridge.operators.ledger import read_ledger
+    from weighbridge.plans import ledgers
+
+    t = table_reader(spark, small_dir)
+    table, quarantine = str(tmp_path / "wastage"), str(tmp_path / "wastage_quarantine")
+    ingest.load_wastage_records(t("wastage_records"), table, quarantine)
+    ingest.load_wastage_records(t("wastage_records"), table, quarantine)
+    stored = spark.read.parquet(table).select(*ingest.ingest_wastage_records(t("wastage_records")).columns)
+    assert row_bag(stored.collect()) == row_bag(ingest.ingest_wastage_records(t("wastage_records")).collect())
+    ledger = str(tmp_path / "ledger")
+    posted = ledgers.post_wastage_ledger(t("wastage_records"), t("ledger_rosters"), ledger,
+                                         dt.date(2026, 3, 20))
+    assert row_bag(read_ledger(spark, ledger, T.DecimalType(28, 3)).collect()) == row_bag(posted.collect())
+
+
+def test_order_export_replaces_the_previous_one(spark, small_dir, tmp_path):
+    from weighbridge.plans import orders
+    raw = table_reader(spark, small_dir)("order_lines_raw")
+    path = str(tmp_path / "export")
+    orders.export_order_items(orders.normalize_order_items(raw, dt.date(2026, 3, 13)), path)
+    latest = orders.normalize_order_items(raw, dt.date(2026, 3, 20))
+    orders.export_order_items(latest, path)
+    assert row_bag(spark.read.parquet(path).collect()) == row_bag(latest.collect())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions.durations import hms_text, wrapped_seconds
 from weighbridge.operators.lookups import bounded_broadcast
-from weighbridge.operators.punches import typed_punches
+from weighbridge.operators.punches import SLOTS, typed_punches
 from weighbridge.sources.tables import table_reader
 
 TIMESHEET_COLUMNS = ("employee", "work_date", "market_in", "market_out", "market_duration",
@@ -31,7 +31,7 @@ def day_summary(valid: DataFrame) -> DataFrame:
     text and timestamp (largest seq), durations in seconds, the last stamp
     and punch counts."""
     aggs = []
-    for slot in ("market_in", "market_out", "depot_in", "depot_out"):
+    for slot in SLOTS:
         order = F.when(F.col("slot") == slot, F.col("seq"))
         aggs += [F.max_by("time_text", order).alias(slot), F.max_by("punch_at", order).alias(f"{slot}_at")]
     aggs += [F.max_by("recorded_at", "seq").alias("recorded_at"),

@@ -22,7 +22,6 @@ from weighbridge.session import fresh_folder
 from weighbridge.sources.tables import table_reader
 
 DEFAULT_AS_OF = dt.date(2026, 3, 20)
-KPI_NAMES = ("customers", "orders", "kg", "amount")
 KG_TYPE, AMOUNT_TYPE = "decimal(28,3)", "decimal(28,2)"
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weighbridge import schemas
 from weighbridge.functions.durations import hms_text, wrapped_seconds
-from weighbridge.operators.punches import typed_punches
+from weighbridge.operators.punches import SLOTS, typed_punches
 from weighbridge.plans.attendance import TIMESHEET_COLUMNS, daily_timesheet
 from weighbridge.streaming.keyed_store import overwrite_partitions
 
@@ -63,7 +63,7 @@ def closed_day_timesheet(punches: DataFrame, watermark: str = "1 day") -> DataFr
     """
     valid = typed_punches(punches)[0].withColumn("event_at", wall_clock_instant(F.col("punch_at")))
     aggs = []
-    for slot in ("market_in", "market_out", "depot_in", "depot_out"):
+    for slot in SLOTS:
         order = F.when(F.col("slot") == slot, F.col("seq"))
         aggs += [F.max_by("time_text", order).alias(slot),
                  F.max_by("punch_at", order).alias(f"{slot}_at")]
