@@ -1,6 +1,6 @@
 """Run one report over a data folder and write it as Parquet.
 
-    spark-submit --master yarn -m weighbridge secondary_sales_pnl \\
+    spark-submit --py-files weighbridge.zip weighbridge/__main__.py secondary_sales_pnl \\
         --data /data/daily --out /reports/secondary_sales_pnl --as-of 2026-03-20
 
 or, locally, ``python -m weighbridge kpi_by_plant --data ... --out ...``. The
