@@ -49,6 +49,14 @@ def test_only_needed_columns_are_read(spark, small_dir):
     assert scan and all("material_name" not in line for line in scan)
 
 
+@pytest.mark.parametrize("job", JOBS + [attendance.run_employee_day_grid,
+                                        attendance.run_employee_hours_monthly],
+                         ids=[j.__name__ for j in JOBS] + ["grid", "monthly"])
+def test_no_cross_products(spark, small_dir, job):
+    plan = _plan(job(spark, small_dir))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
 def test_lookups_are_broadcast(spark, small_dir):
     plan = _plan(secondary.run_secondary_sales_pnl(spark, small_dir))
     assert plan.count("BroadcastHashJoin") >= 3

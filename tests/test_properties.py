@@ -32,8 +32,9 @@ def test_posting_a_day_touches_only_that_slice(spark, small_dir, tmp_path):
     t = table_reader(spark, small_dir)
     rosters = t("ledger_rosters")
     path = str(tmp_path / "ledger")
-    days = spark.createDataFrame([(dt.date(2026, 3, 18),), (dt.date(2026, 3, 19),)], "day date")
-    staged = (rosters.filter(F.col("section").isin("Defect (Kg)", "Dump (Kg)")).crossJoin(days)
+    days = F.array(F.lit(dt.date(2026, 3, 18)), F.lit(dt.date(2026, 3, 19)))
+    staged = (rosters.filter(F.col("section").isin("Defect (Kg)", "Dump (Kg)"))
+              .withColumn("day", F.explode(days))
               .select("section", "day", "pos", "item", F.lit(-1).cast("decimal(28,3)").alias("value")))
     post_slices(staged, path)
     posted = ledgers.post_defect_ledger(t("invoice_lines"), rosters, path, dt.date(2026, 3, 19))

@@ -6,22 +6,4 @@ only when its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``
 and adaptive execution re-checks that against the measured size at run time,
 so a lookup that outgrows the bound is joined with a shuffled sort-merge join,
 where skewed keys are split, instead of being shipped to every executor.
-Where a plan needs a broadcast regardless (a grid built with a cross join),
-:func:`bounded_broadcast` checks the row count first.
 """
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; a larger frame raises, as
-    the caller's plan would not hold at that size.
-    """
-    if df.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"more than {max_rows} rows; too large to broadcast")
-    return F.broadcast(df)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.functions.durations import hms_text, wrapped_seconds
-from weighbridge.operators.lookups import bounded_broadcast
 from weighbridge.operators.punches import SLOTS, typed_punches
 from weighbridge.sources.tables import table_reader
 
@@ -46,15 +45,20 @@ def day_summary(valid: DataFrame) -> DataFrame:
 
 
 def employee_dates(valid: DataFrame) -> DataFrame:
-    """Every employee with a punch crossed with every date with a punch.
+    """Every employee with a punch paired with every date with a punch.
 
     The grid is the timesheet's row frame, so its size is the output's. The
-    dates of a batch are few (bounded by the calendar); they are checked
-    against a bound before being broadcast to the employees.
+    batch's dates are few (bounded by the calendar, and checked against a
+    bound): they are gathered once by a scalar subquery, merged map-side from
+    per-partition sets, and each employee row is exploded over that list, so
+    no join is needed.
     """
-    employees = valid.select("employee").distinct()
     dates = valid.select("work_date").distinct()
-    return employees.crossJoin(bounded_broadcast(dates, GRID_MAX_DATES))
+    if dates.limit(GRID_MAX_DATES + 1).count() > GRID_MAX_DATES:
+        raise ValueError(f"a punch batch spans more than {GRID_MAX_DATES} dates")
+    date_list = valid.select(F.sort_array(F.collect_set("work_date"))).scalar()
+    return (valid.select("employee").distinct()
+            .select("employee", F.explode(date_list).alias("work_date")))
 
 
 def timesheet_rows(summary: DataFrame) -> DataFrame:
