@@ -92,7 +92,8 @@ def wastage_ledger(records: DataFrame, rosters: DataFrame, as_of=DEFAULT_AS_OF,
 
 def dump_roster_totals(records: DataFrame, rosters: DataFrame) -> DataFrame:
     """Total wasted kg per material over the whole table, on the dump roster."""
-    totals = unique_wastage(records, "material_id", "wastage_kg").groupBy("material_id").agg(F.sum("wastage_kg").alias("kg"))
+    totals = (unique_wastage(records, "material_id", "wastage_kg")
+              .groupBy("material_id").agg(F.sum("wastage_kg").alias("kg")))
     return align_to_roster(section_roster(rosters, DUMP_SECTION), totals, "material_id", "kg",
                            KG_TYPE)
 
@@ -124,7 +125,8 @@ def material_wastage_daily(records: DataFrame) -> DataFrame:
 
 def wastage_by_reason(records: DataFrame) -> DataFrame:
     """Wasted kg, records and distinct materials per plant, week and reason."""
-    w = unique_wastage(records, "plant", "waste_ts", "reason", "material_id", "wastage_kg").withColumn("week", iso_week_start(F.to_date("waste_ts")))
+    w = (unique_wastage(records, "plant", "waste_ts", "reason", "material_id", "wastage_kg")
+         .withColumn("week", iso_week_start(F.to_date("waste_ts"))))
     return w.groupBy("plant", "week", "reason").agg(
         F.count(F.lit(1)).alias("records"), F.sum("wastage_kg").alias("kg"),
         F.count_distinct("material_id").alias("materials"))
