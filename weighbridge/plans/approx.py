@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weighbridge.functions.dates import day_of_text, iso_week_start
+from weighbridge.functions.dates import iso_week_start
 from weighbridge.functions.text import blank_to_null
-from weighbridge.operators.dedup import unique_lines
+from weighbridge.operators.dedup import unique_dated_lines, unique_lines
 from weighbridge.sources.tables import table_reader
 
 # Relative standard deviation of the distinct-count sketch: 2% gives
@@ -28,8 +28,7 @@ def approx_distinct_customers_by_plant_week(lines: DataFrame) -> DataFrame:
     Lines are de-duplicated first, so the line count is a plain count and the
     only distinct measure left is the mergeable sketch.
     """
-    l = (unique_lines(lines, "plant", "invoice_ts", "customer_id")
-         .withColumn("day", day_of_text("invoice_ts")).filter(F.col("day").isNotNull()))
+    l = unique_dated_lines(lines, "plant", "customer_id")
     return l.groupBy("plant", iso_week_start("day").alias("week")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct(blank_to_null("customer_id"), DISTINCT_RSD)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weighbridge.functions.dates import (
     as_date, day_label, day_of_text, days_before, iso_week_start, text_in_day_range, wall_clock,
 )
-from weighbridge.operators.dedup import unique_lines, unique_wastage
+from weighbridge.operators.dedup import unique_dated_lines, unique_lines, unique_wastage
 from weighbridge.operators.filters import DEFAULT_PLANTS, defect_named, in_plants, on_text_day
 from weighbridge.operators.ledger import pivot_days, post_slices
 from weighbridge.operators.roster import align_to_roster, section_roster
@@ -108,10 +108,8 @@ def ledger_day_labels(records: DataFrame, lag_days: int = 2) -> DataFrame:
 def material_sales_daily(lines: DataFrame,
                          plants: Iterable[str] | None = DEFAULT_PLANTS) -> DataFrame:
     """Weight and amount sold per day and material, plants summed together."""
-    l = (unique_lines(in_plants(lines, plants), "invoice_ts", "material_id", "material_name",
-                      "weight_kg", "amount")
-         .withColumn("day", day_of_text("invoice_ts"))
-         .filter(F.col("day").isNotNull()))
+    l = unique_dated_lines(in_plants(lines, plants), "material_id", "material_name",
+                           "weight_kg", "amount")
     return (l.groupBy("day", "material_id", "material_name")
             .agg(F.sum("weight_kg").alias("kg"), F.sum("amount").alias("value")))
 
@@ -138,9 +136,7 @@ def wastage_rate_by_material_week(lines: DataFrame, records: DataFrame) -> DataF
     Both sides are reduced to one row per week and material before they meet,
     so the full outer join is between two small aggregates.
     """
-    sold = (unique_lines(lines, "invoice_ts", "material_id", "weight_kg")
-            .withColumn("day", day_of_text("invoice_ts"))
-            .filter(F.col("day").isNotNull())
+    sold = (unique_dated_lines(lines, "material_id", "weight_kg")
             .groupBy(iso_week_start("day").alias("week"), "material_id")
             .agg(F.sum("weight_kg").alias("sold_kg")))
     wasted = (unique_wastage(records, "waste_ts", "material_id", "wastage_kg")
@@ -158,8 +154,7 @@ def wastage_rate_by_material_week(lines: DataFrame, records: DataFrame) -> DataF
 
 def return_rate_by_material_week(lines: DataFrame) -> DataFrame:
     """Per week and material, returned kg against sold kg, all plants."""
-    l = (unique_lines(lines, "invoice_ts", "material_id", "weight_kg", "return_kg")
-         .withColumn("day", day_of_text("invoice_ts")).filter(F.col("day").isNotNull()))
+    l = unique_dated_lines(lines, "material_id", "weight_kg", "return_kg")
     agg = l.groupBy(iso_week_start("day").alias("week"), "material_id").agg(
         F.sum("weight_kg").alias("sold_kg"), F.sum("return_kg").alias("returned_kg"))
     rate = F.when(F.col("sold_kg") != 0,

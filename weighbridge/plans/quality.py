@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weighbridge.functions.dates import day_of_text
 from weighbridge.operators.columns import union_extracts
 from weighbridge.functions.text import is_blank
-from weighbridge.operators.dedup import unique_lines
+from weighbridge.operators.dedup import unique_dated_lines, unique_lines
 from weighbridge.sources.tables import table_reader
 
 # Lookup sheets and the key each is joined on.
@@ -50,9 +50,7 @@ def duplicate_invoice_lines(lines: DataFrame) -> DataFrame:
 def late_invoice_lines(lines: DataFrame) -> DataFrame:
     """Per invoice day, lines and kg that reached the extract after the day
     following the invoice day had ended."""
-    l = (unique_lines(lines, "invoice_ts", "loaded_at", "weight_kg")
-         .withColumn("day", day_of_text("invoice_ts"))
-         .filter(F.col("day").isNotNull())
+    l = (unique_dated_lines(lines, "loaded_at", "weight_kg")
          .withColumn("days_late", F.datediff(F.to_date("loaded_at"), F.col("day"))))
     late = F.col("days_late") > 1
     return l.groupBy("day").agg(

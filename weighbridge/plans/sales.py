@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions.dates import as_date, day_of_text, text_in_day_range
 from weighbridge.functions.text import blank_to_null
-from weighbridge.operators.dedup import unique_lines
+from weighbridge.operators.dedup import unique_dated_lines, unique_lines
 from weighbridge.operators.filters import (
     DEFAULT_PLANTS, in_plants, in_text_day_window, report_params, salesman_orders, window_bounds,
 )
@@ -150,9 +150,7 @@ def kpi_by_master_subcategory(lines: DataFrame, master: DataFrame, as_of=DEFAULT
 
 def kpi_by_plant_day(lines: DataFrame, plants: Iterable[str] | None = None) -> DataFrame:
     """Daily trend of the four KPIs per plant over the whole history."""
-    l = (unique_lines(in_plants(lines, plants), "plant", "invoice_ts", *KPI_COLUMNS)
-         .withColumn("day", day_of_text("invoice_ts"))
-         .filter(F.col("day").isNotNull()))
+    l = unique_dated_lines(in_plants(lines, plants), "plant", *KPI_COLUMNS)
     return l.groupBy("plant", "day").agg(*kpi_columns(), F.count("line_id").alias("lines"))
 
 

@@ -12,11 +12,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weighbridge.functions.dates import as_date, day_of_text, days_before
+from weighbridge.functions.dates import as_date, days_before
 from weighbridge.functions.numbers import parse_price_text
 from weighbridge.functions.text import has_defect_name
 from weighbridge.operators.asof import price_on_day
-from weighbridge.operators.dedup import unique_lines
+from weighbridge.operators.dedup import unique_dated_lines, unique_lines
 from weighbridge.operators.filters import DEFAULT_PLANTS, defect_named, in_plants, on_text_day
 from weighbridge.operators.ledger import sections_with_roster
 from weighbridge.sources.tables import table_reader
@@ -42,8 +42,8 @@ def priced_bases(purchase_prices: DataFrame) -> DataFrame:
 
 def defect_sales(lines: DataFrame, plants: Iterable[str] | None) -> DataFrame:
     """Defect-named lines of the plants, each line once (no day filter)."""
-    return unique_lines(defect_named(in_plants(lines, plants)),
-                        "plant", "invoice_ts", "material_id", "weight_kg", "amount")
+    return unique_dated_lines(defect_named(in_plants(lines, plants)),
+                              "plant", "material_id", "weight_kg", "amount", keep_undated=True)
 
 
 def cost_lines_of(sales: DataFrame, category_map: DataFrame, bridge: DataFrame,
@@ -158,8 +158,7 @@ def secondary_sales_daily(lines: DataFrame, category_map: DataFrame, rosters: Da
 def secondary_sales_trend(lines: DataFrame, category_map: DataFrame,
                           plants: Iterable[str] | None = DEFAULT_PLANTS) -> DataFrame:
     """Defect kg and value per day and sub-category over the whole history."""
-    sales = (defect_sales(lines, plants).withColumn("day", day_of_text("invoice_ts"))
-             .filter(F.col("day").isNotNull()).drop("sub_category"))
+    sales = defect_sales(lines, plants).filter(F.col("day").isNotNull())
     cmap = defect_map(category_map)
     return (sales.join(cmap, sales["material_id"] == cmap["_map_id"], "left")
             .groupBy("day", "sub_category")
@@ -169,10 +168,7 @@ def secondary_sales_trend(lines: DataFrame, category_map: DataFrame,
 def defect_share_by_subcategory(lines: DataFrame,
                                 plants: Iterable[str] | None = DEFAULT_PLANTS) -> DataFrame:
     """Per day and sub-category, the share of kg sold as defect grade."""
-    l = (unique_lines(in_plants(lines, plants), "invoice_ts", "sub_category", "material_name",
-                      "weight_kg")
-         .withColumn("day", day_of_text("invoice_ts"))
-         .filter(F.col("day").isNotNull()))
+    l = unique_dated_lines(in_plants(lines, plants), "sub_category", "material_name", "weight_kg")
     agg = l.groupBy("day", "sub_category").agg(
         F.sum("weight_kg").alias("total_kg"),
         F.coalesce(F.sum(F.when(has_defect_name("material_name"), F.col("weight_kg"))),
@@ -215,8 +211,7 @@ def defect_price_realisation(lines: DataFrame, bridge: DataFrame, price_history:
                              plants: Iterable[str] | None = DEFAULT_PLANTS) -> DataFrame:
     """Per defect SKU and day, the amount realised against the base SKU's
     selling price in effect that day at that plant."""
-    sales = (defect_sales(lines, plants).withColumn("day", day_of_text("invoice_ts"))
-             .filter(F.col("day").isNotNull()))
+    sales = defect_sales(lines, plants).filter(F.col("day").isNotNull())
     br = (bridge.filter(F.col("base_id").isNotNull())
           .select(F.col("defect_id").alias("_defect_id"), "base_id"))
     bridged = sales.join(br, sales["material_id"] == br["_defect_id"], "inner")
@@ -237,8 +232,7 @@ def secondary_sales_cost_trend(lines: DataFrame, category_map: DataFrame, bridge
     """The daily P&L measures over the whole history: per day and
     sub-category, defect kg, value and purchase cost (lookup joins as in the
     daily post; sub-categories off the map form a NULL group)."""
-    sales = defect_sales(lines, plants).withColumn("day", day_of_text("invoice_ts")).filter(
-        F.col("day").isNotNull())
+    sales = defect_sales(lines, plants).filter(F.col("day").isNotNull())
     cost = cost_lines_of(sales.select("line_id", "day", "material_id", "weight_kg", "amount"),
                          category_map, bridge, purchase_prices, extra=("day",))
     return cost.groupBy("day", "sub_category").agg(
