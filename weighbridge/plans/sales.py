@@ -26,7 +26,7 @@ KG_TYPE, AMOUNT_TYPE = "decimal(28,3)", "decimal(28,2)"
 
 
 KPI_COLUMNS = ("customer_id", "order_no", "weight_kg", "amount")
-SALESMAN_COLUMNS = ("channel", "salesman_id", "salesman_name", "invoice_ts", *KPI_COLUMNS)
+SALESMAN_COLUMNS = ("channel", "salesman_id", "salesman_name", *KPI_COLUMNS)
 
 
 def window_lines(lines: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, from_days: int = 7,
@@ -41,6 +41,14 @@ def window_lines(lines: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, from_da
                         *columns)
 
 
+def window_dated_lines(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days: int = 7,
+                       to_days: int = 1, plants: Iterable[str] | None = DEFAULT_PLANTS,
+                       columns: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`window_lines`, with the invoice ``day`` in place of the text."""
+    return unique_dated_lines(in_text_day_window(in_plants(lines, plants), as_of, from_days, to_days),
+                              *columns)
+
+
 def manager_lines(lines: DataFrame, managers: DataFrame) -> DataFrame:
     """Lines joined to every manager row of their salesman (a salesman listed
     twice doubles his lines), manager trimmed; unmatched or blank dropped."""
@@ -80,8 +88,7 @@ def kpi_by_manager(lines: DataFrame, managers: DataFrame, as_of=DEFAULT_AS_OF, f
 def kpi_by_manager_day(lines: DataFrame, managers: DataFrame,
                        plants: Iterable[str] | None = DEFAULT_PLANTS) -> DataFrame:
     """Daily trend of the four KPIs per salesman's manager over the whole history."""
-    l = (unique_lines(in_plants(lines, plants), "invoice_ts", "salesman_id", *KPI_COLUMNS)
-         .withColumn("day", day_of_text("invoice_ts")).filter(F.col("day").isNotNull()))
+    l = unique_dated_lines(in_plants(lines, plants), "salesman_id", *KPI_COLUMNS)
     return four_kpis(manager_lines(l, managers), ["manager", "day"])
 
 
@@ -93,9 +100,9 @@ def kpi_by_subcategory(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days=7, to_da
 
 def salesman_day_kpis(lines: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Four KPIs per salesman id, name and invoice day, salesman orders only."""
-    s = (salesman_orders(lines)
-         .withColumn("salesman_id", blank_to_null("salesman_id"))
-         .withColumn("day", day_of_text("invoice_ts")))
+    s = salesman_orders(lines).withColumn("salesman_id", blank_to_null("salesman_id"))
+    if "day" not in s.columns:
+        s = s.withColumn("day", day_of_text("invoice_ts"))
     return four_kpis(s, [*extra_keys, "salesman_id", "salesman_name", "day"])
 
 
@@ -110,7 +117,8 @@ def sum_daily(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def kpi_by_salesman_day(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days=7, to_days=1,
                         plants=DEFAULT_PLANTS) -> DataFrame:
-    return salesman_day_kpis(window_lines(lines, as_of, from_days, to_days, plants, SALESMAN_COLUMNS))
+    return salesman_day_kpis(window_dated_lines(lines, as_of, from_days, to_days, plants,
+                                                SALESMAN_COLUMNS))
 
 
 def kpi_by_salesman(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days=7, to_days=1,
@@ -122,7 +130,7 @@ def kpi_by_salesman(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days=7, to_days=
 def salesman_unique_customers(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days=7, to_days=1,
                               plants=DEFAULT_PLANTS) -> DataFrame:
     """kpi_by_salesman beside the true distinct customers of each salesman id."""
-    win = window_lines(lines, as_of, from_days, to_days, plants, SALESMAN_COLUMNS)
+    win = window_dated_lines(lines, as_of, from_days, to_days, plants, SALESMAN_COLUMNS)
     per_name = sum_daily(salesman_day_kpis(win), ["salesman_id", "salesman_name"])
     uniq = (salesman_orders(win).withColumn("_sid", blank_to_null("salesman_id"))
             .groupBy("_sid")
@@ -191,12 +199,11 @@ def weekly_overview(lines: DataFrame, managers: DataFrame, as_of=DEFAULT_AS_OF,
     ps, pe = window_bounds(as_of, *prior)
     ts = "invoice_ts"
     both = in_plants(lines, plants).filter(text_in_day_range(ts, cs, ce) | text_in_day_range(ts, ps, pe))
-    day = day_of_text(ts)
-    tagged = unique_lines(both, "plant", "sub_category", "salesman_id", "salesman_name",
-                          "invoice_ts", "channel", *KPI_COLUMNS).select(
-        F.when(day >= F.lit(cs), "current").otherwise("prior").alias("period"),
+    tagged = unique_dated_lines(both, "plant", "sub_category", "salesman_id", "salesman_name",
+                                "channel", *KPI_COLUMNS).select(
+        F.when(F.col("day") >= F.lit(cs), "current").otherwise("prior").alias("period"),
         "plant", "sub_category", blank_to_null("salesman_id").alias("salesman_id"),
-        "salesman_name", day.alias("day"), "channel",
+        "salesman_name", "day", "channel",
         blank_to_null("customer_id").alias("customer"), blank_to_null("order_no").alias("order"),
         "weight_kg", "amount")
     mgr = managers_by_salesman(managers)
