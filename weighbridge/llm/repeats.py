@@ -21,53 +21,21 @@ their 64-bit hashes count as equal.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weighbridge.llm.words import BLOCK_BYTES, WordBlock, words
+from weighbridge.llm.chunks import chunked, dealt, gather, word_blocks
+from weighbridge.llm.words import words
 from weighbridge.sources.tables import read_table
 
 WINDOW = 50
 ANCHOR = 25
-CHUNK_BYTES = 8 << 20
-LAST_ID = np.iinfo(np.int64).max
 
 PIECE = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+")
 
 
-def chunked(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
-    """``doc_id``, ``text``, the other columns as ``rest``, and a ``chunk`` dealt by id; the chunk count."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shuffles = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = max(1, shuffles, -(-total // chunk_bytes))
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
-    return docs.select(
-        F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(count)).alias("chunk"),
-        F.col("doc_id").cast("long").alias("doc_id"), "text",
-        (F.struct(*rest) if rest else F.struct(F.lit(None).cast("int").alias("none"))).alias("rest")), count
-
-
-def word_blocks(table: pa.Table) -> Iterator[tuple[WordBlock, np.ndarray, int]]:
-    """A chunk's texts in blocks: words, ids (null ids last) and the first row's position."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(table.column("text")), 0).to_numpy())
-    ids = pc.fill_null(table.column("doc_id"), LAST_ID).to_numpy()
-    begin = 0
-    while begin < len(ids):
-        end = max(begin + 1, int(np.searchsorted(sizes, (sizes[begin - 1] if begin else 0) + BLOCK_BYTES)))
-        texts = [t and t.encode() for t in table.column("text").slice(begin, end - begin).to_pylist()]
-        yield WordBlock(texts), ids[begin:end], begin
-        begin = end
-
-
-def _gather(parts: list[np.ndarray], kind: type) -> np.ndarray:
-    return np.concatenate(parts) if parts else np.zeros(0, kind)
-
-
 def _anchors(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Distinct hashes of a chunk's anchor-sized windows, their flags, and each block's hashes.
 
@@ -81,7 +49,7 @@ def _anchors(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]
         hashes.append(found)
         ids.append(owner_ids[owner])
         indexed.append((at - block.first[owner]) % ANCHOR == 0)
-    hashes, ids, indexed = _gather(hashes, np.uint64), _gather(ids, np.int64), _gather(indexed, bool)
+    hashes, ids, indexed = gather(hashes, np.uint64), gather(ids, np.int64), gather(indexed, bool)
     if not len(hashes):
         return hashes, np.zeros(0, np.uint8), by_block
     order = np.argsort(hashes, kind="stable")
@@ -93,13 +61,6 @@ def _anchors(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]
     return ordered[first], flags, by_block
 
 
-def _dealt(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
-    """Cut ascending hashes by their top ``bits``."""
-    cuts = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-    for k in np.flatnonzero(np.diff(cuts)):
-        yield int(k), slice(cuts[k], cuts[k + 1])
-
-
 def repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents with repeated passages cut from ``text``, and a struct ``repeats`` (``n_words``, ``n_removed``)."""
     parts, count = chunked(docs)
@@ -109,7 +70,7 @@ def repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def probe(key: tuple, table: pa.Table) -> pa.Table:
         hashes, flags, _ = _anchors(table)
         packed = (((hashes >> keep) & np.uint64((1 << 30) - 1)) << np.uint64(2)).astype(np.uint32) | flags
-        rows = [(k, packed[cut].tobytes()) for k, cut in _dealt(hashes, bits)]
+        rows = [(k, packed[cut].tobytes()) for k, cut in dealt(hashes, bits)]
         return pa.table({"deal": pa.array([k for k, _ in rows], pa.int64()),
                          "chunk": pa.array([key[0].as_py()] * len(rows), pa.int64()),
                          "packed": pa.array([b for _, b in rows], pa.binary())})
@@ -133,7 +94,7 @@ def repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         anchors, _, by_block = _anchors(table)
         answer = dict(zip(replies.column("deal").to_pylist(), replies.column("hits").to_pylist(), strict=True))
         hit = np.zeros(len(anchors), bool)
-        for k, cut in _dealt(anchors, bits):
+        for k, cut in dealt(anchors, bits):
             hit[cut] = np.unpackbits(np.frombuffer(answer[k], np.uint8), count=cut.stop - cut.start).astype(bool)
         found, ids = [], []
         for (block, owner_ids, _), probes in zip(word_blocks(table), by_block, strict=True):
@@ -145,12 +106,12 @@ def repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             near = hits[at + window - ANCHOR + 1] > hits[at]
             found.append(wide[near])
             ids.append(owner_ids[block.owners()[at[near]]])
-        found, ids = _gather(found, np.uint64), _gather(ids, np.int64)
+        found, ids = gather(found, np.uint64), gather(ids, np.int64)
         order = np.lexsort((ids, found))
         found, ids = found[order], ids[order]
         first = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1]))) if len(found) else []
         found, ids = found[first], ids[first]
-        rows = [(k, found[cut].tobytes(), ids[cut].tobytes()) for k, cut in _dealt(found, bits)]
+        rows = [(k, found[cut].tobytes(), ids[cut].tobytes()) for k, cut in dealt(found, bits)]
         return pa.table({"deal": pa.array([r[0] for r in rows], pa.int64()),
                          "chunk": pa.array([key[0].as_py()] * len(rows), pa.int64()),
                          "hashes": pa.array([r[1] for r in rows], pa.binary()),
@@ -171,7 +132,7 @@ def repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         earlier = np.sort(np.frombuffer(b"".join(replies.column("earlier").to_pylist()), np.uint64))
         held = [(h, ids[block.owners()[at]]) for block, ids, _ in word_blocks(table)
                 for at, h in [block.windows(block.hashes(), window)]]
-        hashes, ids = _gather([h for h, _ in held], np.uint64), _gather([i for _, i in held], np.int64)
+        hashes, ids = gather([h for h, _ in held], np.uint64), gather([i for _, i in held], np.int64)
         order = np.lexsort((ids, hashes))
         gone = np.zeros(len(hashes), bool)
         if len(hashes):
@@ -199,8 +160,8 @@ def repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 kept = ~covered[block.first[i]:block.first[i + 1]]
                 texts[begin + i] = b"".join(p for p, k in zip(pieces, kept.tolist(), strict=True) if k).decode()
         return pa.table({"doc_id": table.column("doc_id"), "text": pa.array(texts, pa.string()),
-                         "rest": table.column("rest"), "n_words": pa.array(_gather(counts, np.int64)),
-                         "n_removed": pa.array(_gather(removed, np.int64))})
+                         "rest": table.column("rest"), "n_words": pa.array(gather(counts, np.int64)),
+                         "n_removed": pa.array(gather(removed, np.int64))})
 
     chunks = parts.groupBy("chunk")
     hits = (chunks.applyInArrow(probe, "deal long, chunk long, packed binary")
