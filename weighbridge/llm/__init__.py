@@ -1 +1,11 @@
-"""Operators that prepare text corpora for training language models."""
+"""Operators that prepare text corpora for training language models.
+
+Functions that run inside tasks travel to the executors by value, so the package
+need not be installed there.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

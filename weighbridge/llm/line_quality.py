@@ -72,9 +72,12 @@ def text_statistics(docs: DataFrame, *columns: str | Column) -> DataFrame:
         (k > 0) & ((F.get("_packed", k - 1).bitwiseXOR(x)).between(0, low)))
         | F.coalesce(F.get("_packed", k + 1).bitwiseXOR(x).between(0, low), F.lit(False))),
         lambda x: x.bitwiseAND(low).cast("int"))).alias("_at"))
-    return same.select("_kept.*", F.struct(
+    counted = F.struct(
         F.col("_n").cast("long").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines",
-        F.coalesce(_covered(F.col("_at"), WINDOW), F.lit(0)).cast("long").alias("n_repeat_words")).alias("stats"))
+        F.coalesce(_covered(F.col("_at"), WINDOW), F.lit(0)).cast("long").alias("n_repeat_words"))
+    # A value that depends on the partition id is not copied into later filters, where each
+    # mention of a count would repeat all steps above.
+    return same.select("_kept.*", F.when(F.spark_partition_id() >= 0, counted).alias("stats"))
 
 
 def _line_key(line: Column) -> Column:
