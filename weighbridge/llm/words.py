@@ -38,8 +38,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of values[start:end] for each range, from one running sum."""
+    if values.dtype == np.uint8:
+        values = _BYTES[values]
     n = len(values)
     if not len(starts):
         return np.zeros(0, np.uint64)
@@ -83,14 +85,14 @@ class WordBlock:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
     def hashes(self) -> np.ndarray:
-        return _range_hashes(_BYTES[self.codes], self.starts, self.ends)
+        return range_hashes(self.codes, self.starts, self.ends)
 
     def windows(self, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Start positions and hashes of all windows of ``width`` words within one text."""
         fits = np.maximum(self.counts - width + 1, 0)
         starts = np.repeat(self.first[:-1] - np.concatenate(([0], np.cumsum(fits)[:-1])), fits)
         starts = starts + np.arange(len(starts))
-        return starts, _range_hashes(hashes, starts, starts + width)
+        return starts, range_hashes(hashes, starts, starts + width)
 
 
 def blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
