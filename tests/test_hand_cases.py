@@ -131,3 +131,11 @@ def test_timesheet_report_order_is_by_date_then_employee(spark):
     rows = attendance.sort_report_rows(attendance.daily_timesheet(p)).collect()
     assert [(r.work_date.isoformat(), r.employee) for r in rows] == [
         ("2026-03-31", "E1"), ("2026-03-31", "E2"), ("2026-04-01", "E1"), ("2026-04-01", "E2")]
+
+
+def test_timesheet_has_no_limit_on_dates(spark):
+    from weighbridge.plans import attendance
+    days = spark.sql("SELECT date_format(date_add(DATE'2000-01-01', CAST(id AS INT)), 'dd/MM/yyyy') AS d, id FROM range(4001)")
+    punches_ = days.selectExpr("id AS seq", "'A' AS employee", "d AS date_text", "'08:00:00' AS time_text",
+                               "'Entrée' AS direction", "'Marché' AS site", "CAST(NULL AS STRING) AS recorded_at")
+    assert attendance.daily_timesheet(punches_).count() == 4001

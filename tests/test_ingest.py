@@ -18,7 +18,9 @@ def test_rerunning_a_load_changes_nothing(spark, small_dir, tmp_path):
     fact, quarantine = str(tmp_path / "fact"), str(tmp_path / "quarantine")
     ingest.load_invoice_lines(lines, fact, quarantine)
     once = row_bag(ingest.read_fact_lines(spark, fact).collect())
-    ingest.load_invoice_lines(lines, fact, str(tmp_path / "quarantine2"))
+    rejects = row_bag(spark.read.parquet(quarantine).collect())
+    ingest.load_invoice_lines(lines, fact, quarantine)
+    assert row_bag(spark.read.parquet(quarantine).collect()) == rejects
     assert row_bag(ingest.read_fact_lines(spark, fact).collect()) == once
     assert once == row_bag(ingest.ingest_invoice_lines(lines).collect())
 
@@ -93,3 +95,27 @@ def test_order_export_replaces_the_previous_one(spark, small_dir, tmp_path):
     latest = orders.normalize_order_items(raw, dt.date(2026, 3, 20))
     orders.export_order_items(latest, path)
     assert row_bag(spark.read.parquet(path).collect()) == row_bag(latest.collect())
+
+
+def _stored(spark, path):
+    return sorted((r.line_id, r.plant, str(r.invoice_date)) for r in ingest.read_fact_lines(spark, path).collect())
+
+
+def test_late_lines_add_to_their_day_and_moved_lines_appear_once(spark, tmp_path):
+    fact, quarantine = str(tmp_path / "fact"), str(tmp_path / "quarantine")
+    ingest.load_invoice_lines(invoice_lines(spark, [{"line_id": 1}]), fact, quarantine)
+    ingest.load_invoice_lines(invoice_lines(spark, [{"line_id": 2}]), fact, quarantine)
+    assert _stored(spark, fact) == [(1, "P101", "2026-03-20"), (2, "P101", "2026-03-20")]
+    moved = invoice_lines(spark, [{"line_id": i, "invoice_ts": "2026-03-21 08:00:00"} for i in (1, 2)])
+    for _ in range(2):
+        ingest.merge_invoice_lines(spark, fact, moved, quarantine)
+        assert _stored(spark, fact) == [(1, "P101", "2026-03-21"), (2, "P101", "2026-03-21")]
+
+
+def test_backfill_keeps_other_plants(spark, tmp_path):
+    fact = str(tmp_path / "fact")
+    lines = invoice_lines(spark, [{"line_id": i, "plant": p, "invoice_ts": "2026-02-10 09:00:00"}
+                                  for i, p in ((1, "P101"), (2, "P109"))])
+    ingest.load_invoice_lines(lines, fact, str(tmp_path / "quarantine"))
+    ingest.load_previous_month(lines, fact, dt.date(2026, 3, 20))
+    assert [x[:2] for x in _stored(spark, fact)] == [(1, "P101"), (2, "P109")]

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from weighbridge.session import shared_root
+
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
     """Replace the table's whole contents.
 
-    The write commits at job end, so a reader sees the old rows or the new
-    ones, never rows of two runs together.
+    The rows are computed and checkpointed before the old table is touched, so a
+    job that fails to compute them leaves the old rows.
     """
-    writer = df.write.mode("overwrite").format(fmt)
+    shared_root(df.sparkSession)
+    writer = df.checkpoint().write.mode("overwrite").format(fmt)
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.save(path)

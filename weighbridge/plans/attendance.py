@@ -17,8 +17,6 @@ from weighbridge.sources.tables import table_reader
 
 TIMESHEET_COLUMNS = ("employee", "work_date", "market_in", "market_out", "market_duration",
                      "depot_in", "depot_out", "depot_duration", "recorded_at")
-# Dates of one punch batch that may be laid out as a grid (about ten years).
-GRID_MAX_DATES = 4000
 
 
 def valid_punches(punches: DataFrame) -> DataFrame:
@@ -48,14 +46,10 @@ def employee_dates(valid: DataFrame) -> DataFrame:
     """Every employee with a punch paired with every date with a punch.
 
     The grid is the timesheet's row frame, so its size is the output's. The
-    batch's dates are few (bounded by the calendar, and checked against a
-    bound): they are gathered once by a scalar subquery, merged map-side from
-    per-partition sets, and each employee row is exploded over that list, so
-    no join is needed.
+    batch's dates are bounded by the calendar of four-digit years: they are
+    gathered once by a scalar subquery, merged map-side from per-partition
+    sets, and each employee row is exploded over that list, so no join is needed.
     """
-    dates = valid.select("work_date").distinct()
-    if dates.limit(GRID_MAX_DATES + 1).count() > GRID_MAX_DATES:
-        raise ValueError(f"a punch batch spans more than {GRID_MAX_DATES} dates")
     date_list = valid.select(F.sort_array(F.collect_set("work_date"))).scalar()
     return (valid.select("employee").distinct()
             .select("employee", F.explode(date_list).alias("work_date")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,17 +91,62 @@ def write_day_partitions(rows: DataFrame, path: str, day_column: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(day_column).parquet(path))
 
 
+def _rewrite_days(rows: DataFrame, days: DataFrame, path: str, day_column: str) -> None:
+    """Make ``rows`` the whole content of ``days``, also of those left without rows.
+
+    The rows are checkpointed first, so the write never reads files it replaces.
+    """
+    rows = rows.checkpoint()
+    write_day_partitions(rows, path, day_column)
+    empty = rows.limit(0).drop(day_column)
+    for (day,) in days.join(rows.select(day_column).distinct(), day_column, "left_anti").distinct().collect():
+        empty.write.mode("overwrite").parquet(f"{path}/{day_column}={day.isoformat()}")
+
+
+def upsert_days(typed: DataFrame, path: str, key: str, day_column: str) -> None:
+    """Put rows into a day-partitioned table: a known ``key`` is replaced, all other rows stay.
+
+    Only days that hold or receive one of the keys are rewritten. The search for known
+    keys is limited to the batch's range of keys, so row groups outside it are skipped.
+    """
+    spark = typed.sparkSession
+    try:
+        stored = spark.read.schema(typed.schema).parquet(path).select(*typed.columns)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return write_day_partitions(typed, path, day_column)
+    ids = typed.select(key)
+    low, high = typed.agg(F.min(key), F.max(key)).first()
+    held = stored.filter(F.col(key).between(low, high)).select(key, day_column).join(ids, key, "left_semi")
+    days = held.select(day_column).union(typed.select(day_column)).distinct().checkpoint()
+    kept = stored.join(days, day_column, "left_semi").join(ids, key, "left_anti")
+    return _rewrite_days(kept.select(*typed.columns).unionByName(typed), days, path, day_column)
+
+
+def write_quarantine(rejects: DataFrame, path: str) -> None:
+    """Keep rejects under a key made from their content, so the same load replaces its own."""
+    total = rejects.agg(F.sum(F.xxhash64(*rejects.columns).cast("decimal(38,0)"))).first()[0]
+    if total is not None:
+        (rejects.withColumn("load_key", F.lit(str(total))).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("load_key").parquet(path))
+
+
 def load_invoice_lines(lines: DataFrame, fact_path: str, quarantine_path: str) -> None:
-    """Load an extract: typed lines into the fact table, rejects into the quarantine."""
+    """Load an extract: typed lines into the fact table, rejects into the quarantine.
+
+    Stored lines that the extract does not repeat stay, so late lines add to their day.
+    """
     typed, quarantine = typed_invoice_lines(lines)
-    write_day_partitions(typed, fact_path, "invoice_date")
-    quarantine.write.mode("append").parquet(quarantine_path)
+    upsert_days(typed, fact_path, "line_id", "invoice_date")
+    write_quarantine(quarantine, quarantine_path)
 
 
 def load_wastage_records(records: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Load wastage records like invoice lines, by ``waste_id`` and waste day."""
     typed, quarantine = typed_wastage_records(records)
-    write_day_partitions(typed, table_path, "waste_date")
-    quarantine.write.mode("append").parquet(quarantine_path)
+    upsert_days(typed, table_path, "waste_id", "waste_date")
+    write_quarantine(quarantine, quarantine_path)
 
 
 def read_fact_lines(spark: SparkSession, fact_path: str) -> DataFrame:
@@ -112,24 +158,13 @@ def merge_invoice_lines(spark: SparkSession, fact_path: str, batch: DataFrame,
     """Upsert a batch of raw lines into the fact table by ``line_id``.
 
     Batch lines with a new id are inserted and lines whose id exists replace
-    the stored row. Only the day partitions the batch touches are rewritten:
-    the batch's own days and any day still holding one of its ids. The merged
-    slice is checkpointed to the shared folder before it overwrites those
-    partitions, so the write never reads the files it replaces. Merging the
-    same batch again rewrites identical rows.
+    the stored row, also when the line moved to another day. Only the days
+    touched are rewritten. Merging the same batch again changes nothing.
     """
     typed, quarantine = typed_invoice_lines(batch)
     if quarantine_path:
-        quarantine.write.mode("append").parquet(quarantine_path)
-    stored = read_fact_lines(spark, fact_path)
-    ids = typed.select("line_id", F.col("invoice_date").alias("_batch_day"))
-    touched = (stored.select("line_id", "invoice_date").join(ids, "line_id", "left_semi")
-               .select("invoice_date")
-               .union(ids.select(F.col("_batch_day").alias("invoice_date"))).distinct())
-    kept = (stored.join(touched, "invoice_date", "left_semi")
-            .join(ids.select("line_id"), "line_id", "left_anti"))
-    merged = kept.select(*FACT_COLUMNS).unionByName(typed.select(*FACT_COLUMNS)).checkpoint()
-    write_day_partitions(merged, fact_path, "invoice_date")
+        write_quarantine(quarantine, quarantine_path)
+    upsert_days(typed.select(*FACT_COLUMNS), fact_path, "line_id", "invoice_date")
 
 
 def backfill_previous_month(lines: DataFrame, as_of=DEFAULT_AS_OF,
@@ -145,8 +180,18 @@ def backfill_previous_month(lines: DataFrame, as_of=DEFAULT_AS_OF,
 
 def load_previous_month(lines: DataFrame, fact_path: str, as_of=DEFAULT_AS_OF,
                         plants: Iterable[str] | None = DEFAULT_PLANTS) -> None:
-    """Write the previous month's days into the fact table, replacing only those days."""
-    write_day_partitions(backfill_previous_month(lines, as_of, plants), fact_path, "invoice_date")
+    """Write the previous month into the fact table, replacing only the chosen plants' lines of its days."""
+    month = backfill_previous_month(lines, as_of, plants)
+    days = month.select("invoice_date").distinct().checkpoint()
+    try:
+        stored = read_fact_lines(lines.sparkSession, fact_path).join(days, "invoice_date", "left_semi")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return write_day_partitions(month, fact_path, "invoice_date")
+    others = stored.filter(~F.coalesce(F.col("plant").isin(*plants), F.lit(False))) if plants else stored.limit(0)
+    rows = others.select(*FACT_COLUMNS).unionByName(month.select(*FACT_COLUMNS))
+    return _rewrite_days(rows, days, fact_path, "invoice_date")
 
 
 def run_ingest_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:

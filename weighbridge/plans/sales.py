@@ -252,8 +252,9 @@ def export_ready(df: DataFrame) -> DataFrame:
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
-    """Replace the export with a headered UTF-8 CSV of ``df``."""
-    replace_table(df.coalesce(1), path, fmt="csv", header="true", encoding="UTF-8")
+    """Replace the export with headered UTF-8 CSV files of ``df``: text as it is, quotes doubled."""
+    replace_table(df, path, fmt="csv", header="true", encoding="UTF-8", escape='"',
+                  ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
 
 
 # Jobs over a data folder -------------------------------------------------------
