@@ -74,14 +74,34 @@ class Tokens:
                 np.add.reduceat((role == FOLD).astype(np.int64), at))
 
 
-def _answered(tokens: Tokens, replies: pa.Table, bits: int) -> tuple[np.ndarray, ...]:
-    """For each token the corpus counts of its word, predecessor and pair: one row in all, one in the fold."""
-    keys, _, _ = tokens.totals()
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all first bytes before all second ones, so small numbers shrink."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, -1).T).view(kind).ravel()
+
+
+def _answered(tokens: Tokens, replies: pa.Table, bits: int, only: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The corpus counts of each word, predecessor and pair: one row in all, one in the fold.
+
+    ``only`` picks the tokens of whole texts.
+    """
+    keys = np.sort(np.concatenate((tokens.word, tokens.pair, [BEGIN & ~ODD])))
+    keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
     counts = np.zeros((2, len(keys)), np.int64)
     answer = dict(zip(replies.column("deal").to_pylist(), replies.column("counts").to_pylist(), strict=True))
     for k, cut in dealt(keys, bits):
-        counts[:, cut] = np.frombuffer(answer[k], np.int64).reshape(2, -1)
-    return tuple(counts[:, np.searchsorted(keys, part)] for part in (tokens.word, tokens.before, tokens.pair))
+        counts[:, cut] = _unpacked(answer[k], 2 * (cut.stop - cut.start), np.int64).reshape(2, -1)
+    word, pair = (counts[:, np.searchsorted(keys, part[only])] for part in (tokens.word, tokens.pair))
+    before = np.roll(word, 1, axis=1)
+    begin = counts[:, np.searchsorted(keys, BEGIN & ~ODD)]
+    before[:, tokens.before[only] == BEGIN & ~ODD] = begin[:, None]
+    return word, before, pair
 
 
 def _bucket(context: np.ndarray) -> np.ndarray:
@@ -125,17 +145,20 @@ def scores(docs: DataFrame, role: Column) -> DataFrame:
 
     def tally(key: tuple, table: pa.Table) -> pa.Table:
         keys, counts, fold = Tokens(table).totals()
-        rows = [(k, keys[cut].tobytes(), np.stack((counts[cut], fold[cut])).astype(np.uint32).tobytes())
-                for k, cut in dealt(keys, bits)]
+        rows = [(k, cut.stop - cut.start, _packed(np.diff(keys[cut], prepend=np.uint64(0))),
+                 _packed(np.concatenate((counts[cut], fold[cut])).astype(np.uint32))) for k, cut in dealt(keys, bits)]
         return pa.table({"deal": pa.array([r[0] for r in rows], pa.int64()),
                          "chunk": pa.array([key[0].as_py()] * len(rows), pa.int64()),
-                         "keys": pa.array([r[1] for r in rows], pa.binary()),
-                         "counts": pa.array([r[2] for r in rows], pa.binary())})
+                         "size": pa.array([r[1] for r in rows], pa.int64()),
+                         "keys": pa.array([r[2] for r in rows], pa.binary()),
+                         "counts": pa.array([r[3] for r in rows], pa.binary())})
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(b, np.uint64) for b in table.column("keys").to_pylist()]
-        counts = np.concatenate([np.frombuffer(b, np.uint32).reshape(2, -1)
-                                 for b in table.column("counts").to_pylist()], axis=1).astype(np.int64)
+        sizes = table.column("size").to_pylist()
+        sent = [np.cumsum(_unpacked(b, n, np.uint64), dtype=np.uint64)
+                for b, n in zip(table.column("keys").to_pylist(), sizes, strict=True)]
+        counts = np.concatenate([_unpacked(b, 2 * n, np.uint32).reshape(2, -1) for b, n in zip(
+            table.column("counts").to_pylist(), sizes, strict=True)], axis=1).astype(np.int64)
         keys = np.concatenate(sent)
         order = np.argsort(keys, kind="stable")
         at = np.flatnonzero(np.concatenate(([True], keys[order][1:] != keys[order][:-1])))
@@ -147,7 +170,7 @@ def scores(docs: DataFrame, role: Column) -> DataFrame:
         stats = np.array([summed[0, word].sum(), (summed[0, word] > 0).sum(), summed[1, word].sum()])
         return pa.table({"chunk": pa.array([*table.column("chunk").to_pylist(), -1], pa.int64()),
                          "deal": pa.array([key[0].as_py()] * (len(sent) + 1), pa.int64()),
-                         "counts": pa.array([*(x.tobytes() for x in np.split(whole, ends, axis=1)),
+                         "counts": pa.array([*(_packed(x.ravel()) for x in np.split(whole, ends, axis=1)),
                                              stats.tobytes()], pa.binary())})
 
     def observe(table: pa.Table, replies: pa.Table) -> pa.Table:
@@ -157,7 +180,7 @@ def scores(docs: DataFrame, role: Column) -> DataFrame:
         else:
             tokens = Tokens(table)
             fold = tokens.role == FOLD
-            word, context, pair = (c[0, fold] - c[1, fold] for c in _answered(tokens, replies, bits))
+            word, context, pair = (c[0] - c[1] for c in _answered(tokens, replies, bits, fold))
             ratio = -2 * np.log(np.maximum(pair, 1) / np.maximum(context, 1))
             steps = np.where(pair > 0, np.minimum(np.rint(ratio), STEPS - 2), STEPS - 1)
             common = np.where(word > 0, np.rint(2 * np.log(np.maximum(word, 1))), -1)
@@ -174,7 +197,7 @@ def scores(docs: DataFrame, role: Column) -> DataFrame:
         mixture = np.array(model["mixture"]).reshape(BUCKETS, -1)
         total, distinct = model["total"], model["distinct"]
         tokens = Tokens(table)
-        word, context, pair = (c[0] for c in _answered(tokens, replies, bits))
+        word, context, pair = (c[0] for c in _answered(tokens, replies, bits, np.ones(len(tokens.row), bool)))
         weights = mixture[_bucket(context)]
         mixed = (weights[:, 0] * pair / np.maximum(context, 1) + weights[:, 1] * word / max(total, 1)
                  + weights[:, 2] / (distinct + 1))
@@ -186,7 +209,7 @@ def scores(docs: DataFrame, role: Column) -> DataFrame:
         return pa.table(values, names=names)
 
     chunks = parts.groupBy("chunk")
-    replies = (chunks.applyInArrow(tally, "deal long, chunk long, keys binary, counts binary")
+    replies = (chunks.applyInArrow(tally, "deal long, chunk long, size long, keys binary, counts binary")
                .groupBy("deal").applyInArrow(merge, "chunk long, deal long, counts binary")
                .repartition(shuffles, "chunk"))
     fitted = (chunks.cogroup(replies.groupBy("chunk"))
