@@ -224,6 +224,40 @@ def test_segmentations_decode_and_do_not_repeat(docs):
     assert len({(r.doc_id, tuple(r.pieces)) for r in rows}) == len(rows) > 2 * len(TEXTS)
 
 
+def test_all_segmentations_of_short_texts_are_found(spark):
+    known = segmentation.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL_FILE))
+    ids = {}
+    for i, piece in enumerate(known.pieces):
+        if piece:
+            ids.setdefault(piece, []).append(i)
+
+    def ways(rest: bytes) -> set[bytes]:
+        """Every split of ``rest`` into pieces, as the pieces joined by a bar."""
+        return {b"|".join(filter(None, (rest[:n], tail))) for n in range(1, len(rest) + 1) if rest[:n] in ids
+                for tail in ways(rest[n:])} if rest else {b""}
+
+    texts = ["é", "the", "中", "a b", "x" * 3000, "\U0001f9ff" * 500]
+    rows = segmentation.segmentations(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), known, 12)
+    found = [(r.doc_id, b"|".join(known.pieces[p] for p in r.pieces), r.log_prob) for r in rows.collect()]
+    for i, text in enumerate(texts[:4]):
+        mine = [way for doc, way, _ in found if doc == i]
+        assert len(set(mine)) == len(mine) == min(12, len(ways(text.encode()))) and set(mine) <= ways(text.encode())
+        if len(mine) < 12:
+            assert abs(sum(math.exp(log) for doc, _, log in found if doc == i) - 1) < 1e-9
+    assert all(math.isfinite(log) for *_, log in found) and {doc for doc, *_ in found} == set(range(len(texts)))
+
+
+def test_segmentation_frequencies_follow_their_probabilities(spark):
+    known = segmentation.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL_FILE))
+    rows = segmentation.segmentations(spark.range(20000).selectExpr("id as doc_id", "'thing' as text"), known, 2).collect()
+    first = Counter(tuple(r.pieces) for r in rows if r.sample == 1)
+    chance = {tuple(r.pieces): math.exp(r.log_prob) for r in rows}
+    assert all(abs(first[way] / 20000 - p) < 5 * math.sqrt(p / 20000) + 1e-3 for way, p in chance.items())
+    second = Counter(tuple(r.pieces) for r in rows if r.sample == 2)
+    expected = {way: sum(q * p / (1 - q) for other, q in chance.items() if other != way) for way, p in chance.items()}
+    assert all(abs(second[way] / 20000 - p) < 5 * math.sqrt(p / 20000) + 1e-3 for way, p in expected.items())
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert simhash.groups(none).count() == repeats.repeats(none).count() == line_quality.judge(none).count() == 0

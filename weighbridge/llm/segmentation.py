@@ -4,7 +4,7 @@ A text has many segmentations into vocabulary pieces; each has a probability, th
 product of its pieces' weights. The ``k`` segmentations with the largest Gumbel-perturbed
 log probabilities are a sample without replacement. They are found best first: the search
 starts from the set of all segmentations, whose best member is an ordinary sample; taking
-it splits the rest into the sets that first differ from it at a given word, each with its own
+it splits the rest into the sets that first differ from it at a given piece, each with its own
 perturbed bound, and the set with the highest bound is opened next (A* search). A word's
 lattice is summed up once per distinct word.
 
@@ -23,6 +23,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,24 +31,39 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weighbridge.llm.words import blocks, mix, range_hashes
+from weighbridge.llm.words import BYTE_CODES, HASH_BASE, blocks, mix, range_hashes
 from weighbridge.sources.tables import read_table
 
 SAMPLES = 2
 MODEL_FILE = "piece_bpe_32k.model"
 RANK_OFFSET = 10.0  # a piece of rank r weighs 1 / (r + RANK_OFFSET), as word frequencies fall with rank
 BYTE_WEIGHT = 1e-6
+BUCKET_BITS = 17
 STEP, TRY = 0xD1342543DE82EF95, np.uint64(0x2545F4914F6CDD1D)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Piece bytes by id, and a table of hashes of all piece beginnings (id -1: no piece yet)."""
+    """Piece bytes by id, and a table of hashes of all piece beginnings (id -1: no piece yet).
+
+    ``opening`` has the table's first row for each value of a hash's leading bits.
+    """
 
     pieces: list[bytes]
     keys: np.ndarray
     ids: np.ndarray
-    weights: np.ndarray
+    opening: np.ndarray
+    log_weights: np.ndarray
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each hash begins a piece, and the id of the piece that it completes."""
+        row = self.opening[keys >> np.uint64(64 - BUCKET_BITS)]
+        behind = np.flatnonzero(self.keys[row] < keys)
+        while len(behind):
+            row[behind] += 1
+            behind = behind[self.keys[row[behind]] < keys[behind]]
+        begun = self.keys[row] == keys
+        return begun, np.where(begun, self.ids[row], -1)
 
 
 def vocabulary(path: str) -> Vocabulary:
@@ -68,7 +84,10 @@ def vocabulary(path: str) -> Vocabulary:
     ends = np.cumsum([len(p) for p in begun])
     keys = range_hashes(data, np.concatenate(([0], ends[:-1])), ends)
     order = np.argsort(keys)
-    return Vocabulary(pieces, keys[order], np.fromiter(begun.values(), np.int64, len(begun))[order], np.array(weights))
+    last = np.uint64((1 << 64) - 1)  # a closing row, so that every search ends
+    keys, ids = np.append(keys[order], last), np.append(np.fromiter(begun.values(), np.int64, len(begun))[order], -1)
+    opening = np.searchsorted(keys, np.arange(1 << BUCKET_BITS, dtype=np.uint64) << np.uint64(64 - BUCKET_BITS))
+    return Vocabulary(pieces, keys, ids, opening, np.log(weights))
 
 
 def decode(pieces: list[int], known: Vocabulary) -> str:
@@ -76,9 +95,11 @@ def decode(pieces: list[int], known: Vocabulary) -> str:
 
 
 class Lattices:
-    """The lattices of a list of texts: one per distinct word, summed from its beginning.
+    """The lattices of a list of texts: one per distinct word, summed from its end.
 
-    ``edges`` ending at one place lie together, with running shares of that place's total.
+    A place lies before each byte of a word and after its last. The edges that leave a
+    place lie together, from ``opening`` on, longest piece first. An edge's ``share`` is its
+    probability among them, and ``rest`` is that of the others.
     """
 
     def __init__(self, texts: list[bytes], known: Vocabulary):
@@ -91,110 +112,143 @@ class Lattices:
         starts = np.flatnonzero(first)
         ends = np.append(starts[1:], len(data))[:len(starts)]
         self.first = np.searchsorted(starts, begins)
-        _, example, self.kind = np.unique(range_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        _, example, kind = np.unique(range_hashes(data, starts, ends), return_index=True, return_inverse=True)
         size = (ends - starts)[example]
-        self.end = np.cumsum(size + 1) - 1  # a place before each byte and one after the last
-        self.begin = self.end - size
-        place = np.repeat(self.begin, size) + (np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size))
-        letters = np.zeros(int(self.end[-1]) + 1 if len(size) else 1, np.uint8)
-        letters[place] = data[np.repeat(starts[example], size) + place - np.repeat(self.begin, size)]
-        limit = np.repeat(self.end, size)
-        found, at, length = [], place, 1
+        last = np.cumsum(size + 1) - 1
+        self.begin = (last - size)[kind]
+        left = np.repeat(last, size + 1) - np.arange(len(size) + size.sum())  # bytes up to the word's end
+        place = np.flatnonzero(left)
+        codes = np.zeros(len(left), np.uint64)
+        codes[place] = BYTE_CODES[data[np.repeat(starts[example] + size, size) - left[place]]]
+        self._add_edges(self._pieces_at(place, left, codes, known), left, known)
+
+    @staticmethod
+    def _pieces_at(at: np.ndarray, left: np.ndarray, codes: np.ndarray,
+                   known: Vocabulary) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each piece length from 1, the places where such a piece begins, and the pieces."""
+        found, power, total = [], 1, np.zeros(len(at), np.uint64)
+        while len(at):
+            total = total + codes[at + len(found)] * np.uint64(power)
+            power = power * int(HASH_BASE) % (1 << 64)
+            begun, piece = known.find(mix(total))
+            whole = piece >= 0
+            found.append((at[whole], piece[whole]))
+            more = begun & (left[at] > len(found))
+            at, total = at[more], total[more]
+        return found
+
+    def _add_edges(self, found: list[tuple[np.ndarray, np.ndarray]], left: np.ndarray, known: Vocabulary) -> None:
+        self.count = np.zeros(len(left), np.int64)
+        for at, _ in found:
+            self.count[at] += 1
+        by_left = np.argsort(left, kind="stable")
+        filled = np.cumsum(self.count[by_left])
+        self.opening = np.empty(len(left), np.int64)
+        self.opening[by_left] = filled - self.count[by_left]
+        edges = int(self.count.sum())
+        self.start, self.end, self.piece = (np.empty(edges, np.int64) for _ in range(3))
+        free = self.opening.copy()
+        for length in range(len(found), 0, -1):
+            at, piece = found[length - 1]
+            self.start[free[at]], self.end[free[at]], self.piece[free[at]] = at, at + length, piece
+            free[at] += 1
+        total = np.zeros(len(left))  # log weight of all ways from a place to the word's end
+        self.share, self.log_share, self.rest = np.empty(edges), np.empty(edges), np.empty(edges)
+        turns = np.flatnonzero(np.diff(left[by_left])) + 1
+        for places in np.split(by_left, turns)[1:]:
+            a = self.opening[places[0]]
+            b = self.opening[places[-1]] + self.count[places[-1]]
+            group, count = self.opening[places] - a, self.count[places]
+            weight = total[self.end[a:b]] + known.log_weights[self.piece[a:b]]
+            most = np.maximum.reduceat(weight, group)
+            part = np.exp(weight - np.repeat(most, count))
+            top = part == 1
+            others = np.add.reduceat(np.where(top, 0, part), group) + np.add.reduceat(top.astype(float), group) - 1
+            total[places] = most + np.log1p(others)
+            self.log_share[a:b] = weight - np.repeat(total[places], count)
+            whole = np.repeat(1 + others, count)
+            self.share[a:b] = part / whole
+            # summed, not subtracted from 1, where an edge has nearly all
+            self.rest[a:b] = np.where(top, np.repeat(others, count), whole - part) / whole
+
+    def walk(self, place: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Random edges from each place to its word's end, one place after the other, and how many each has."""
+        steps, taken = [], np.zeros(len(place), np.int64)
+        at = np.flatnonzero(self.count[place])
+        place, seed = place[at], seed[at]
         while len(at):
-            key = range_hashes(letters, at, at + length)
-            where = np.minimum(np.searchsorted(known.keys, key), len(known.keys) - 1)
-            begun = known.keys[where] == key
-            piece = np.where(begun, known.ids[where], -1)
-            found.append((at[piece >= 0], at[piece >= 0] + length, piece[piece >= 0]))
-            length += 1
-            more = begun & (at + length <= limit)
-            at, limit = at[more], limit[more]
-        start, end, piece = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in range(3))
-        order = np.argsort(end, kind="stable")
-        self.start, end, self.piece = start[order], end[order], piece[order]
-        weight = known.weights[self.piece]
-        total = np.zeros(len(letters))
-        total[self.begin] = 1
-        depth = end - self.begin[np.searchsorted(self.end, end)] if len(end) else end
-        by_depth = np.argsort(depth, kind="stable")
-        for step in np.split(by_depth, np.flatnonzero(np.diff(depth[by_depth])) + 1):
-            # totals are kept near 1 by a common factor for each byte
-            np.add.at(total, end[step], total[self.start[step]] * weight[step] * 64.0 ** (end[step] - self.start[step]))
-        share = total[self.start] * weight * 64.0 ** (end - self.start) / np.maximum(total[end], 1e-300)
-        self.log_share = np.log(np.maximum(share, 1e-300))
-        running = np.cumsum(share)
-        opening = np.searchsorted(end, end)
-        self.running = end + np.minimum(running - running[opening] + share[opening], 1 - 1e-9)
-        self.last = np.searchsorted(end, np.arange(len(letters) + 1)) - 1
-
-    def sample(self, kind: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """One segmentation for each word: piece words and pieces in order, log probability, signature."""
-        word, place = np.arange(len(kind)), self.end[kind]
-        log, signature = np.zeros(len(kind)), np.zeros(len(kind), np.uint64)
-        taken, step = [], 0
-        while len(word):
-            chance = (mix(seed[word] + np.uint64(step * STEP % (1 << 64))) >> np.uint64(11)).astype(float) / (1 << 53)
-            edge = np.minimum(np.searchsorted(self.running, place + chance), self.last[place + 1])
-            log[word] += self.log_share[edge]
-            signature[word] = mix(signature[word] + edge.astype(np.uint64) + np.uint64(1))
-            taken.append((word, self.piece[edge]))
-            place = self.start[edge]
-            open_ = place > self.begin[kind[word]]
-            word, place, step = word[open_], place[open_], step + 1
-        if not taken:
-            return word, word, log, signature
-        words, pieces = (np.concatenate([t[k] for t in reversed(taken)]) for k in range(2))
-        order = np.argsort(words, kind="stable")
-        return words[order], pieces[order], log, signature
+            chance = (mix(seed + np.uint64(len(steps) * STEP % (1 << 64))) >> np.uint64(11)).astype(float) / (1 << 53)
+            edge, last = self.opening[place], self.opening[place] + self.count[place] - 1
+            on = np.flatnonzero((chance >= self.share[edge]) & (edge < last))
+            while len(on):
+                chance[on] -= self.share[edge[on]]
+                edge[on] += 1
+                on = on[(chance[on] >= self.share[edge[on]]) & (edge[on] < last[on])]
+            steps.append((at, edge))
+            taken[at] += 1
+            place = self.end[edge]
+            open_ = self.count[place] > 0
+            at, place, seed = at[open_], place[open_], seed[open_]
+        edges, begin = np.empty(taken.sum(), np.int64), np.cumsum(taken) - taken
+        for step, (at, edge) in enumerate(steps):
+            edges[begin[at] + step] = edge
+        return edges, taken
+
+    def leaving(self, edge: int, excluded: frozenset[int]) -> np.ndarray:
+        """The edges that leave the place where ``edge`` begins, without those excluded."""
+        place = self.start[edge]
+        edges = range(self.opening[place], self.opening[place] + self.count[place])
+        return np.array([e for e in edges if e not in excluded], np.int64)
 
 
 @dataclass
 class Sample:
-    """A segmentation: for each word the draw that it is taken from, with log probabilities and signatures."""
+    """A segmentation as lattice edges, the word that each is in, and its perturbed log probability."""
 
-    draw: np.ndarray
-    log: np.ndarray
-    signature: np.ndarray
+    edges: np.ndarray
+    words: np.ndarray
     bound: float
 
 
-def distinct_samples(draws: list[tuple[np.ndarray, np.ndarray]], redraw, k: int,
+def distinct_samples(lattices: Lattices, draws: list[tuple[np.ndarray, np.ndarray]],
                      rng: np.random.Generator) -> tuple[list[Sample], float]:
-    """The ``k`` best perturbed segmentations of one text, and the next bound.
+    """The best perturbed segmentations of one text, one per draw at most, and the next bound.
 
-    ``draws`` holds k independent samples of every word (log probabilities, signatures);
-    ``redraw(i, excluded)`` samples word i outside ``excluded``.
+    ``draws`` holds independent samples of the whole text as edges and their words.
     """
-    n = len(draws[0][0])
-    best = Sample(np.zeros(n, np.int64), *draws[0], float(rng.gumbel()))
-    found, heap = [best], []
+    k = len(draws)
+    found, heap, turn = [Sample(*draws[0], float(rng.gumbel()))], [], count()
 
-    def split(sample: Sample, at: int, excluded: dict[int, float]) -> None:
-        """Add the sets that first differ from ``sample`` at word ``at`` or later."""
-        if not n:
+    def split(sample: Sample, at: int, excluded: frozenset[int]) -> None:
+        """Add the sets that first differ from ``sample`` at edge ``at`` or later."""
+        edges = sample.edges[at:]
+        if not len(edges):
             return
-        before = np.concatenate(([0], np.cumsum(sample.log)[:-1]))[at:]
-        gone = np.exp(sample.log[at:])
-        gone[0] += sum(excluded.values())
-        mass = before + np.log(np.maximum(1 - gone, 1e-300))
-        mass[gone > 1 - 1e-9] = -np.inf
-        noise = rng.exponential(size=len(mass))
-        bounds = np.where(np.isfinite(mass), mass - np.log(noise + np.exp(np.minimum(mass - sample.bound, 700))), -np.inf)
-        for j in np.argsort(-bounds)[:k + 1]:
-            if np.isfinite(bounds[j]):
-                held = {**(excluded if j == 0 else {}), int(sample.signature[at + j]): float(gone[j]) - (
-                    sum(excluded.values()) if j == 0 else 0)}
-                heapq.heappush(heap, (-float(bounds[j]), len(heap) + 1000 * len(found), sample, int(at + j), held))
-
-    split(best, 0, {})
+        logs = lattices.log_share[sample.edges]
+        rest = lattices.rest[edges]
+        if excluded:
+            rest[0] = lattices.share[lattices.leaving(edges[0], excluded | {int(edges[0])})].sum()
+        with np.errstate(divide="ignore"):
+            mass = (np.cumsum(logs) - logs)[at:] + np.log(rest)
+        bounds = mass - np.log(rng.exponential(size=len(mass)) + np.exp(np.minimum(mass - sample.bound, 700)))
+        wanted = min(k - len(found) + 1, len(bounds))
+        for j in np.argpartition(-bounds, wanted - 1)[:wanted].tolist():
+            if bounds[j] > -np.inf:
+                heapq.heappush(heap, (-float(bounds[j]), next(turn), sample, at + j,
+                                      (excluded if j == 0 else frozenset()) | {int(edges[j])}))
+
+    split(found[0], 0, frozenset())
     while heap and len(found) < k:
         bound, _, parent, at, excluded = heapq.heappop(heap)
-        fresh = len(found)
-        log, signature = (np.concatenate((p[:at + 1], d[at + 1:])) for p, d in zip(
-            (parent.log, parent.signature), draws[fresh], strict=True))
-        draw = np.concatenate((parent.draw[:at + 1], np.full(n - at - 1, fresh)))
-        draw[at], log[at], signature[at] = redraw(at, excluded)
-        found.append(Sample(draw, log, signature, -bound))
+        options = lattices.leaving(parent.edges[at], excluded)
+        shares = np.cumsum(lattices.share[options])
+        edge = options[min(np.searchsorted(shares, rng.random() * shares[-1], "right"), len(options) - 1)]
+        ways, _ = lattices.walk(lattices.end[[edge]], rng.integers(1 << 63, size=1, dtype=np.uint64))
+        edges, words = draws[len(found)]
+        word = parent.words[at]
+        later = np.searchsorted(words, word, "right")
+        found.append(Sample(np.concatenate((parent.edges[:at], [edge], ways, edges[later:])),
+                            np.concatenate((parent.words[:at], np.full(len(ways) + 1, word), words[later:])), -bound))
         split(found[-1], at, excluded)
     return found, -heap[0][0] if heap else -np.inf
 
@@ -208,35 +262,19 @@ def segmentations(docs: DataFrame, known: Vocabulary, k: int = SAMPLES) -> DataF
             keys = mix(np.array([(i or 0) & ((1 << 64) - 1) for i in rows.column("doc_id").to_pylist()], np.uint64))
             owner = np.repeat(np.arange(len(texts)), np.diff(first))
             seed = mix(keys[owner] + (np.arange(len(owner)) - first[owner]).astype(np.uint64))
-            pools = [lattices.sample(lattices.kind, seed + np.uint64(d) * TRY) for d in range(k)]
-            cuts = [np.searchsorted(p[0], np.arange(len(owner) + 1)) for p in pools]
+            pools = []
+            for d in range(k):
+                edges, sizes = lattices.walk(lattices.begin, seed + np.uint64(d) * TRY)
+                pools.append((edges, np.repeat(np.arange(len(sizes)), sizes),
+                              np.concatenate(([0], np.cumsum(sizes)))[first].tolist()))
             out = []
             for i in range(len(texts)):
-                a, b = first[i], first[i + 1]
-                extra: dict[int, np.ndarray] = {}
-
-                def redraw(at: int, excluded: dict[int, float], a=a, extra=extra) -> tuple[int, float, int]:
-                    tried = k
-                    while True:
-                        kind = np.repeat(lattices.kind[a + at], 64)
-                        word, piece, log, signature = lattices.sample(
-                            kind, seed[a + at] + (np.arange(64, dtype=np.uint64) + np.uint64(tried)) * TRY)
-                        new = next((j for j in range(64) if int(signature[j]) not in excluded), None)
-                        if new is not None:
-                            extra[len(extra)] = piece[word == new]
-                            return -len(extra), log[new], signature[new]
-                        tried += 64
-
-                found, threshold = distinct_samples([(p[2][a:b], p[3][a:b]) for p in pools], redraw, k,
-                                                    np.random.default_rng(int(keys[i])))
+                found, threshold = distinct_samples(
+                    lattices, [(edges[cut[i]:cut[i + 1]], words[cut[i]:cut[i + 1]]) for edges, words, cut in pools],
+                    np.random.default_rng(int(keys[i])))
                 for s, sample in enumerate(found):
-                    parts, turns = [], np.flatnonzero(np.diff(sample.draw)) + 1
-                    for x, y in zip([0, *turns], [*turns, b - a], strict=True):
-                        if y > x:
-                            d = int(sample.draw[x])
-                            parts.append(extra[-d - 1] if d < 0 else pools[d][1][cuts[d][a + x]:cuts[d][a + y]])
-                    log = float(sample.log.sum())
-                    out.append((i, s + 1, np.concatenate(parts) if parts else np.zeros(0, np.int64), log,
+                    log = float(lattices.log_share[sample.edges].sum())
+                    out.append((i, s + 1, lattices.piece[sample.edges], log,
                                 float(-np.expm1(-np.exp(min(log - threshold, 700.0))))))
             offsets = np.concatenate(([0], np.cumsum([len(o[2]) for o in out]))).astype(np.int32)
             pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([o[2] for o in out]).astype(np.int32)))

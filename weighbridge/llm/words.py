@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 BLOCK_BYTES = 4 << 20
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
+HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(HASH_BASE), -1, 1 << 64))
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
-_BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 def words(text: Column) -> Column:
@@ -41,11 +41,11 @@ def mix(h: np.ndarray) -> np.ndarray:
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of values[start:end] for each range, from one running sum."""
     if values.dtype == np.uint8:
-        values = _BYTES[values]
+        values = BYTE_CODES[values]
     n = len(values)
     if not len(starts):
         return np.zeros(0, np.uint64)
-    powers = np.full(n, _ODD, np.uint64)
+    powers = np.full(n, HASH_BASE, np.uint64)
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
     sums = np.zeros(n + 1, np.uint64)
