@@ -39,6 +39,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 RANK_OFFSET = 10.0  # a piece of rank r weighs 1 / (r + RANK_OFFSET), as word frequencies fall with rank
 BYTE_WEIGHT = 1e-6
 BUCKET_BITS = 17
+LATTICE_BYTES = 1 << 20  # text whose lattices are held at once; they take some hundred times as much
 STEP, TRY = 0xD1342543DE82EF95, np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -256,7 +257,7 @@ def distinct_samples(lattices: Lattices, draws: list[tuple[np.ndarray, np.ndarra
 def segmentations(docs: DataFrame, known: Vocabulary, k: int = SAMPLES) -> DataFrame:
     """``doc_id``, ``sample`` (from 1), ``pieces``, ``log_prob`` and ``inclusion`` for up to ``k`` samples per text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in blocks(batches):
+        for rows, texts in blocks(batches, most=LATTICE_BYTES):
             lattices = Lattices([t or b"" for t in texts], known)
             first = lattices.first
             keys = mix(np.array([(i or 0) & ((1 << 64) - 1) for i in rows.column("doc_id").to_pylist()], np.uint64))
