@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame
 from weighbridge.session import shared_root
 
 
+def computed(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the shared working folder, so that
+    writing them and returning them does not run the report twice."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
     """Replace the table's whole contents.
 
     The rows are computed and checkpointed before the old table is touched, so a
     job that fails to compute them leaves the old rows.
     """
-    shared_root(df.sparkSession)
-    writer = df.checkpoint().write.mode("overwrite").format(fmt)
+    writer = computed(df).write.mode("overwrite").format(fmt)
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.save(path)
