@@ -68,6 +68,32 @@ def test_closed_days_equal_batch_timesheet(spark, tmp_path):
     assert row_bag(got.collect()) == row_bag(closed.collect())
 
 
+def test_a_mistyped_year_closes_no_day(spark, tmp_path):
+    rows = [(day, "E1", f"{day:02d}/03/2026", "08:00:00", ENTRY, MARKET, None) for day in range(3, 8)]
+    wrong = punches(spark, [(99, "E1", "04/03/2062", "08:00:00", ENTRY, MARKET, None)])
+    src, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
+    for row in rows:
+        part = punches(spark, [row])
+        (part.union(wrong) if row[0] == 4 else part).coalesce(1).write.mode("append").parquet(src)
+    _drain(lambda: punch_streams.start_closed_day_timesheet(spark, src, out, ckpt, max_files_per_trigger=1))
+    assert sorted(r.work_date.day for r in spark.read.parquet(out).collect()) == [3, 4, 5]
+    assert [r.seq for r in punch_streams.punches_dated_ahead(spark, src).collect()] == [99]
+
+
+def test_running_totals_count_copies_once_and_read_only_their_days(spark, tmp_path):
+    lines = invoice_lines(spark, [{"weight_kg": 2}, {"weight_kg": 3}, {"invoice_ts": "2026-03-21 09:00:00"}])
+    src, store, out, ckpt = (str(tmp_path / n) for n in ("src", "store", "out", "ckpt"))
+    start = lambda: invoices.start_sales_by_plant_day(spark, src, store, out, ckpt)
+    lines.filter("line_id <> 2").coalesce(1).write.parquet(src)
+    _drain(start)
+    lines.filter("line_id <> 3").coalesce(1).write.mode("append").parquet(src)
+    _drain(start)
+    _drain(start)
+    got = invoices.read_plant_day_totals(spark, out).collect()
+    assert sorted((r.day.day, r.lines, float(r.kg)) for r in got) == [(20, 2, 5.0), (21, 1, 1.0)]
+    assert len(list((tmp_path / "store-deltas").glob("day=*/batch_id=*"))) == 3
+
+
 def test_replaying_a_batch_records_the_same_new_keys(spark, tmp_path):
     from weighbridge.streaming.invoices import LINE_STORE
     from weighbridge.streaming.keyed_store import read_or_empty, record_new_keys

@@ -94,7 +94,7 @@ def start_sales_by_plant_day(spark: SparkSession, source_path: str, store_path:
             delta = new.groupBy("plant", "day").agg(
                 F.count("line_id").alias("lines"), F.sum("weight_kg").alias("kg"),
                 F.sum("amount").alias("amount")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            overwrite_partitions(delta.select(*PLANT_DAY_DELTA.fieldNames()), delta_path, "batch_id")
+            overwrite_partitions(delta.select(*PLANT_DAY_DELTA.fieldNames()), delta_path, "day", "batch_id")
             deltas = read_or_empty(spark, delta_path, PLANT_DAY_DELTA).filter(F.col("day").isin(days))
             totals = deltas.groupBy("plant", "day").agg(
                 F.sum("lines").cast("bigint").alias("lines"),

@@ -9,11 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weighbridge import schemas
 from weighbridge.functions.durations import hms_text, wrapped_seconds
-from weighbridge.operators.punches import SLOTS, typed_punches
+from weighbridge.operators.punches import SLOTS, punch_date, typed_punches
 from weighbridge.plans.attendance import TIMESHEET_COLUMNS, daily_timesheet
 from weighbridge.streaming.keyed_store import overwrite_partitions
 
 
+DAYS_AHEAD = 2
+
+
 def punch_stream(spark: SparkSession, source_path: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schemas.PUNCHES)
@@ -33,8 +36,10 @@ def start_punch_drain(spark: SparkSession, source_path: str, history_path: str,
     deleted; the checkpoint records what has been consumed.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         sheet = daily_timesheet(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         overwrite_partitions(sheet, history_path, "batch_id")
+        batch.unpersist()
 
     writer = (punch_stream(spark, source_path, max_files_per_trigger).writeStream
               .foreachBatch(handle).option("checkpointLocation", checkpoint_path)
@@ -54,6 +59,17 @@ def wall_clock_instant(ts_ntz: F.Column) -> F.Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts_ntz))
 
 
+def dated_ahead(days: int = DAYS_AHEAD) -> F.Column:
+    """Whether a punch read from a file is dated more than ``days`` after the file was written."""
+    written = F.to_date("_metadata.file_modification_time")
+    return F.coalesce(punch_date(F.col("date_text")) > F.date_add(written, days), F.lit(False))
+
+
+def punches_dated_ahead(spark: SparkSession, source_path: str, days: int = DAYS_AHEAD) -> DataFrame:
+    """The raw punches that the closed-day timesheet leaves out for their date, to be corrected and sent again."""
+    return spark.read.schema(schemas.PUNCHES).parquet(source_path).filter(dated_ahead(days))
+
+
 def closed_day_timesheet(punches: DataFrame, watermark: str = "1 day") -> DataFrame:
     """Streaming timesheet: one row per employee and date with punches, emitted
     once the watermark passes the end of that day.
@@ -81,9 +97,14 @@ def closed_day_timesheet(punches: DataFrame, watermark: str = "1 day") -> DataFr
 def start_closed_day_timesheet(spark: SparkSession, source_path: str, output_path: str,
                                checkpoint_path: str, watermark: str = "1 day",
                                max_files_per_trigger: int | None = None,
-                               available_now: bool = True) -> StreamingQuery:
-    """Append each closed employee-day's final row to a Parquet table."""
-    stream = closed_day_timesheet(punch_stream(spark, source_path, max_files_per_trigger), watermark)
+                               available_now: bool = True, days_ahead: int = DAYS_AHEAD) -> StreamingQuery:
+    """Append each closed employee-day's final row to a Parquet table.
+
+    A mistyped future date would close every open day, so punches dated more than
+    ``days_ahead`` days after their file was written are left out (see ``punches_dated_ahead``).
+    """
+    punches = punch_stream(spark, source_path, max_files_per_trigger).filter(~dated_ahead(days_ahead))
+    stream = closed_day_timesheet(punches, watermark)
     writer = (stream.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint_path).queryName("closed_day_timesheet"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -49,7 +49,7 @@ def start_wastage_daily(spark: SparkSession, source_path: str, store_path: str,
         if days:
             delta = (new.groupBy("day", "material_id").agg(F.sum("wastage_kg").alias("kg"))
                      .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-            overwrite_partitions(delta.select(*MATERIAL_DAY_DELTA.fieldNames()), delta_path, "batch_id")
+            overwrite_partitions(delta.select(*MATERIAL_DAY_DELTA.fieldNames()), delta_path, "day", "batch_id")
             deltas = (read_or_empty(spark, delta_path, MATERIAL_DAY_DELTA)
                       .filter(F.col("day").isin(days)))
             totals = deltas.groupBy("day", "material_id").agg(
