@@ -118,13 +118,15 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(docs: DataFrame, labels: DataFrame, usable: Column, most: int = FIT_DOCUMENTS) -> SparseModel:
     """Fit on at most ``most`` labelled documents whose ``doc_id`` is ``usable``.
 
-    Texts become features where they lie; one task gathers the bounded sample.
+    Texts become features where they lie. Only the sample, one row per id, is shuffled
+    and gathered in one task; an id with several texts is fitted on one of them.
     """
     sample = (labels.where(usable & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     fitted = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
               .mapInArrow(_featurise, "doc_id long, toxic int, features array<int>")
+              .groupBy("doc_id").agg(F.first("toxic").alias("toxic"), F.min("features").alias("features"))
               .coalesce(1).mapInArrow(_fit, "coordinate long, weight double").collect())
     found = {r.coordinate: r.weight for r in fitted}
     bias = found.pop(-1, -30.0)
