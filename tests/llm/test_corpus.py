@@ -58,6 +58,23 @@ def test_frequent_host_lines_go_and_depleted_documents_with_them(spark):
     assert len(kept) == 30 and not any(notice in r.text for r in kept)
 
 
+def test_lines_on_a_few_percent_of_a_host_go_but_not_those_of_near_copies(spark):
+    # made-up notices, menu lines and near copies
+    notice, menu = "Read our made-up terms of use before you go on", "Home\nAbout us"
+    rows = [f"{_words(30)}\n{_words(30)}" for _ in range(400)]
+    rows += [f"{menu}\n{_words(30)}\n{notice}\n{_words(30)}" for _ in range(60)]
+    copied = [_words(40).split() for _ in range(3)]
+    for k in range(200):
+        lines = [list(line) for line in copied]
+        lines[k % 3][k % 40] = f"edit{k}"
+        rows.append("\n".join(map(" ".join, lines)))
+    frame = spark.createDataFrame([(i, t, None, "h") for i, t in enumerate(rows)],
+                                  "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r.quality for r in line_quality.judge(frame).collect()}
+    assert {i for i, q in got.items() if q.boilerplate_chars} == set(range(400, 460))
+    assert {got[i].boilerplate_chars for i in range(400, 460)} == {len(notice) + len(menu) - 1}
+
+
 def test_repeats_match_a_direct_search(docs):
     rows = docs.collect()
     first: dict[tuple, float] = {}

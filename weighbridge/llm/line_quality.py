@@ -4,8 +4,9 @@ A host's menus, notices and footers show up as lines shared by a large part of
 its documents. Lines are normalised (lower case, no outer spaces) and hashed;
 for each host the distinct documents holding a line are counted, lines above
 the limits are removed, and a document left with too little text is rejected.
-Exact copies count as one document, so a text is not taken for boilerplate
-because it was collected many times.
+Exact and near copies count about once, so a text is not taken for boilerplate
+because it was collected many times: what tells documents apart is the text
+around their frequent lines, and of that a few words that copies share.
 
 Everything runs in built-in expressions. Null texts and texts without words
 have zero counts and fail the word minimum; a null host is a host of its own;
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weighbridge.llm.words import words
+from weighbridge.llm.words import WORD_BREAK, words
 from weighbridge.sources.tables import read_table
 
 LEAST_WORDS = 10
@@ -30,7 +31,10 @@ POSITION_BITS = 26
 # A line is boilerplate of its host when at least this many distinct documents
 # and this share of the host's distinct documents hold it.
 LINE_DOCUMENTS = 20
-LINE_SHARE = 1 / 3
+LINE_SHARE = 0.05
+# Some near copies differ in the very words that are compared. For every copy that
+# was recognised, this many others are taken to have been missed.
+MISSED_COPIES = 0.25
 # A document is depleted when fewer characters, or a smaller share of them, remain.
 LEAST_LEFT_CHARS = 50
 LEAST_LEFT_SHARE = 0.2
@@ -84,29 +88,56 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(line)))
 
 
+def _mark(line: Column) -> Column:
+    """The hashes of a line's last word in sorting order and of the words around it."""
+    split = F.split(F.trim(line), WORD_BREAK)
+    top = F.array_max(split)
+    at = F.array_position(split, top).cast("int")
+    return F.struct(F.xxhash64(top).alias("word"),
+                    F.xxhash64(F.slice(split, F.greatest(at - 1, F.lit(1)), 3)).alias("around"))
+
+
 def host_boilerplate(docs: DataFrame, host: str) -> DataFrame:
     """Per host and distinct text: the keys and the length of its boilerplate lines.
 
     One row per distinct text that has such lines: ``host``, ``text_key``,
-    ``gone`` (line keys) and ``gone_chars``. Counts are merged before they are
-    shuffled and keyed by host and line, so a large host is spread over tasks.
+    ``gone`` (line keys) and ``gone_chars``. Lines on enough distinct texts are
+    candidates. A text's own lines are the others; texts with the same mark in
+    their own lines, and texts that are hardly more than candidates, count once.
+    Counts are merged before they are shuffled and keyed by host and line, so a
+    large host is spread over tasks.
     """
     lines = docs.select(
         F.col(host).alias("host"), F.xxhash64("text").alias("text_key"),
         F.split("text", "\n").alias("lines"),
     ).select("host", "text_key", F.posexplode("lines").alias("pos", "line")).select(
         "host", "text_key", "pos", _line_key(F.col("line")).alias("line_key"),
-        F.length(F.trim("line")).alias("n")).where("n > 0").distinct()
+        F.length(F.trim("line")).alias("n"), _mark(F.col("line")).alias("mark")).where("n > 0").distinct()
     held = (lines.groupBy("host", "line_key", "text_key").agg(F.lit(1).alias("one"))
             .groupBy("host", "line_key").agg(F.count("one").alias("documents"))
             .where(F.col("documents") >= LINE_DOCUMENTS))
     totals = (docs.select(F.col(host).alias("host"), F.xxhash64("text").alias("text_key")).distinct()
               .groupBy("host").agg(F.count("text_key").alias("all_documents")))
-    frequent = (held.alias("h").join(totals.alias("t"), F.col("h.host").eqNullSafe(F.col("t.host")))
-                .where(F.col("documents") >= LINE_SHARE * F.col("all_documents"))
-                .select("h.host", "line_key"))
-    return (lines.alias("l").join(frequent.alias("f"), F.col("l.host").eqNullSafe(F.col("f.host"))
-                                  & (F.col("l.line_key") == F.col("f.line_key")), "left_semi")
+    least = F.greatest(F.lit(LINE_DOCUMENTS), LINE_SHARE * F.col("all_documents"))
+    candidates = (held.alias("h").join(totals.alias("t"), F.col("h.host").eqNullSafe(F.col("t.host")))
+                  .where(F.col("documents") >= least).select("h.host", "line_key", least.alias("least")))
+    same_line = F.col("l.host").eqNullSafe(F.col("c.host")) & (F.col("l.line_key") == F.col("c.line_key"))
+    own = F.col("least").isNull()
+    texts = (lines.alias("l").join(candidates.alias("c"), same_line, "left")
+             .groupBy("l.host", "text_key").agg(
+                 F.collect_list(F.when(~own, F.struct("l.line_key", "n", "least"))).alias("held"),
+                 F.max(F.when(own, F.col("mark"))).alias("mark"),
+                 F.sum(F.when(own, F.col("n")).otherwise(0)).alias("own_chars"), F.sum("n").alias("chars"))
+             .where(F.size("held") > 0))
+    told = (F.col("own_chars") >= LEAST_LEFT_CHARS) & (F.col("own_chars") >= LEAST_LEFT_SHARE * F.col("chars"))
+    marked = texts.select("host", F.when(told, F.col("mark")).alias("mark"),
+                          F.explode(F.array_distinct("held")).alias("line")).select("host", "mark", "line.*")
+    found = texts.select("host", "text_key", F.explode("held").alias("line")).select("host", "text_key", "line.*")
+    copies = F.sum("texts") - F.count("*")
+    frequent = (marked.groupBy("host", "line_key", "least", "mark").agg(F.count("*").alias("texts"))
+                .groupBy("host", "line_key", "least").agg((F.count("*") - MISSED_COPIES * copies).alias("documents"))
+                .where(F.col("documents") >= F.col("least")).select("host", "line_key"))
+    return (found.alias("l").join(frequent.alias("c"), same_line, "left_semi")
             .groupBy("host", "text_key")
             .agg(F.collect_set("line_key").alias("gone"), F.sum("n").alias("gone_chars")))
 
