@@ -50,6 +50,13 @@ def test_statistics_match_a_direct_count(docs):
         assert (r.quality.n_words, r.quality.n_repeat_words) == (len(w), len(covered))
 
 
+def test_a_very_long_text_repeats_only_its_repeated_words(spark):
+    count = 1_000_000
+    text = " ".join(map(str, [*range(count), *range(5)]))
+    stats = line_quality.text_statistics(spark.createDataFrame([(1, text)], "doc_id long, text string"), "doc_id").first().stats
+    assert (stats.n_words, stats.n_repeat_words) == (count + 5, 10)
+
+
 def test_frequent_host_lines_go_and_depleted_documents_with_them(spark):
     notice = "All rights reserved by the made-up example site and its owners"
     rows = [(i, f"{notice}\n{_words(40)}", None, "h") for i in range(30)] + [(99, f"{notice}\n{notice} ", None, "h")]

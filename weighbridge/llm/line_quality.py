@@ -25,8 +25,8 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
-# Low bits of a window's sort key that hold its position in the text.
-POSITION_BITS = 26
+# Low bits of a window's sort key that hold its position in the text, enough for any array.
+POSITION_BITS = 31
 
 # A line is boilerplate of its host when at least this many distinct documents
 # and this share of the host's distinct documents hold it.
@@ -52,8 +52,9 @@ def text_statistics(docs: DataFrame, *columns: str | Column) -> DataFrame:
     """``columns`` of each document and a struct ``stats`` of the counts the rules use.
 
     Each step is a projection of its own, so every array is built once and
-    stays in generated code. A window is the hash of its words' hashes; only
-    texts with a repeated window are sorted.
+    stays in generated code. A window is the hash of its words' hashes. Only
+    texts with a repeated window are sorted, by the upper bits of the hashes;
+    windows that meet there are compared by their full hashes.
     """
     low = F.lit((1 << POSITION_BITS) - 1).cast("long")
     lines = F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
@@ -70,12 +71,17 @@ def text_statistics(docs: DataFrame, *columns: str | Column) -> DataFrame:
     shifted = [F.slice("_hashes", k + 1, full).alias(f"w{k}") for k in range(WINDOW)]
     windows = hashed.select(*counts, F.transform(F.arrays_zip(*shifted), lambda x: F.xxhash64(x)).alias("_windows"))
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    packed = windows.select(*counts, F.when(repeats, F.sort_array(F.transform(
+    packed = windows.select(*counts, "_windows", F.when(repeats, F.sort_array(F.transform(
         "_windows", lambda h, i: h.bitwiseAND(F.bitwise_not(low)) + i))).alias("_packed"))
-    same = packed.select(*counts, F.array_sort(F.transform(F.filter(F.col("_packed"), lambda x, k: (
+    near = packed.select(*counts, F.sort_array(F.transform(F.filter(F.col("_packed"), lambda x, k: (
         (k > 0) & ((F.get("_packed", k - 1).bitwiseXOR(x)).between(0, low)))
         | F.coalesce(F.get("_packed", k + 1).bitwiseXOR(x).between(0, low), F.lit(False))),
-        lambda x: x.bitwiseAND(low).cast("int"))).alias("_at"))
+        lambda x: F.struct(F.get("_windows", x.bitwiseAND(low).cast("int")).alias("hash"),
+                           x.bitwiseAND(low).cast("int").alias("at")))).alias("_near"))
+    same = near.select(*counts, F.array_sort(F.transform(F.filter(F.col("_near"), lambda x, k: (
+        (k > 0) & (F.get("_near", k - 1)["hash"] == x["hash"]))
+        | F.coalesce(F.get("_near", k + 1)["hash"] == x["hash"], F.lit(False))),
+        lambda x: x["at"])).alias("_at"))
     counted = F.struct(
         F.col("_n").cast("long").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines",
         F.coalesce(_covered(F.col("_at"), WINDOW), F.lit(0)).cast("long").alias("n_repeat_words"))
