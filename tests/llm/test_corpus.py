@@ -130,6 +130,16 @@ def test_simhash_groups_match_all_pairs(docs):
     assert got == Counter((i, f, smallest[root[f]]) for i, f in rows)
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    alone, copied, shared = (_words(80) for _ in range(3))
+    rows = [(None, alone, 0), (None, copied, 1), (5, copied, 2), (5, copied, 3), (5, shared, 4), (None, "x y", 5), (None, "x y", 6)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, n int")
+    got = simhash.keep_first(spark, frame, "")
+    assert got.columns == frame.columns
+    assert sorted((r.text, r.doc_id or 0) for r in got.collect()) == sorted(
+        [(alone, 0), (copied, 5), (shared, 5), ("x y", 0)])
+
+
 def test_vantage_trees_bring_every_close_pair_together():
     rng = np.random.default_rng(3)
     points = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
@@ -187,6 +197,17 @@ def test_toxic_words_are_learned_and_clean_text_is_left_alone(spark):
     assert fresh[1] < 0.5 < fresh[2]
 
 
+def test_toxic_rows_go_alone(spark, tmp_path):
+    # made-up stand-ins for insults
+    rows = [(i, _words(60) + (" zonk blarg" if i % 4 == 0 else "")) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    rows += [(None, _words(60) + " zonk blarg"), (None, _words(60)), (1, _words(60) + " zonk blarg")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = toxicity.drop_toxic(spark, frame, str(tmp_path)).collect()
+    assert Counter(map(tuple, kept)) == Counter(r for r in rows if "zonk" not in r[1])
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([6, 5, 4], [0, 1, 2], [0, 1, 2], capacity=10) == [0, 1, 0]
     assert packing.best_fit([6, 5, 4], [0, 1, 2], [0, 1, 0], capacity=10) == [0, 1, 1]

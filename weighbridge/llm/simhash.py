@@ -25,6 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from weighbridge.llm.components import connected_components, stored
 from weighbridge.sources.tables import read_table
@@ -57,18 +58,19 @@ def fingerprint(text: bytes | None, width: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes())
 
 
-def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the fingerprint (as a signed number) of every document."""
+def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS, carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``carried`` columns and the fingerprint (as a signed number) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(t and t.encode(), width) for t in batch.column("text").to_pylist()],
                               np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, carried), pa.array(values.view(np.int64))],
+                                             names=[*carried, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, fingerprint long")
+    fields = [docs.schema[c] for c in carried]
+    return docs.select(*(f"`{c}`" for c in dict.fromkeys((*carried, "text")))).mapInArrow(
+        run, StructType([*fields, StructField("fingerprint", LongType())]))
 
 
 @dataclass(frozen=True)
@@ -184,13 +186,19 @@ def links(distinct: DataFrame, most_bits: int = MOST_BITS, parts: int = PARTS) -
             .groupBy("shard").applyInArrow(compare, "a long, b long"))
 
 
+def _rooted(first: DataFrame, most_bits: int) -> DataFrame:
+    """``first``, which has one row per fingerprint, with the ``root`` of each fingerprint's group."""
+    rooted = connected_components(links(first, most_bits))
+    return (first.join(rooted, first.fingerprint == rooted.node, "left")
+            .select(*first.columns, F.coalesce("root", "fingerprint").alias("root")))
+
+
 def groups(docs: DataFrame, width: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id of the document's group."""
-    prints = stored(fingerprints(docs, width), "fingerprints")
+    read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    prints = stored(fingerprints(read, width), "fingerprints")
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    rooted = connected_components(links(first, most_bits))
-    named = (first.join(rooted, first.fingerprint == rooted.node, "left")
-             .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
+    named = _rooted(first, most_bits)
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return prints.join(named.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint", "left")
 
@@ -202,6 +210,13 @@ def run_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_first(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    copies = groups(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(copies, docs.doc_id.eqNullSafe(copies.doc_id), "left_anti")
+    """One row of each near-duplicate group: one with the smallest id, or any if all ids are null.
+
+    Rows are numbered and stored first, so ids that are null or shared do not tie rows together.
+    """
+    rows = stored(fingerprints(docs, carried=tuple(docs.columns)).withColumn("_row", F.monotonically_increasing_id()),
+                  "documents")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    first = rows.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    kept = _rooted(first, MOST_BITS).groupBy("root").agg(F.min("first").alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*(f"`{c}`" for c in docs.columns))

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from weighbridge.llm.words import WordBlock, blocks, mix
 from weighbridge.sources.tables import read_table
@@ -133,8 +134,8 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, most: int = FIT_DOCU
     return SparseModel(np.array(list(found), np.int64), np.array(list(found.values()), np.float32), bias)
 
 
-def score(docs: DataFrame, model: SparseModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every document, in one pass without a shuffle."""
+def score(docs: DataFrame, model: SparseModel, carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``carried`` columns and ``score`` (0 to 1) of every document, in one pass without a shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dense = model.dense()
@@ -145,10 +146,11 @@ def score(docs: DataFrame, model: SparseModel) -> DataFrame:
             total = np.bincount(pairs >> COORDINATE_BITS, minlength=len(texts),
                                 weights=dense[pairs & ((1 << COORDINATE_BITS) - 1)])
             value = 1 / (1 + np.exp(-np.clip(total + model.bias, -500, 500)))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(value)], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*map(rows.column, carried), pa.array(value)], names=[*carried, "score"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, score double")
+    fields = [docs.schema[c] for c in carried]
+    return docs.select(*(f"`{c}`" for c in dict.fromkeys((*carried, "text")))).mapInArrow(
+        run, StructType([*fields, StructField("score", DoubleType())]))
 
 
 def _held_out() -> Column:
@@ -167,5 +169,4 @@ def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that score under one half, with their own columns."""
     model = fit(docs, read_table(spark, data_dir, "labels"), ~_held_out())
-    toxic = score(docs, model).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(toxic, docs.doc_id.eqNullSafe(toxic.doc_id), "left_anti")
+    return score(docs, model, tuple(docs.columns)).where("score < 0.5").select(*(f"`{c}`" for c in docs.columns))
