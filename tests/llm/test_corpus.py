@@ -250,6 +250,18 @@ def test_main_text_without_furniture_and_repeated_notices(spark):
     assert got[30] == got[31] == ""
 
 
+def test_notices_go_from_pages_without_classes_but_copied_articles_stay(spark):
+    # made-up notices in two wordings on the path of the article, and one article at many addresses
+    notices = ["We changed our terms", "Our terms have changed"]
+    page = "<body><div><p>{}</p></div><div><p>{}</p><p>{}</p></div>"
+    texts = [(_words(30), _words(20)) for _ in range(60)]
+    texts += [(texts[0][0], texts[0][1])] * 30
+    rows = [(i, f"http://a.org/{i}", page.format(notices[i % 2], *t)) for i, t in enumerate(texts)]
+    got = {r.page_id: r.text for r in main_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: " ".join(t) for i, t in enumerate(texts)}
+
+
 def test_url_rules_reach_aliases_but_not_allowed_urls(spark):
     rows = [(1, "http://a.org/x", '<link rel="canonical" href="http://b.net/fr/1">'),
             (2, "http://c.org/", "<meta http-equiv=refresh content='0;url=http://a.org/x'>"),

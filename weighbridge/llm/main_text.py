@@ -1,12 +1,15 @@
 """Main text of web pages by a site style tree.
 
-The pages of a host are merged into one tree whose nodes are element paths with
-their classes. A node that shows the same text on page after page carries little
-information: its importance is the entropy of its texts over the host's pages,
-and that of its layouts where the markup varies, relative to the most that
-many pages could have. Branches of low importance are removed from each page.
-Elements that are furniture by their tag, role or class name are not part of the
-article to begin with, and a page with an ``article`` or ``main`` element is read from there.
+All blocks of a host's pages are merged into one tree whose nodes are element
+paths with their classes. A text that a node shows on page after page carries little
+information: its importance is its information over the host's pages, relative to
+that of a text on a single page. Texts of low importance are removed from each page,
+so a branch goes as a whole when nothing in it is important, and a notice goes
+although an article has the same path. Exact and near copies of a page count about
+once, so an article is not taken for a notice because it has many addresses.
+
+What is left is checked by markup: elements that are furniture by their tag, role or
+class name go, and a page with text in an ``article`` or ``main`` element is read from there.
 
 Character references are decoded, white space inside a block becomes one space, and
 blocks are joined in page order by one space. Null and empty pages give an empty text.
@@ -20,15 +23,21 @@ import html
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weighbridge.llm.components import stored
 from weighbridge.sources.tables import read_table
 
-# A node is judged once it is on so many pages of its host.
+# A text is judged once it is on so many different pages of its host. At an importance
+# of one half it is on as many pages as the square root of their number.
 LEAST_PAGES = 10
-LEAST_IMPORTANCE = 0.1
+LEAST_IMPORTANCE = 0.5
+# For every copy of a page that was recognised, this many others are taken to have been missed.
+MISSED_COPIES = 0.25
 
 FURNITURE_TAGS = frozenset(
     "aside button dialog footer form head iframe input menu nav noscript object script select style svg "
@@ -47,22 +56,23 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
 
 
-def blocks(page: str | None) -> list[tuple[str, str]]:
-    """The text blocks of a page outside its furniture: element path and text."""
+def blocks(page: str | None) -> list[tuple[str, str, bool, bool]]:
+    """The text blocks of a page: element path, text, whether it is furniture and whether it is in the article."""
     stack: list[tuple[str, str, bool, bool]] = []  # tag, path, furniture, inside the article
-    found: list[tuple[str, str, bool]] = []
+    found: list[tuple[str, str, bool, bool]] = []
     held: list[str] = []
 
     def close() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            found.append((stack[-1][1] if stack else "", text, bool(stack) and stack[-1][3]))
+            _, path, furniture, article = stack[-1] if stack else ("", "", False, False)
+            found.append((path, text, furniture, article))
 
     for token in TOKEN.finditer(page or ""):
         end, tag, attributes = token.group(2), token.group(3), token.group(4)
         if tag is None:
-            if token.group(1) is None and not token.group().startswith(("<!", "<?")) and not (stack and stack[-1][2]):
+            if token.group(1) is None and not token.group().startswith(("<!", "<?")):
                 held.append(token.group())
             continue
         tag = tag.lower()
@@ -91,55 +101,67 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
         path = f"{above[1]}/{tag}" + (f".{named['class']}" if named.get("class") else "")
         stack.append((tag, path, furniture, article))
     close()
-    inside = any(article for _, _, article in found)
-    return [(path, text) for path, text, article in found if article or not inside]
+    return found
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
+
+
+def _mark(found: list[tuple[str, str, bool, bool]]) -> int:
+    """What tells a page from others but not from its copies: a few words of its longest blocks."""
+    texts = [b[1] for b in found if not b[2]] or [b[1] for b in found]
+    words = " ".join(sorted(texts, key=lambda t: (-len(t), t))[:2]).split()
+    at = words.index(max(words)) if words else 0
+    return _hash(" ".join(words[max(0, at - 1):at + 2]))
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    kind = "array<struct<path:string,text:string>>"
+    """``page_id``, ``url``, ``host``, the page's hash and mark, and its blocks with a ``key`` of path and text."""
+    kind = "array<struct<key:bigint,text:string,furniture:boolean,article:boolean>>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())]))
+        of = pa.list_(pa.struct([("key", pa.int64()), ("text", pa.string()), ("furniture", pa.bool_()), ("article", pa.bool_())]))
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
-                found = [[{"path": p, "text": t} for p, t in blocks(page)] for page in rows.column("html").to_pylist()]
+                html_texts = rows.column("html").to_pylist()
+                found = [blocks(page) for page in html_texts]
+                listed = [[{"key": _hash(f"{path}\n{text}"), "text": text, "furniture": furniture, "article": article}
+                           for path, text, furniture, article in page] for page in found]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("page_id"), rows.column("url"), pa.array(found, of)], names=["page_id", "url", "blocks"])
+                    [rows.column("page_id"), rows.column("url"), rows.column("host"),
+                     pa.array(np.array([_hash(page or "") for page in html_texts], np.int64)),
+                     pa.array(np.array([_mark(page) for page in found], np.int64)), pa.array(listed, of)],
+                    names=["page_id", "url", "host", "page", "mark", "blocks"])
 
-    return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(
-        run, f"page_id long, url string, blocks {kind}")
+    return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", _host(F.col("url")).alias("host"), "html").mapInArrow(
+        run, f"page_id long, url string, host string, page long, mark long, blocks {kind}")
 
 
 def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)", 1))
 
 
-def _entropy(counts: str) -> Column:
-    """Entropy of a distribution given by counts, relative to that of all-different values."""
-    n = F.sum(counts)
-    return F.try_divide(F.log2(n) - F.sum(F.col(counts) * F.log2(counts)) / n, F.log2(n))
-
-
-def dull_nodes(parsed: DataFrame) -> DataFrame:
-    """Per host the ``paths`` of its style tree whose texts and layouts hardly vary."""
-    nodes = (parsed.select("page_id", _host(F.col("url")).alias("host"), F.posexplode("blocks").alias("pos", "block"))
-             .groupBy("page_id", "host", F.col("block.path").alias("path"))
-             .agg(F.sum(F.xxhash64("block.text").cast("decimal(20,0)")).alias("content"), F.count("*").alias("layout")))
-    content = nodes.groupBy("host", "path", "content").agg(F.count("*").alias("n")).groupBy("host", "path").agg(
-        F.sum("n").alias("pages"), _entropy("n").alias("content_importance"))
-    layout = nodes.groupBy("host", "path", "layout").agg(F.count("*").alias("n")).groupBy("host", "path").agg(
-        _entropy("n").alias("layout_importance"))
-    low = content.where((F.col("pages") >= LEAST_PAGES) & (F.col("content_importance") < LEAST_IMPORTANCE))
-    return (low.join(layout, ["host", "path"]).where(F.col("layout_importance") < LEAST_IMPORTANCE)
-            .groupBy("host").agg(F.collect_set("path").alias("paths")))
+def dull_texts(parsed: DataFrame) -> DataFrame:
+    """Per ``host`` and ``page`` the ``dull`` keys: texts that their nodes show on many of the host's pages."""
+    shown = parsed.select("host", "page", "mark", F.explode("blocks.key").alias("key")).distinct()
+    copies = F.sum("n") - F.count("*")
+    held = (shown.groupBy("host", "key", "mark").agg(F.count("*").alias("n"))
+            .groupBy("host", "key").agg((F.count("*") - MISSED_COPIES * copies).alias("pages"))
+            .where(F.col("pages") >= LEAST_PAGES))
+    site = parsed.select("host", "mark").distinct().groupBy("host").agg(F.count("*").alias("all_pages"))
+    importance = 1 - F.log2("pages") / F.log2(F.greatest("all_pages", "pages"))
+    low = held.join(site, "host").where(importance <= LEAST_IMPORTANCE).select("host", "key")
+    return shown.join(low, ["host", "key"], "left_semi").groupBy("host", "page").agg(F.collect_set("key").alias("dull"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page."""
-    parsed = _parsed(pages)
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("paths", b["path"]), F.lit(False)))
-    return (parsed.withColumn("host", _host(F.col("url"))).join(dull_nodes(parsed), "host", "left")
+    parsed = stored(_parsed(pages), "pages")
+    left = F.filter("blocks", lambda b: ~b["furniture"] & ~F.coalesce(F.array_contains("dull", b["key"]), F.lit(False)))
+    kept = F.when(F.exists("left", lambda b: b["article"]), F.filter("left", lambda b: b["article"])).otherwise(F.col("left"))
+    return (parsed.join(dull_texts(parsed), ["host", "page"], "left").select("page_id", "url", left.alias("left"))
             .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias("text")))
 
 
