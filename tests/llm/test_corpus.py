@@ -229,8 +229,11 @@ def test_search_matches_brute_force_with_ties(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-50, 50, (300, 40))
     vectors[10:40] = vectors[9]
-    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
-    got = {tuple(r) for r in nearest.top_k(frame, frame.vec_id % 20 == 0, 5).collect()}
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    frame = spark.createDataFrame([*rows, rows[20], rows[40], rows[40], rows[41]], "vec_id long, vector array<long>")
+    found = [tuple(r) for r in nearest.top_k(frame, frame.vec_id % 20 == 0, 5).collect()]
+    got = set(found)
+    assert len(found) == len(got)
     want = set()
     for q in range(0, 300, 20):
         scores = vectors @ vectors[q]

@@ -10,12 +10,17 @@ Queries and candidates meet block by block; each pair of blocks returns k rows p
 query. Vectors that are null or hold null or non-finite components take no part;
 missing trailing components count as zero. Ties go to the smaller id, and a query
 never finds a row with its own id. Inner products must fit 64 bits.
+
+Rows that repeat an id and its vector count once, as queries and as neighbours. An id
+with several vectors is asked once for each, with ranks of their own, and each of its
+vectors can be found.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +42,15 @@ def _matrix(table: pa.Table, width: int) -> np.ndarray:
     return out
 
 
+def _distinct(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and vectors (as columns) of a table without repeated rows."""
+    ids, columns = table.column("vec_id").to_numpy(), _matrix(table, width)
+    if len(np.unique(ids)) < len(ids):
+        first = np.unique(np.vstack((ids, columns)), axis=1, return_index=True)[1]
+        ids, columns = ids[first], columns[:, first]
+    return ids, columns
+
+
 def search(columns: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int,
            rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the ``k`` best columns for one query.
@@ -72,17 +86,20 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
         if candidates.num_rows and queries.num_rows:
             width = max(int(np.diff(t.column("vector").combine_chunks().offsets.to_numpy()).max())
                         for t in (candidates, queries))
-            columns, ids = _matrix(candidates, width), candidates.column("vec_id").to_numpy()
+            ids, columns = _distinct(candidates, width)
             rest = [np.sqrt((columns[at:].astype(float) ** 2).sum(0)) for at in range(0, width + SLICE, SLICE)]
-            for own, query in zip(queries.column("vec_id").to_numpy(), _matrix(queries, width).T, strict=True):
+            asking, vectors = _distinct(queries, width)
+            for own, query in zip(asking, vectors.T, strict=True):
                 near, score = search(columns, ids, query, own, k, rest)
-                found.append((np.full(len(near), own), near, score))
-        columns = [np.concatenate([f[c] for f in found]) if found else np.zeros(0, np.int64) for c in range(3)]
-        return pa.table(columns, names=["query_id", "vec_id", "score"])
+                # padding depends on the block and is not part of the vector
+                vector = xxhash.xxh64_intdigest(np.trim_zeros(query, "b").tobytes()) >> 1
+                found.append((np.full(len(near), own), np.full(len(near), vector, np.int64), near, score))
+        columns = [np.concatenate([f[c] for f in found]) if found else np.zeros(0, np.int64) for c in range(4)]
+        return pa.table(columns, names=["query_id", "query", "vec_id", "score"])
 
     near = stored.groupBy("pair").cogroup(asked.groupBy("pair")).applyInArrow(
-        compare, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        compare, "query_id long, query long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
