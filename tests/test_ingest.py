@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from builders import invoice_lines
 from support import row_bag
 from weighbridge.functions.dates import wall_clock
+from weighbridge.operators.sinks import read_replaced
 from weighbridge.plans import ingest
 from weighbridge.sources.tables import table_reader
 
@@ -94,7 +95,7 @@ def test_order_export_replaces_the_previous_one(spark, small_dir, tmp_path):
     orders.export_order_items(orders.normalize_order_items(raw, dt.date(2026, 3, 13)), path)
     latest = orders.normalize_order_items(raw, dt.date(2026, 3, 20))
     orders.export_order_items(latest, path)
-    assert row_bag(spark.read.parquet(path).collect()) == row_bag(latest.collect())
+    assert row_bag(read_replaced(spark, path).collect()) == row_bag(latest.collect())
 
 
 def _stored(spark, path):

@@ -8,7 +8,8 @@ import pytest
 
 from support import assert_same_rows, duck_views
 from weighbridge.plans import (
-    approx, attendance, ingest, ledgers, orders, prices, quality, sales, secondary,
+    approx, attendance, customers, ingest, ledgers, margins, orders, prices, quality, rebuild, sales,
+    secondary,
 )
 
 REPORTS = [
@@ -28,7 +29,10 @@ REPORTS = [
     (attendance, ["daily_timesheet", "ingest_punches", "last_punch_per_day", "employee_day_grid",
                   "punch_anomalies", "employee_hours_monthly", "pair_entry_exit",
                   "sort_report_rows"]),
-    (orders, ["normalize_order_items", "split_timestamp_text", "order_fill_rate"]),
+    (orders, ["normalize_order_items", "split_timestamp_text", "order_fill_rate", "order_invoice_reconciliation"]),
+    (rebuild, ["ledger_rebuild", "ledger_restatement"]),
+    (margins, ["gross_margin_daily", "margin_change_weekly"]),
+    (customers, ["customer_retention_weekly"]),
     (ingest, ["ingest_invoice_lines", "ingest_wastage_records", "backfill_previous_month"]),
     (quality, ["duplicate_invoice_lines", "late_invoice_lines", "lookup_key_conflicts",
                "salesman_name_conflicts"]),

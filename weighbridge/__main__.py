@@ -15,11 +15,13 @@ import inspect
 import sys
 
 from weighbridge.plans import (
-    approx, attendance, ingest, ledgers, orders, prices, quality, sales, secondary,
+    approx, attendance, customers, demand, ingest, ledgers, margins, orders, prices, quality, rebuild, sales,
+    secondary,
 )
 from weighbridge.session import build_session
 
-PLAN_MODULES = (secondary, ledgers, sales, attendance, orders, ingest, quality, prices, approx)
+PLAN_MODULES = (secondary, ledgers, rebuild, margins, sales, customers, demand, attendance, orders, ingest, quality,
+                prices, approx)
 
 
 def available_reports() -> dict:

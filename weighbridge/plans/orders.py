@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.functions.dates import as_date, day_of_text, time_of_text
+from weighbridge.functions.text import is_blank
 from weighbridge.operators.columns import conform_columns
+from weighbridge.operators.dedup import unique_lines
 from weighbridge.operators.filters import DEFAULT_PLANTS, in_plants, in_text_day_window
 from weighbridge.operators.sinks import replace_table
 from weighbridge.sources.tables import table_reader
@@ -68,6 +70,30 @@ def order_fill_rate(raw: DataFrame) -> DataFrame:
                       "invoiced_kg", rate.alias("fill_rate"), "invoiced_amount")
 
 
+def order_invoice_reconciliation(raw: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders that the order system and the sales extract invoice differently.
+
+    Each side is summed to one row per order before they meet. Order numbers
+    match as written; blank ones are left out. ``difference`` is sales less
+    orders, a missing side counting as 0.
+    """
+    def per_order(rows: DataFrame, key: str, amount: str, name: str) -> DataFrame:
+        return (rows.filter(~is_blank(key)).groupBy(F.col(key).alias("order_no"))
+                .agg(F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)").alias(name)))
+
+    ordered = per_order(raw.filter(F.col("invoice_number").isNotNull()), "order_number", "invoice_amount",
+                        "order_amount")
+    sold = per_order(unique_lines(lines, "order_no", "amount"), "order_no", "amount", "sales_amount")
+    issue = (F.when(F.col("sales_amount").isNull(), "orders_only").when(F.col("order_amount").isNull(), "sales_only")
+             .when(F.col("order_amount") != F.col("sales_amount"), "amount_differs"))
+    zero = F.lit(0).cast("decimal(28,2)")
+    return (ordered.join(sold, "order_no", "full_outer").withColumn("issue", issue)
+            .filter(F.col("issue").isNotNull())
+            .select("order_no", "issue", "order_amount", "sales_amount",
+                    (F.coalesce("sales_amount", zero) - F.coalesce("order_amount", zero))
+                    .cast("decimal(28,2)").alias("difference")))
+
+
 def export_order_items(items: DataFrame, path: str) -> None:
     """Replace the export table, leaving no rows of an earlier run."""
     replace_table(items, path)
@@ -85,6 +111,11 @@ def run_order_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_fill_rate(table_reader(spark, data_dir)("order_lines_raw"))
 
 
+def run_order_invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = table_reader(spark, data_dir)
+    return order_invoice_reconciliation(t("order_lines_raw"), t("invoice_lines"))
+
+
 # Reference SQL (DuckDB) over views named like the tables, default parameters.
 
 _ORDER_DAY = "try_strptime(substr(order_date, 1, 10), '%Y-%m-%d')::DATE"
@@ -124,3 +155,16 @@ SELECT plant, order_day, lines, uninvoiced_lines, ordered_kg, invoiced_kg,
          AS fill_rate, invoiced_amount
 FROM a
 """
+
+ORDER_INVOICE_RECONCILIATION_SQL = r"""
+WITH o AS (
+  SELECT order_number AS order_no, CAST(coalesce(sum(invoice_amount), 0) AS DECIMAL(28,2)) AS a
+  FROM order_lines_raw WHERE invoice_number IS NOT NULL AND NOT regexp_full_match(order_number, '\s*') GROUP BY 1
+), s AS (
+  SELECT order_no, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS b
+  FROM (SELECT DISTINCT ON (line_id) * FROM invoice_lines) WHERE NOT regexp_full_match(order_no, '\s*') GROUP BY 1
+)
+SELECT order_no, CASE WHEN b IS NULL THEN 'orders_only' WHEN a IS NULL THEN 'sales_only' ELSE 'amount_differs' END AS issue,
+       a AS order_amount, b AS sales_amount, CAST(coalesce(b, 0) - coalesce(a, 0) AS DECIMAL(28,2)) AS difference
+FROM o FULL JOIN s USING (order_no) WHERE a IS DISTINCT FROM b
+"""

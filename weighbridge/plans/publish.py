@@ -17,8 +17,8 @@ from weighbridge.functions.dates import as_date
 from weighbridge.operators.filters import DEFAULT_PLANTS, in_plants
 from weighbridge.operators.ledger import post_slices
 from weighbridge.operators.punches import typed_punches
-from weighbridge.operators.sinks import append_history, computed, replace_table
-from weighbridge.plans import attendance, ingest, ledgers, orders, sales, secondary
+from weighbridge.operators.sinks import append_history, computed, read_replaced, replace_table
+from weighbridge.plans import attendance, ingest, ledgers, orders, rebuild, sales, secondary
 from weighbridge.session import fresh_folder
 from weighbridge.sources.tables import table_reader
 
@@ -57,6 +57,12 @@ def post_dump_section(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return _posted(ledgers.run_wastage_ledger(spark, data_dir, as_of), target)
 
 
+def rebuild_ledger(spark: SparkSession, data_dir: str, first_day=rebuild.FIRST_DAY, last_day=rebuild.LAST_DAY,
+                   target: str | None = None) -> DataFrame:
+    """Write all five sections of every day of the period into the ledger; other days stay."""
+    return _posted(rebuild.run_ledger_rebuild(spark, data_dir, first_day, last_day), target)
+
+
 def replace_overview_tables(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                             target: str | None = None) -> DataFrame:
     """Replace the weekly overview's tables, one per level, in the folder ``target``."""
@@ -73,7 +79,7 @@ def replace_order_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     target = target or fresh_folder(spark, "order-items")
     items = orders.run_normalize_order_items(spark, data_dir, as_of)
     orders.export_order_items(items, target)
-    return spark.read.schema(items.schema).parquet(target)
+    return read_replaced(spark, target)
 
 
 def append_timesheet(spark: SparkSession, data_dir: str, target: str | None = None,

@@ -17,7 +17,7 @@ from weighbridge.operators.filters import (
     DEFAULT_PLANTS, in_plants, in_text_day_window, report_params, salesman_orders, window_bounds,
 )
 from weighbridge.operators.kpis import four_kpis, kpi_columns
-from weighbridge.operators.sinks import replace_table
+from weighbridge.operators.sinks import replace_export
 from weighbridge.session import fresh_folder
 from weighbridge.sources.tables import table_reader
 
@@ -192,8 +192,8 @@ def weekly_overview(lines: DataFrame, managers: DataFrame, as_of=DEFAULT_AS_OF,
     copies. Each line then becomes one row per level it belongs to (plant,
     sub-category, each of its salesman's managers, and the salesman-day for
     salesman orders), and one aggregate computes every level's distinct
-    counts and sums. Salesman counts are sums of daily distinct counts; the
-    prior salesman period is summed by id alone, across names.
+    counts and sums. Salesman counts are sums of daily distinct counts; in the
+    prior period they are per id and day, whatever name was used.
     """
     cs, ce = window_bounds(as_of, *current)
     ps, pe = window_bounds(as_of, *prior)
@@ -218,7 +218,8 @@ def weekly_overview(lines: DataFrame, managers: DataFrame, as_of=DEFAULT_AS_OF,
         level_row("plant", F.col("plant")),
         level_row("sub_category", F.col("sub_category")),
         F.when(F.col("channel") == F.lit("Salesman Order"),
-               level_row("salesman", F.col("salesman_id"), F.col("salesman_name"), F.col("day"))))
+               level_row("salesman", F.col("salesman_id"),
+                         F.when(F.col("period") == "current", F.col("salesman_name")), F.col("day"))))
     manager_rows = F.transform(F.coalesce(F.col("_managers"), F.array().cast("array<string>")),
                                lambda m: level_row("manager", m))
     rows = F.filter(F.concat(fixed, manager_rows), lambda r: r.isNotNull())
@@ -253,8 +254,8 @@ def export_ready(df: DataFrame) -> DataFrame:
 
 def write_csv_export(df: DataFrame, path: str) -> None:
     """Replace the export with headered UTF-8 CSV files of ``df``: text as it is, quotes doubled."""
-    replace_table(df, path, fmt="csv", header="true", encoding="UTF-8", escape='"',
-                  ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+    replace_export(df, path, fmt="csv", header="true", encoding="UTF-8", escape='"',
+                   ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
 
 
 # Jobs over a data folder -------------------------------------------------------
@@ -469,7 +470,10 @@ m AS (
 ), sp AS (
   SELECT salesman_id, sum(customers) AS customers, sum(orders) AS orders,
          sum(kg) AS kg, sum(amount) AS amount
-  FROM d WHERE period = 'prior' GROUP BY salesman_id
+  FROM (SELECT salesman_id, day, count(DISTINCT customer_id) AS customers,
+               count(DISTINCT order_no) AS orders, sum(weight_kg) AS kg, sum(amount) AS amount
+        FROM w2 WHERE channel = 'Salesman Order' AND period = 'prior' GROUP BY salesman_id, day)
+  GROUP BY salesman_id
 ), u AS (
   SELECT c.level, c.key, CAST(NULL AS VARCHAR) AS name, c.customers, c.orders, c.kg, c.amount,
          p.customers AS customers_prior, p.orders AS orders_prior, p.kg AS kg_prior,
