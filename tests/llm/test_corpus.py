@@ -6,6 +6,7 @@ import itertools
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -65,6 +66,19 @@ def test_frequent_host_lines_go_and_depleted_documents_with_them(spark):
     assert len(kept) == 30 and not any(notice in r.text for r in kept)
 
 
+def test_a_notice_is_found_among_near_copies_and_thin_documents(spark):
+    notice = "Read our made-up terms of use before you go on"
+    copies = []
+    for i in range(200):
+        words = _words(40).split()
+        copies += [f"{notice}\n{' '.join([*words[:k], f'edit{i}x{k}', *words[k + 1:]])}" for k in range(6)]
+    thin = [f"{notice}\n{_words(40)}" for _ in range(30)] + [f"{notice}\n{_words(3)}" for _ in range(120)]
+    rows = [(i, t, None, h) for h, texts in (("a", copies), ("b", thin)) for i, t in enumerate(texts)]
+    judged = line_quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert all(r.quality.gone for r in judged)
+    assert all(r.quality.kept == (r.source == "a" or r.doc_id < 30) for r in judged)
+
+
 def test_lines_on_a_few_percent_of_a_host_go_but_not_those_of_near_copies(spark):
     # made-up notices, menu lines and near copies
     notice, menu = "Read our made-up terms of use before you go on", "Home\nAbout us"
@@ -265,6 +279,40 @@ def test_notices_go_from_pages_without_classes_but_copied_articles_stay(spark):
     assert got == {i: " ".join(t) for i, t in enumerate(texts)}
 
 
+def test_notices_go_where_every_page_has_near_copies(spark):
+    # made-up articles at six addresses each, every time with another word changed
+    page = "<body><div><p>We changed our made-up terms</p></div><div><p>{}</p></div>"
+    texts = []
+    for i in range(40):
+        words = _words(40).split()
+        texts += [" ".join([*words[:k], f"edit{i}x{k}", *words[k + 1:]]) for k in range(6)]
+    rows = [(i, f"http://a.org/{i}", page.format(t)) for i, t in enumerate(texts)]
+    got = {r.page_id: r.text for r in main_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict(enumerate(texts))
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<div style="overflow: hidden">a</div><p aria-hidden="false">b</p><p title="hidden gem">c', "a b c"),
+    ('<div hidden>a</div><p style="display: none">b<p aria-hidden=true>c<p>d', "d"),
+    ('<div class="site has-sidebar"><div class="entry-header"><h1>a</h1></div><p>b</div>', "a b"),
+    ("<p data-x=it's>a isn't b</p><div class=sidebar>c</div>", "a isn't b"),
+    ('<div class="sidebar">nearly all of the text</div><p>a</p>', "nearly all of the text a"),
+    ("a < b<br>c &lt;&#233; <a href=/x/>d</a><script>'</p>'</script><!-- e", "a < b c <é d"), (None, ""), ("<p a='b>c", "c")])
+def test_markup_is_read_by_its_attributes(page, text):
+    assert main_text.text_of(main_text.parse(page)) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a x=\"", "<a x='\"y", "<!", "<!--", "<p>", "<", "<div></p>"])
+def test_reading_time_grows_with_the_length_of_a_page(part):
+    def seconds(size: int) -> float:
+        begin = time.process_time()
+        main_text.parse(part * (size // len(part)) + ">")
+        return time.process_time() - begin
+
+    assert seconds(800_000) < 40 * max(seconds(100_000), 0.02)
+
+
 def test_url_rules_reach_aliases_but_not_allowed_urls(spark):
     rows = [(1, "http://a.org/x", '<link rel="canonical" href="http://b.net/fr/1">'),
             (2, "http://c.org/", "<meta http-equiv=refresh content='0;url=http://a.org/x'>"),

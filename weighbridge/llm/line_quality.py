@@ -5,8 +5,8 @@ its documents. Lines are normalised (lower case, no outer spaces) and hashed;
 for each host the distinct documents holding a line are counted, lines above
 the limits are removed, and a document left with too little text is rejected.
 Exact and near copies count about once, so a text is not taken for boilerplate
-because it was collected many times: what tells documents apart is the text
-around their frequent lines, and of that a few words that copies share.
+because it was collected many times: documents are told apart by the text around
+their frequent lines, and copies share at least one of a few phrases drawn from it.
 
 Everything runs in built-in expressions. Null texts and texts without words
 have zero counts and fail the word minimum; a null host is a host of its own;
@@ -32,9 +32,9 @@ POSITION_BITS = 31
 # and this share of the host's distinct documents hold it.
 LINE_DOCUMENTS = 20
 LINE_SHARE = 0.05
-# Some near copies differ in the very words that are compared. For every copy that
-# was recognised, this many others are taken to have been missed.
-MISSED_COPIES = 0.25
+# Documents are compared by one phrase of three words for each of these numbers: the one
+# whose hash comes closest to it. An edit seldom hits all of them.
+DRAWS = (0, 0x3C6EF372FE94F82B, 0x5A827999F5C7D1E3)
 # A document is depleted when fewer characters, or a smaller share of them, remain.
 LEAST_LEFT_CHARS = 50
 LEAST_LEFT_SHARE = 0.2
@@ -94,72 +94,69 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(line)))
 
 
-def _mark(line: Column) -> Column:
-    """The hashes of a line's last word in sorting order and of the words around it."""
-    split = F.split(F.trim(line), WORD_BREAK)
-    top = F.array_max(split)
-    at = F.array_position(split, top).cast("int")
-    return F.struct(F.xxhash64(top).alias("word"),
-                    F.xxhash64(F.slice(split, F.greatest(at - 1, F.lit(1)), 3)).alias("around"))
+def _closest(draw: int, name: str) -> Column:
+    return F.array_min(F.transform("hashes", lambda h: h.bitwiseXOR(F.lit(draw)))).alias(name)
 
 
-def host_boilerplate(docs: DataFrame, host: str) -> DataFrame:
+def host_boilerplate(docs: DataFrame, host: Column) -> DataFrame:
     """Per host and distinct text: the keys and the length of its boilerplate lines.
 
     One row per distinct text that has such lines: ``host``, ``text_key``,
     ``gone`` (line keys) and ``gone_chars``. Lines on enough distinct texts are
-    candidates. A text's own lines are the others; texts with the same mark in
-    their own lines, and texts that are hardly more than candidates, count once.
-    Counts are merged before they are shuffled and keyed by host and line, so a
-    large host is spread over tasks.
+    candidates; the phrases of a text's other lines are its mark. A mark that shares a
+    phrase with others counts as a part of one document, so near copies count about
+    once while short texts count by what is their own. Counts are merged before they
+    are shuffled and keyed by host and line, so a large host is spread over tasks.
     """
-    lines = docs.select(
-        F.col(host).alias("host"), F.xxhash64("text").alias("text_key"),
-        F.split("text", "\n").alias("lines"),
-    ).select("host", "text_key", F.posexplode("lines").alias("pos", "line")).select(
-        "host", "text_key", "pos", _line_key(F.col("line")).alias("line_key"),
-        F.length(F.trim("line")).alias("n"), _mark(F.col("line")).alias("mark")).where("n > 0").distinct()
-    held = (lines.groupBy("host", "line_key", "text_key").agg(F.lit(1).alias("one"))
-            .groupBy("host", "line_key").agg(F.count("one").alias("documents"))
-            .where(F.col("documents") >= LINE_DOCUMENTS))
-    totals = (docs.select(F.col(host).alias("host"), F.xxhash64("text").alias("text_key")).distinct()
+    phrases = [f"phrase{k}" for k in range(len(DRAWS))]
+    split = docs.select(
+        host.alias("host"), F.xxhash64("text").alias("text_key"), F.explode(F.split("text", "\n")).alias("line"),
+    ).where(F.length(F.trim("line")) > 0).select(
+        "host", "text_key", _line_key(F.col("line")).alias("line_key"), F.length(F.trim("line")).alias("n"),
+        F.split(F.trim("line"), WORD_BREAK).alias("words"))
+    # each step is a projection of its own, so every array is built once a line
+    keys = ["host", "text_key", "line_key", "n"]
+    hashed = split.select(*keys, F.transform(
+        "words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))).alias("hashes"))
+    whole = hashed.select(*keys, F.slice("hashes", 1, F.greatest(F.size("hashes") - 2, F.lit(1))).alias("hashes"))
+    lines = whole.select(*keys, *map(_closest, DRAWS, phrases)).groupBy("host", "text_key", "line_key").agg(
+        F.sum("n").alias("n"), *[F.min(p).alias(p) for p in phrases])
+    totals = (docs.select(host.alias("host"), F.xxhash64("text").alias("text_key")).distinct()
               .groupBy("host").agg(F.count("text_key").alias("all_documents")))
-    least = F.greatest(F.lit(LINE_DOCUMENTS), LINE_SHARE * F.col("all_documents"))
-    candidates = (held.alias("h").join(totals.alias("t"), F.col("h.host").eqNullSafe(F.col("t.host")))
-                  .where(F.col("documents") >= least).select("h.host", "line_key", least.alias("least")))
-    same_line = F.col("l.host").eqNullSafe(F.col("c.host")) & (F.col("l.line_key") == F.col("c.line_key"))
+    candidates = (lines.groupBy("host", "line_key").agg(F.count("*").alias("documents"))
+                  .where(F.col("documents") >= LINE_DOCUMENTS).join(totals, "host")
+                  .withColumn("least", F.greatest(F.lit(LINE_DOCUMENTS), LINE_SHARE * F.col("all_documents")))
+                  .where(F.col("documents") >= F.col("least")).select("host", "line_key", "least"))
     own = F.col("least").isNull()
-    texts = (lines.alias("l").join(candidates.alias("c"), same_line, "left")
-             .groupBy("l.host", "text_key").agg(
-                 F.collect_list(F.when(~own, F.struct("l.line_key", "n", "least"))).alias("held"),
-                 F.max(F.when(own, F.col("mark"))).alias("mark"),
-                 F.sum(F.when(own, F.col("n")).otherwise(0)).alias("own_chars"), F.sum("n").alias("chars"))
-             .where(F.size("held") > 0))
-    told = (F.col("own_chars") >= LEAST_LEFT_CHARS) & (F.col("own_chars") >= LEAST_LEFT_SHARE * F.col("chars"))
-    marked = texts.select("host", F.when(told, F.col("mark")).alias("mark"),
-                          F.explode(F.array_distinct("held")).alias("line")).select("host", "mark", "line.*")
-    found = texts.select("host", "text_key", F.explode("held").alias("line")).select("host", "text_key", "line.*")
-    copies = F.sum("texts") - F.count("*")
-    frequent = (marked.groupBy("host", "line_key", "least", "mark").agg(F.count("*").alias("texts"))
-                .groupBy("host", "line_key", "least").agg((F.count("*") - MISSED_COPIES * copies).alias("documents"))
-                .where(F.col("documents") >= F.col("least")).select("host", "line_key"))
-    return (found.alias("l").join(frequent.alias("c"), same_line, "left_semi")
-            .groupBy("host", "text_key")
+    texts = (lines.join(candidates, ["host", "line_key"], "left").groupBy("host", "text_key").agg(
+        F.collect_list(F.when(~own, F.struct("line_key", "n", "least"))).alias("held"),
+        F.array(*[F.min(F.when(own, F.col(p))) for p in phrases]).alias("mark")).where(F.size("held") > 0))
+    held = texts.select("host", "text_key", "mark", F.inline("held"))
+    marked = held.select("host", "line_key", "least", "mark").distinct()
+    shared = marked.select("host", "mark").distinct().select("host", "mark", F.posexplode("mark").alias("draw", "phrase"))
+    sizes = shared.groupBy("host", "draw", "phrase").agg(F.count("*").alias("size"))
+    copies = (shared.join(sizes, ["host", "draw", "phrase"]).groupBy("host", "mark")
+              .agg(F.max("size").alias("size")))
+    frequent = (marked.join(copies, ["host", "mark"], "left").groupBy("host", "line_key", "least")
+                .agg(F.sum(1 / F.coalesce("size", F.lit(1))).alias("documents"))
+                .where(F.col("documents") >= F.col("least") - 1e-6).select("host", "line_key"))
+    return (held.join(frequent, ["host", "line_key"], "left_semi").groupBy("host", "text_key")
             .agg(F.collect_set("line_key").alias("gone"), F.sum("n").alias("gone_chars")))
 
 
 def judge(docs: DataFrame, host: str = "source", carried: tuple[str, ...] = ("*",)) -> DataFrame:
     """The ``carried`` columns and a struct ``quality``: statistics, ``base_failed``, ``gone`` and ``kept``."""
-    found = host_boilerplate(docs, host).select(
+    host_key = F.xxhash64(F.col(f"`{host}`"), F.col(f"`{host}`").isNull())
+    found = host_boilerplate(docs, host_key).select(
         F.struct("host", "text_key").alias("_text"), F.struct("gone", "gone_chars").alias("_lines"))
-    key = F.struct(F.col(host).alias("host"), F.xxhash64("text").alias("text_key"))
+    key = F.struct(host_key.alias("host"), F.xxhash64("text").alias("text_key"))
     stats = text_statistics(docs, F.struct(*carried).alias("_row"), F.length("text").alias("_chars"), key.alias("_text"))
     n, repeated = F.col("stats.n_words"), F.col("stats.n_repeat_words")
     failed = (n < LEAST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * n)
     gone = F.col("_lines.gone_chars")
     left = F.col("_chars") - gone
     depleted = gone.isNotNull() & ((left < LEAST_LEFT_CHARS) | (left < LEAST_LEFT_SHARE * F.col("_chars")))
-    joined = stats.join(found, stats["_text"].eqNullSafe(found["_text"]), "left")
+    joined = stats.join(found, stats["_text"] == found["_text"], "left")
     return joined.select("_row.*", F.struct(
         "stats.*", failed.alias("base_failed"), F.col("_lines.gone").alias("gone"),
         F.coalesce(gone, F.lit(0)).alias("boilerplate_chars"), (~failed & ~depleted).alias("kept")).alias("quality"))

@@ -2,7 +2,7 @@
 
 A word is a maximal run of characters other than ASCII white space
 (space and the control characters 9 to 13). Texts are joined into blocks of a
-few megabytes, so a task's memory follows the block size (or one text, when a
+megabyte, so a task's memory follows the block size (or one text, when a
 single text is longer), not the partition.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(HASH_BASE), -1, 1 << 64))
