@@ -370,3 +370,14 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     assert simhash.groups(none).count() == repeats.repeats(none).count() == line_quality.judge(none).count() == 0
     assert interpolation.scores(none, none.doc_id * 0 + 1).count() == 0
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark, small_dir):
+    names = ["score", "fingerprint", "quality", "repeats", "chunk", "rest", "stats", "_row", "n_words"]
+    rows = [(i, f"{_words(60)}\n{_words(30)}", "s", *range(len(names))) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} long" for n in names))
+    for stage in (toxicity.drop_toxic, line_quality.keep_sound, simhash.keep_first, repeats.cut_repeats):
+        kept = stage(spark, docs, small_dir)
+        assert kept.schema.simpleString() == docs.schema.simpleString()
+        assert sorted(map(str, kept.collect())) == sorted(map(str, docs.collect())), stage.__name__
+        assert stage(spark, docs.limit(0), small_dir).count() == 0

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weighbridge.llm.columns import set_apart
 from weighbridge.llm.words import WORD_BREAK, words
 from weighbridge.sources.tables import read_table
 
@@ -171,8 +172,9 @@ def run_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_sound(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The kept documents without their hosts' boilerplate lines, with their own columns."""
+    docs, back = set_apart(docs)
     judged = judge(docs).where("quality.kept")
     cleaned = F.when(F.col("quality.gone").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
         F.split("text", "\n"),
         lambda line: ~F.array_contains(F.col("quality.gone"), _line_key(line))), "\n"))
-    return judged.withColumn("text", cleaned).select(*docs.columns)
+    return back(judged.withColumn("text", cleaned))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.llm.chunks import chunked, dealt, gather, word_blocks
+from weighbridge.llm.columns import set_apart
 from weighbridge.llm.words import words
 from weighbridge.sources.tables import read_table
 
@@ -36,29 +37,29 @@ ANCHOR = 25
 PIECE = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+")
 
 
-def _anchors(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Distinct hashes of a chunk's anchor-sized windows, their flags, and each block's hashes.
+def _anchors(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of a chunk's anchor-sized windows, and their flags.
 
     Flags: 1 if an indexed block has the hash, 2 if two documents of the chunk do.
     """
-    hashes, ids, indexed, by_block = [], [], [], []
+    hashes, ids, indexed = [], [], []
     for block, owner_ids, _ in word_blocks(table):
         at, found = block.windows(block.hashes(), ANCHOR)
         owner = block.owners()[at]
-        by_block.append(found)
         hashes.append(found)
         ids.append(owner_ids[owner])
         indexed.append((at - block.first[owner]) % ANCHOR == 0)
     hashes, ids, indexed = gather(hashes, np.uint64), gather(ids, np.int64), gather(indexed, bool)
     if not len(hashes):
-        return hashes, np.zeros(0, np.uint8), by_block
+        return hashes, np.zeros(0, np.uint8)
     order = np.argsort(hashes, kind="stable")
     ordered = hashes[order]
+    del hashes
     first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
     ids = ids[order]
     several = np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first)
     flags = np.maximum.reduceat(indexed[order], first).astype(np.uint8) | (several.astype(np.uint8) << 1)
-    return ordered[first], flags, by_block
+    return ordered[first], flags
 
 
 def repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -68,7 +69,7 @@ def repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     keep = np.uint64(64 - bits - 30)
 
     def probe(key: tuple, table: pa.Table) -> pa.Table:
-        hashes, flags, _ = _anchors(table)
+        hashes, flags = _anchors(table)
         packed = (((hashes >> keep) & np.uint64((1 << 30) - 1)) << np.uint64(2)).astype(np.uint32) | flags
         rows = [(k, packed[cut].tobytes()) for k, cut in dealt(hashes, bits)]
         return pa.table({"deal": pa.array([k for k, _ in rows], pa.int64()),
@@ -91,18 +92,19 @@ def repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                          "hits": pa.array([np.packbits(h).tobytes() for h in np.split(hit, ends[:-1])], pa.binary())})
 
     def extend(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        anchors, _, by_block = _anchors(table)
+        anchors, _ = _anchors(table)
         answer = dict(zip(replies.column("deal").to_pylist(), replies.column("hits").to_pylist(), strict=True))
         hit = np.zeros(len(anchors), bool)
         for k, cut in dealt(anchors, bits):
             hit[cut] = np.unpackbits(np.frombuffer(answer[k], np.uint8), count=cut.stop - cut.start).astype(bool)
         found, ids = [], []
-        for (block, owner_ids, _), probes in zip(word_blocks(table), by_block, strict=True):
-            at, _ = block.windows(block.hashes(), ANCHOR)
+        for block, owner_ids, _ in word_blocks(table):
+            hashes = block.hashes()
+            at, probes = block.windows(hashes, ANCHOR)
             hits = np.zeros(len(block) + 1, np.int64)
             hits[at + 1] = hit[np.searchsorted(anchors, probes)]
             np.cumsum(hits, out=hits)
-            at, wide = block.windows(block.hashes(), window)
+            at, wide = block.windows(hashes, window)
             near = hits[at + window - ANCHOR + 1] > hits[at]
             found.append(wide[near])
             ids.append(owner_ids[block.owners()[at[near]]])
@@ -186,4 +188,5 @@ def run_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without passages that repeat earlier ones; a text left empty stays as an empty row."""
-    return repeats(docs).select(*(F.col(f"`{c}`") for c in docs.columns))
+    docs, back = set_apart(docs)
+    return back(repeats(docs))

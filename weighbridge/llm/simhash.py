@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from weighbridge.llm.columns import set_apart
 from weighbridge.llm.components import connected_components, stored
 from weighbridge.sources.tables import read_table
 
@@ -214,9 +215,10 @@ def keep_first(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
     Rows are numbered and stored first, so ids that are null or shared do not tie rows together.
     """
+    docs, back = set_apart(docs)
     rows = stored(fingerprints(docs, carried=tuple(docs.columns)).withColumn("_row", F.monotonically_increasing_id()),
                   "documents")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
     first = rows.groupBy("fingerprint").agg(F.min(order).alias("first"))
     kept = _rooted(first, MOST_BITS).groupBy("root").agg(F.min("first").alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*(f"`{c}`" for c in docs.columns))
+    return back(rows.join(kept, "_row", "left_semi"))

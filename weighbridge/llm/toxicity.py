@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from weighbridge.llm.columns import set_apart
 from weighbridge.llm.words import WordBlock, blocks, mix
 from weighbridge.sources.tables import read_table
 
@@ -167,6 +168,7 @@ def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that score under one half, with their own columns."""
+    """The documents that score under one half, with their own columns, whatever their names."""
     model = fit(docs, read_table(spark, data_dir, "labels"), ~_held_out())
-    return score(docs, model, tuple(docs.columns)).where("score < 0.5").select(*(f"`{c}`" for c in docs.columns))
+    rows, back = set_apart(docs)
+    return back(score(rows, model, tuple(rows.columns)).where("score < 0.5"))
