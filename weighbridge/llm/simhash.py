@@ -138,7 +138,7 @@ def link_shard(points: np.ndarray, home: np.ndarray, most_bits: int) -> np.ndarr
     """For each point, the first point of its group; groups join points within ``most_bits``."""
     label = np.arange(len(points))
     residents = np.flatnonzero(home)
-    step = max(1, (1 << 22) // max(1, len(residents)))
+    step = max(1, (1 << 20) // max(1, len(residents)))
     for k in range(0, len(points), step):
         close = np.bitwise_count(points[k:k + step, None] ^ points[residents][None, :]) <= most_bits
         a, b = np.nonzero(close)
