@@ -7,9 +7,9 @@ from decimal import Decimal
 
 import pytest
 
-from builders import invoice_lines, table
+from builders import invoice_lines, punches, table
 from weighbridge import schemas
-from weighbridge.plans import customers, demand, margins, orders, rebuild, sales, secondary
+from weighbridge.plans import attendance, customers, demand, margins, orders, rebuild, sales, secondary
 
 MARCH = [dt.date(2026, 3, d) for d in range(32)[1:]]
 
@@ -153,3 +153,15 @@ def test_forecasts_beat_plain_averages_and_do_not_look_ahead(spark, mid_dir, as_
     came = [(r.plant, r.customer_id, 0) in bought for r in chances]
     assert sum((r.p_order - c) ** 2 for r, c in zip(chances, came, strict=True)) < 1.02 * sum((share - c) ** 2 for c in came)
     assert len({r.p_order for r in chances}) > 1
+
+
+def test_night_and_split_shifts_pair_with_their_own_exits(spark):
+    entry, exit_, market, depot = "Entrée", "Sortie", "Marché", "Dépôt"
+    rows = [(9, "Ana", "01/03/2026", "22:00:00", entry, market), (2, "Ana", "02/03/2026", "06:00:00", exit_, market),
+            (3, "Ana", "02/03/2026", "09:00:00", entry, market), (4, "Ana", "02/03/2026", "09:00:05", entry, market),
+            (5, "Ana", "02/03/2026", "10:00:00", exit_, market), (6, "Ana", "02/03/2026", "10:00:03", exit_, market),
+            (7, "Ana", "03/03/2026", "08:00:00", entry, depot), (8, "Ana", "04/03/2026", "08:00:00", exit_, depot)]
+    table_ = punches(spark, [(*r, None) for r in rows])
+    got = {(r.entry_seq, r.exit_seq, r.seconds) for r in attendance.work_shifts(table_).collect()}
+    assert got == {(9, 2, 8 * 3600), (4, 5, 3595)}
+    assert {r.seq for r in attendance.unpaired_punches(table_).collect()} == {3, 6, 7, 8}

@@ -8,7 +8,7 @@ import pytest
 
 from support import assert_same_rows, duck_views
 from weighbridge.plans import (
-    approx, attendance, customers, ingest, ledgers, margins, orders, prices, quality, rebuild, sales,
+    approx, attendance, customers, ingest, ledgers, margins, orders, prices, products, quality, rebuild, sales,
     secondary,
 )
 
@@ -28,7 +28,8 @@ REPORTS = [
              "enrich_manager"]),
     (attendance, ["daily_timesheet", "ingest_punches", "last_punch_per_day", "employee_day_grid",
                   "punch_anomalies", "employee_hours_monthly", "pair_entry_exit",
-                  "sort_report_rows"]),
+                  "sort_report_rows", "work_shifts"]),
+    (products, ["materials_bought_together", "price_response", "propose_defect_bases"]),
     (orders, ["normalize_order_items", "split_timestamp_text", "order_fill_rate", "order_invoice_reconciliation"]),
     (rebuild, ["ledger_rebuild", "ledger_restatement"]),
     (margins, ["gross_margin_daily", "margin_change_weekly"]),

@@ -15,13 +15,13 @@ import inspect
 import sys
 
 from weighbridge.plans import (
-    approx, attendance, customers, demand, ingest, ledgers, margins, orders, prices, quality, rebuild, sales,
+    approx, attendance, customers, demand, ingest, ledgers, margins, orders, prices, products, quality, rebuild, sales,
     secondary,
 )
 from weighbridge.session import build_session
 
 PLAN_MODULES = (secondary, ledgers, rebuild, margins, sales, customers, demand, attendance, orders, ingest, quality,
-                prices, approx)
+                prices, products, approx)
 
 
 def available_reports() -> dict:

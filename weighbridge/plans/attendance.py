@@ -8,11 +8,11 @@ replaces a filter pass per slot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weighbridge.functions.durations import hms_text, wrapped_seconds
-from weighbridge.operators.punches import SLOTS, typed_punches
+from weighbridge.operators.punches import ENTRY, EXIT, SLOTS, typed_punches
 from weighbridge.sources.tables import table_reader
 
 TIMESHEET_COLUMNS = ("employee", "work_date", "market_in", "market_out", "market_duration",
@@ -87,6 +87,40 @@ def sort_report_rows(timesheet: DataFrame) -> DataFrame:
     return timesheet.orderBy("work_date", "employee")
 
 
+def _next_punches(punches: DataFrame) -> DataFrame:
+    """Punches with a slot, each beside the next and the previous one of its employee and site in time."""
+    order = Window.partitionBy("employee", "site").orderBy("punch_at", "seq")
+    this = F.struct("seq", "punch_at", "direction")
+    return (valid_punches(punches).filter(F.col("slot").isNotNull())
+            .withColumn("_next", F.lead(this).over(order)).withColumn("_last", F.lag(this).over(order)))
+
+
+def _is_shift(entry: Column, exit_: Column) -> Column:
+    """True for an entry and the punch after it, if that is an exit within 24 hours."""
+    return F.coalesce((entry["direction"] == ENTRY) & (exit_["direction"] == EXIT)
+                      & (exit_["punch_at"] < entry["punch_at"] + F.expr("INTERVAL 24 HOURS")), F.lit(False))
+
+
+def work_shifts(punches: DataFrame) -> DataFrame:
+    """Time really worked: each entry with the exit that follows it at the same site.
+
+    Night and split shifts are whole; after a double tap the later entry and the
+    earlier exit count. An employee's punches at one site are ordered together.
+    """
+    p = _next_punches(punches)
+    return p.filter(_is_shift(F.struct("direction", "punch_at"), F.col("_next"))).select(
+        F.col("seq").alias("entry_seq"), F.col("_next.seq").alias("exit_seq"), "employee", "site", "work_date",
+        F.col("punch_at").alias("started_at"), F.col("_next.punch_at").alias("ended_at"),
+        F.timestamp_diff("SECOND", F.col("punch_at"), F.col("_next.punch_at")).alias("seconds"))
+
+
+def unpaired_punches(punches: DataFrame) -> DataFrame:
+    """Punches with a slot that belong to no shift."""
+    this = F.struct("direction", "punch_at")
+    return _next_punches(punches).filter(
+        ~_is_shift(this, F.col("_next")) & ~_is_shift(F.col("_last"), this)).drop("_next", "_last")
+
+
 def last_punch_per_day(punches: DataFrame) -> DataFrame:
     """Per employee and date, the last punch to arrive, whatever its kind."""
     last = F.max_by(F.struct("seq", "time_text", "direction", "site", "recorded_at"), "seq")
@@ -148,6 +182,10 @@ def run_sort_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_report_rows(daily_timesheet(table_reader(spark, data_dir)("punches")))
 
 
+def run_work_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return work_shifts(table_reader(spark, data_dir)("punches"))
+
+
 def run_last_punch_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_punch_per_day(table_reader(spark, data_dir)("punches"))
 
@@ -271,3 +309,14 @@ FROM s
 """
 
 SORT_REPORT_ROWS_SQL = DAILY_TIMESHEET_SQL
+
+WORK_SHIFTS_SQL = f"""
+WITH v AS (
+  SELECT *, lead(seq) OVER w AS exit_seq, lead(punch_at) OVER w AS ended_at, lead(direction) OVER w AS next_direction
+  FROM ({INGEST_PUNCHES_SQL}) WHERE slot IS NOT NULL
+  WINDOW w AS (PARTITION BY employee, site ORDER BY punch_at, seq)
+)
+SELECT seq AS entry_seq, exit_seq, employee, site, work_date, punch_at AS started_at, ended_at,
+       date_diff('second', punch_at, ended_at) AS seconds
+FROM v WHERE direction = 'Entrée' AND next_direction = 'Sortie' AND ended_at < punch_at + INTERVAL 24 HOUR
+"""

@@ -92,6 +92,13 @@ def append_timesheet(spark: SparkSession, data_dir: str, target: str | None = No
     return sheet
 
 
+def list_shifts(spark: SparkSession, data_dir: str, unpaired: str | None = None) -> DataFrame:
+    """The shifts worked; punches that belong to none are listed in the table ``unpaired``."""
+    punches = table_reader(spark, data_dir)("punches")
+    replace_table(attendance.unpaired_punches(punches), unpaired or fresh_folder(spark, "unpaired-punches"))
+    return attendance.work_shifts(punches)
+
+
 def load_punches(spark: SparkSession, data_dir: str, target: str | None = None,
                  quarantine: str | None = None) -> DataFrame:
     """Load typed punches into a table by work date, each ``seq`` once, and return the table."""
