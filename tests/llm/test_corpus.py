@@ -169,6 +169,27 @@ def test_vantage_trees_bring_every_close_pair_together():
     assert len(met) == len(points)
 
 
+def test_large_shards_are_cut_without_losing_a_close_pair(monkeypatch):
+    rng = np.random.default_rng(4)
+    mask = simhash.part_masks(4, 4)[1][0]
+    points = rng.integers(0, 1 << 63, 2000, dtype=np.uint64) & ~mask
+    near = points.copy()
+    for _ in range(4):
+        near ^= (np.uint64(1) << rng.integers(0, 64, len(near), dtype=np.uint64)) & ~mask
+    both = np.unique(np.concatenate((points, near, [1 << 63])))
+    home = rng.random(len(both)) < 0.7
+    monkeypatch.setattr(simhash, "CELL_SIZE", 500)
+    monkeypatch.setattr(simhash, "SHARD_SIZE", 100)
+    found, sizes = set(), []
+    for at, lives in simhash.cells(both, home, 4, mask):
+        sizes.append(len(at))
+        close = np.bitwise_count(both[at][:, None] ^ both[at[lives]][None, :]) <= 4
+        found |= {(int(at[i]), int(at[lives][j])) for i, j in np.argwhere(close)}
+    close = np.bitwise_count(both[:, None] ^ both[home][None, :]) <= 4
+    assert found == {(int(i), int(np.flatnonzero(home)[j])) for i, j in np.argwhere(close)}
+    assert max(sizes) < len(both) / 2
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)], "a long, b long")
     got = {r.node: r.root for r in components.connected_components(edges).collect()}
@@ -228,6 +249,44 @@ def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([2, 2, 2], [0, 0, 0], [0, 1, 2], capacity=10, source_limit=2) == [0, 0, 1]
 
 
+@pytest.mark.parametrize("sources", [1, 3, 100])
+def test_sequences_are_full_however_many_sources_there_are(sources):
+    sizes = [100] * 2000
+    owner = [i % sources for i in range(2000)]
+    limits = packing.source_limits(sizes, owner)
+    bins = packing.best_fit(sizes, owner, list(range(2000)), source_limit=limits)
+    held = Counter(zip(bins, owner, strict=True))
+    assert len(set(bins)) == 100 and all(n <= limits[source] for (_, source), n in held.items())
+
+
+def test_placement_matches_a_plain_search():
+    dice = random.Random(8)
+    sizes = sorted((dice.randint(0, 60) for _ in range(400)), reverse=True)
+    sources, groups = [dice.choice([0, 0, 1, 2, 3]) for _ in sizes], [dice.randint(0, 90) for _ in sizes]
+    limits = packing.source_limits(sizes, sources, 100)
+    bins = packing.best_fit(sizes, sources, groups, 100, limits)
+    held: list[list[int]] = []
+    for i, size in enumerate(sizes):
+        rooms = [100 - sum(sizes[k] for k in b) for b in held]
+        fits = [room for room, b in zip(rooms, held, strict=True) if room >= size and groups[i] not in {groups[k] for k in b}
+                and sum(sources[k] == sources[i] for k in b) < limits[sources[i]]]
+        if bins[i] == len(held):
+            assert not fits
+            held.append([])
+        else:
+            assert rooms[bins[i]] == min(fits)
+        held[bins[i]].append(i)
+
+
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    # made-up texts with one changed word
+    long = _words(300)
+    rows = [(i, f"{long} {i}" if i < 20 else _words(50), f"s{i % 4}") for i in range(60)] + [(None, None, None), (70, "", "s1")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = packing.run_packing(spark, str(tmp_path)).collect()
+    assert len(got) == len(rows) and len({r.bin_id for r in got if r.doc_id is not None and r.doc_id < 20}) == 20
+
+
 def test_packed_pieces_give_back_every_text(spark, docs):
     long_text = "\n".join(_words(500) for _ in range(9))
     more = docs.unionByName(spark.createDataFrame([(500, long_text, *["q"] * 5)], SCHEMA))
@@ -324,6 +383,31 @@ def test_url_rules_reach_aliases_but_not_allowed_urls(spark):
                    4: ("", None, "allow"), 5: ("example.com", None, "allow"), 6: ("d.org", None, "allow")}
 
 
+def test_relative_links_start_from_the_folder_of_their_page(spark):
+    cases = [("http://a.org/x/y.html?q=1", link, want) for link, want in [
+        ("z.html", "a.org/x/z.html"), ("?p=1", "a.org/x/y.html?p=1"), ("/z", "a.org/z"), ("../z/./w/", "a.org/z/w/"),
+        ("../../..", "a.org/"), ("//B.org/z", "b.org/z"), ("https://c.org", "c.org"), ("#top", "a.org/x/y.html?q=1"),
+        ("login?next=http://d.org/", "a.org/x/login?next=http://d.org/"), ("mailto:a@b.org", None)]]
+    cases += [("http://a.org", "z", "a.org/z"), (None, "z", None)]
+    frame = spark.createDataFrame(cases, "url string, link string, want string")
+    for r in frame.withColumn("got", url_rules.address(url_rules.resolved(frame.link, frame.url))).collect():
+        assert r.got == r.want, r
+
+
+def test_tables_of_pieces_are_decoded(spark):
+    known = segmentation.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL_FILE))
+    by_bytes = {p: i for i, p in enumerate(known.pieces) if p}
+    e = [by_bytes[bytes([b])] for b in "é".encode()]
+    a = by_bytes[b"a"]
+    rows = [(1, [a, *e], "aé"), (2, [], ""), (3, None, None), (4, [a, None, -5, 10**9, a], "aa"), (5, [e[0]], "\ufffd"), (1, [a], "a")]
+    frame = spark.createDataFrame(rows, "doc_id long, pieces array<int>, want string").repartition(3)
+    got = segmentation.decoded(frame, known)
+    assert got.columns == [*frame.columns, "text"]
+    found = got.collect()
+    assert len(found) == len(rows) and all(r.text == r.want for r in found)
+    assert segmentation.decoded(frame.limit(0), known).count() == 0
+
+
 def test_segmentations_decode_and_do_not_repeat(docs):
     known = segmentation.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL_FILE))
     texts = {i: t or "" for i, t in enumerate(TEXTS)} | {None: PASSAGE}

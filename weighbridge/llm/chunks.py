@@ -50,6 +50,7 @@ def gather(parts: list[np.ndarray], kind: type) -> np.ndarray:
 
 def dealt(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
     """Cut ascending hashes by their top ``bits``."""
-    cuts = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-    for k in np.flatnonzero(np.diff(cuts)):
-        yield int(k), slice(cuts[k], cuts[k + 1])
+    top = hashes >> np.uint64(64 - bits)
+    begins = np.flatnonzero(np.concatenate(([True], top[1:] != top[:-1]))) if len(top) else top
+    for begin, end in zip(begins.tolist(), [*begins[1:].tolist(), len(top)], strict=False):
+        yield int(top[begin]), slice(begin, end)

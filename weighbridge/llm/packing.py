@@ -4,8 +4,10 @@ Texts longer than a sequence are cut into pieces; pieces are placed, longest
 first, into the open sequence (bin) with the least room that still suffices.
 Bins are ordered by the room they have left and carry bitmaps of the sources and
 duplicate clusters inside. A piece conflicts with a bin that already holds its
-cluster, or ``SOURCE_LIMIT`` pieces of its source; the search then goes on to
+cluster, or as many pieces of its source as may share a bin; the search then goes on to
 the next larger room until the tightest compatible bin is found, or opens a new one.
+A source may fill twice its even share of a bin, and ``SOURCE_LIMIT`` pieces in any
+case, so a corpus of few sources still fills its sequences.
 
 Pieces are dealt evenly by id over shards that are packed side by side, so a
 large source or cluster is spread over all of them. Null and empty texts are one
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weighbridge.llm.simhash import clusters
 from weighbridge.sources.tables import read_table
 
 CAPACITY = 2048
@@ -30,39 +33,48 @@ SHARD_PIECES = 8192
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def source_limits(sizes: list[int], sources: list[int], capacity: int = CAPACITY) -> list[int]:
+    """For each source, how many of its pieces may share a bin: twice its even share, or ``SOURCE_LIMIT``."""
+    bins = max(1, -(-sum(sizes) // capacity))
+    return np.maximum(SOURCE_LIMIT, -(-2 * np.bincount(sources) // bins)).tolist()
+
+
 def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity: int = CAPACITY,
-             source_limit: int = SOURCE_LIMIT) -> list[int]:
+             source_limit: int | list[int] = SOURCE_LIMIT) -> list[int]:
     """The bin of each piece, placing pieces in the given order.
 
+    ``source_limit`` is one number for all sources or one for each.
     ``rooms`` has bit r set while a bin with r words of room exists, so the next
     room that suffices is its lowest bit from the piece's size up.
     """
     rooms, by_room = 0, defaultdict(list)
     held_clusters: list[int] = []
-    held_sources: list[list[int]] = []  # one bitmap for each time a source may appear
+    held_sources: list[list[int]] = []  # the bitmap k has the sources with more than k pieces
+    limits = source_limit if isinstance(source_limit, list) else [source_limit] * (max(sources, default=0) + 1)
     placed = []
     for size, source, cluster in zip(sizes, sources, clusters, strict=True):
-        source_bit, cluster_bit = 1 << source, 1 << cluster
+        source_bit, cluster_bit, most = 1 << source, 1 << cluster, limits[source]
         fitting = rooms >> size
         room, found = size, None
         while fitting and found is None:
             step = (fitting & -fitting).bit_length() - 1
             room += step
             found = next((b for b in by_room[room] if not held_clusters[b] & cluster_bit
-                          and not held_sources[b][-1] & source_bit), None)
+                          and not (len(held_sources[b]) >= most and held_sources[b][most - 1] & source_bit)), None)
             fitting >>= step + 1
             room += found is None
         if found is None:
             found, room = len(held_clusters), capacity
             held_clusters.append(0)
-            held_sources.append([0] * source_limit)
+            held_sources.append([])
         else:
             by_room[room].remove(found)
             if not by_room[room]:
                 rooms &= ~(1 << room)
         held_clusters[found] |= cluster_bit
         layers = held_sources[found]
-        layers[next(k for k, bits in enumerate(layers) if not bits & source_bit)] |= source_bit
+        turn = next((k for k, bits in enumerate(layers) if not bits & source_bit), len(layers))
+        layers[turn:turn + 1] = [(layers[turn] if turn < len(layers) else 0) | source_bit]
         by_room[room - size].append(found)
         rooms |= 1 << (room - size)
         placed.append(found)
@@ -80,7 +92,8 @@ def pack(pieces: DataFrame, shards: int, capacity: int = CAPACITY) -> DataFrame:
         table = table.sort_by([("n_words", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         codes = [table.column(c).combine_chunks().dictionary_encode("encode").indices.to_pylist()
                  for c in ("source", "cluster")]
-        bins = np.array(best_fit(table.column("n_words").to_pylist(), *codes, capacity), np.int64)
+        sizes = table.column("n_words").to_pylist()
+        bins = np.array(best_fit(sizes, *codes, capacity, source_limits(sizes, codes[0], capacity)), np.int64)
         order = np.argsort(bins, kind="stable")
         first = np.searchsorted(bins[order], bins[order])
         position = np.empty(len(bins), np.int64)
@@ -104,10 +117,10 @@ def _piece_words(total: str, piece: str, capacity: int) -> Column:
 
 
 def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sequence and position of every piece of every document; exact copies conflict."""
+    """The sequence and position of every piece of every document; near copies conflict."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    counted = docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"),
-                          F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("total"))
+    counted = clusters(docs.withColumn("total", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))),
+                       ("doc_id", "source", "total"))
     pieces = counted.select("doc_id", "source", "cluster", "total", F.explode(
         F.sequence(F.lit(0), F.greatest(F.ceil(F.col("total") / CAPACITY).cast("int") - 1, F.lit(0)))).alias("piece"))
     pieces = pieces.select("doc_id", "piece", _piece_words("total", "piece", CAPACITY).alias("n_words"), "source", "cluster")
@@ -115,7 +128,10 @@ def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Packed sequences, one row per piece with its text: pieces in order make up the document."""
+    """Packed sequences, one row per piece with its text: pieces in order make up the document.
+
+    Exact copies conflict; near copies are expected to be gone by now.
+    """
     read = docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"), F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("total"))
     words = F.when(F.col("total") > CAPACITY, F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)))

@@ -27,9 +27,11 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from weighbridge.llm.words import BYTE_CODES, HASH_BASE, blocks, mix, range_hashes
 from weighbridge.sources.tables import read_table
@@ -92,6 +94,7 @@ def vocabulary(path: str) -> Vocabulary:
 
 
 def decode(pieces: list[int], known: Vocabulary) -> str:
+    """The text of one list of piece ids; see :func:`decoded` for tables."""
     return b"".join(known.pieces[i] for i in pieces).decode()
 
 
@@ -288,7 +291,39 @@ def segmentations(docs: DataFrame, known: Vocabulary, k: int = SAMPLES) -> DataF
         run, "doc_id long, sample int, pieces array<int>, log_prob double, inclusion double")
 
 
+def decoded(encoded: DataFrame, known: Vocabulary, pieces: str = "pieces", text: str = "text") -> DataFrame:
+    """``encoded`` with the text that its column of piece ids stands for in a new column ``text``.
+
+    No pieces make an empty text and null pieces a null text. Ids that are null or outside the
+    vocabulary add nothing. Pieces that were cut out of a text may begin or end inside a character;
+    such a part reads as U+FFFD.
+    """
+    if text in encoded.columns:
+        raise ValueError(f"the column {text} exists already")
+    # the last entry stands for every unknown id
+    spelled = pa.array([*known.pieces, b""], pa.binary())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("_pieces")
+            ids = pc.fill_null(lists.flatten().cast(pa.int64()), -1).to_numpy()
+            ids = np.where((ids >= 0) & (ids < len(known.pieces)), ids, len(known.pieces))
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+            found = spelled.take(pa.array(ids)).to_pylist()
+            texts = [None if null else b"".join(found[a:b]).decode(errors="replace") for a, b, null in zip(
+                [0, *ends[:-1].tolist()], ends.tolist(), lists.is_null().to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())],
+                                             names=[*batch.schema.names[:-1], text])
+
+    schema = StructType([*encoded.schema.fields, StructField(text, StringType())])
+    return encoded.withColumn("_pieces", F.col(f"`{pieces}`")).mapInArrow(run, schema)
+
+
 def run_segmentation(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """Sampled segmentations of all documents; ``tokenizers`` defaults to the folder in TOKENIZER_DIR."""
+    """Sampled segmentations of all documents, each with a digest of the text that its pieces give back.
+
+    ``tokenizers`` defaults to the folder in TOKENIZER_DIR.
+    """
     known = vocabulary(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    return segmentations(read_table(spark, data_dir, "documents"), known)
+    found = decoded(segmentations(read_table(spark, data_dir, "documents"), known), known)
+    return found.withColumn("text_sha256", F.sha2("text", 256)).drop("text")

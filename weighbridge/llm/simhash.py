@@ -7,7 +7,8 @@ distance from a vantage point, and leaves are shards compared on the spot.
 Bits are spread over parts so that any linked pair lies within the radius of at
 least one part's tree. By the triangle inequality a search can skip a side
 whose boundary is farther than the radius; a fingerprint close to a boundary
-also visits the shard beyond it. So every linked pair meets in some shard.
+also visits the shard beyond it. So every linked pair meets in some shard. Shards that
+grow large with the corpus are cut again by trees over the bits that their own tree left out.
 
 Equal fingerprints are merged before the search, and a shard returns one link
 per fingerprint to its group's first, not all pairs. Texts without words have
@@ -38,6 +39,7 @@ HASH_SEED = 42
 # Fingerprints that shape the trees, at most; every fingerprint is searched.
 TREE_SAMPLE = 1 << 16
 SHARD_SIZE = 2000
+CELL_SIZE = 8 * SHARD_SIZE  # larger shards are cut again inside their task
 
 
 def fingerprint(text: bytes | None, width: int = SHINGLE_WORDS) -> int:
@@ -134,6 +136,23 @@ def shards(tree: Vantage | int, points: np.ndarray, radius: int) -> Iterator[tup
         todo.append((node.far, at[far], (home & (distance > node.limit))[far]))
 
 
+def cells(points: np.ndarray, home: np.ndarray, most_bits: int, shared: np.uint64) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut a shard into smaller ones: positions of points, and which of them live there.
+
+    The points of a large shard are alike in the ``shared`` bits of its tree, so trees
+    over parts of the other bits tell them apart. A shard of common size stays whole.
+    """
+    if len(points) <= CELL_SIZE:
+        yield np.arange(len(points)), home
+        return
+    free = [b for b in range(64) if not int(shared) >> b & 1]
+    for (_, radius), bits in zip(part_masks(PARTS, most_bits), np.array_split(free, PARTS), strict=True):
+        part = points & np.uint64(sum(1 << int(b) for b in bits))
+        sample = part[np.random.default_rng(len(part)).permutation(len(part))[:TREE_SAMPLE]]
+        for _, at, lives in shards(grow(sample, SHARD_SIZE * len(sample) / len(part)), part, radius):
+            yield at, lives & home[at]
+
+
 def link_shard(points: np.ndarray, home: np.ndarray, most_bits: int) -> np.ndarray:
     """For each point, the first point of its group; groups join points within ``most_bits``."""
     label = np.arange(len(points))
@@ -175,13 +194,17 @@ def links(distinct: DataFrame, most_bits: int = MOST_BITS, parts: int = PARTS) -
                         [pa.array(leaf * parts + part), pa.array(points[at].view(np.int64)), pa.array(home)],
                         names=["shard", "fingerprint", "home"])
 
-    def compare(table: pa.Table) -> pa.Table:
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
         points = table.column("fingerprint").to_numpy().view(np.uint64)
         order = np.argsort(points)
-        points = points[order]
-        label = link_shard(points, table.column("home").to_numpy()[order], most_bits)
-        moved = np.flatnonzero(label != np.arange(len(label)))
-        return pa.table({"a": points[moved].view(np.int64), "b": points[label[moved]].view(np.int64)})
+        points, home = points[order], table.column("home").to_numpy()[order]
+        found = []
+        for at, lives in cells(points, home, most_bits, forest[key[0].as_py() % parts][0]):
+            label = link_shard(points[at], lives, most_bits)
+            moved = np.flatnonzero(label != np.arange(len(label)))
+            found.append(np.stack((at[moved], at[label[moved]])))
+        a, b = points[np.unique(np.concatenate(found, axis=1), axis=1)].view(np.int64)
+        return pa.table({"a": a, "b": b})
 
     return (distinct.select("fingerprint").mapInArrow(route, "shard long, fingerprint long, home boolean")
             .groupBy("shard").applyInArrow(compare, "a long, b long"))
@@ -194,6 +217,13 @@ def _rooted(first: DataFrame, most_bits: int) -> DataFrame:
             .select(*first.columns, F.coalesce("root", "fingerprint").alias("root")))
 
 
+def clusters(docs: DataFrame, carried: tuple[str, ...]) -> DataFrame:
+    """The ``carried`` columns of every document and its near-duplicate group as ``cluster``."""
+    prints = stored(fingerprints(docs, carried=carried), "fingerprints")
+    named = _rooted(prints.select("fingerprint").distinct(), MOST_BITS)
+    return prints.join(named, "fingerprint", "left").select(*carried, F.col("root").alias("cluster"))
+
+
 def groups(docs: DataFrame, width: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id of the document's group."""
     read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

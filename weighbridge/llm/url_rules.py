@@ -7,7 +7,9 @@ block decision to every alias. An explicit allow rule for a url takes precedence
 what its aliases carry; a url with neither rule nor blocked alias is allowed.
 
 Null urls and urls without ``://`` have an empty host and path, fit no rule and have no
-aliases. Null or empty pages have no links. Repeated rows get equal results.
+aliases. Null or empty pages have no links. Repeated rows get equal results. Relative links
+start from the page's own folder, as in a browser; links to other schemes than web pages
+(``mailto:`` and the like) join nothing.
 """
 
 from __future__ import annotations
@@ -53,15 +55,36 @@ def address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path, F.regexp_extract(url, r"\?[^#]*", 0)))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps carried out; steps above the top stay at the top."""
+    parts = F.split(F.substring(path, 2, F.length(path)), "/", -1)
+    ends = F.when(F.element_at(parts, -1).isin(".", ".."), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    kept = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: (
+        F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(part == ".", done).otherwise(F.concat(done, F.array(part)))))
+    return F.concat(F.lit("/"), F.array_join(F.concat(kept, ends), "/"))
+
+
+def resolved(link: Column, url: Column) -> Column:
+    """The whole url that ``link`` means on the page at ``url``; null for other schemes than web pages."""
+    host, path = host_and_path(url)
+    step, query = F.regexp_extract(link, r"(?s)^[^?#]*", 0), F.regexp_extract(link, r"(?s)\?[^#]*", 0)
+    query = F.when((step == "") & ~link.startswith("?"), F.regexp_extract(url, r"\?[^#]*", 0)).otherwise(query)
+    folder = F.coalesce(F.nullif(F.regexp_extract(path, r"(?s)^.*/", 0), F.lit("")), F.lit("/"))
+    whole_path = (F.when(step == "", path).when(step.startswith("/"), _without_dots(step))
+                  .otherwise(_without_dots(F.concat(folder, step))))
+    return (F.when(F.regexp_like(link, F.lit("(?i)^https?://")), link)
+            .when(F.regexp_like(link, F.lit("^[A-Za-z][A-Za-z0-9+.-]*:")), F.lit(None))
+            .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+            .otherwise(F.concat(F.lit("http://"), host, whole_path, query)))
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """Pairs of addresses joined by a redirect or a canonical link."""
-    host, _ = host_and_path(F.col("url"))
-    found = pages.select("url", host.alias("host"), F.explode(F.array(
+    found = pages.select("url", F.explode(F.array(
         F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))).alias("target")).where("target <> ''")
     target = F.replace("target", F.lit("&amp;"), F.lit("&"))
-    whole = (F.when(F.instr(target, "://") > 0, target).when(target.startswith("//"), F.concat(F.lit("http:"), target))
-             .otherwise(F.concat(F.lit("http://"), "host", F.lit("/"), F.ltrim(target, F.lit("/")))))
-    return found.select(address(F.col("url")).alias("a"), address(whole).alias("b"))
+    return found.select(address(F.col("url")).alias("a"), address(resolved(target, F.col("url"))).alias("b"))
 
 
 def judge(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
