@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import invoice_lines
@@ -41,6 +42,14 @@ def test_sheet_grid_pads_short_rows(spark, tmp_path):
                                            ("", "", None), ("0003", None, "Herbs")], key=str)
 
 
+def test_sheet_row_longer_than_its_header_fails(spark, tmp_path):
+    path = tmp_path / "sheet.csv"
+    # A made-up sheet export: an unquoted comma moves the last cell out of the header's width.
+    path.write_text("material_id,material_name\n0001,Leek\n0002,Kale, washed\n", encoding="utf-8")
+    with pytest.raises(Exception, match="longer than the header.*washed"):
+        read_sheet_csv(spark, str(path)).select("material_id").collect()
+
+
 def test_master_fields_by_position(spark, tmp_path):
     path = tmp_path / "master.csv"
     path.write_text('id,name,category,uom,subcat,grade\n'

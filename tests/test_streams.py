@@ -78,6 +78,10 @@ def test_a_mistyped_year_closes_no_day(spark, tmp_path):
     _drain(lambda: punch_streams.start_closed_day_timesheet(spark, src, out, ckpt, max_files_per_trigger=1))
     assert sorted(r.work_date.day for r in spark.read.parquet(out).collect()) == [3, 4, 5]
     assert [r.seq for r in punch_streams.punches_dated_ahead(spark, src).collect()] == [99]
+    kept, ckpt = str(tmp_path / "ahead"), str(tmp_path / "ahead-ckpt")
+    for _ in range(2):
+        _drain(lambda: punch_streams.start_dated_ahead_quarantine(spark, src, kept, ckpt))
+    assert [r.seq for r in spark.read.parquet(kept).collect()] == [99]
 
 
 def test_running_totals_count_copies_once_and_read_only_their_days(spark, tmp_path):

@@ -17,9 +17,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one named table of ``data_dir``.
 
-    Known tables are read with their declared schema so a drifting file
-    fails loudly instead of changing types; filters and column selections
-    applied later reach the Parquet scan.
+    Known tables are read with their declared schema, so a file with other types
+    fails loudly; a column that a file lacks reads as NULL. Filters and column
+    selections applied later reach the Parquet scan.
     """
     reader = spark.read
     schema = schemas.TABLES.get(name)

@@ -36,7 +36,8 @@ def append_unseen(rows: DataFrame, store_path: str, key: str, day_column: str,
     """Append the rows whose key is not yet in the store; return the batch's days.
 
     Rows must already be one per key. Replaying a batch finds all its keys
-    stored and appends nothing.
+    stored and appends nothing. Rows are gathered by day first, so a batch adds few
+    files to each day.
     """
     spark = rows.sparkSession
     days = batch_days(rows, day_column)
@@ -44,7 +45,7 @@ def append_unseen(rows: DataFrame, store_path: str, key: str, day_column: str,
         return days
     seen = (read_or_empty(spark, store_path, schema)
             .filter(F.col(day_column).isin(days)).select(key))
-    (rows.join(seen, key, "left_anti").select(*schema.fieldNames())
+    (rows.join(seen, key, "left_anti").select(*schema.fieldNames()).hint("rebalance", day_column)
      .write.mode("append").partitionBy(day_column).parquet(store_path))
     return days
 

@@ -70,6 +70,18 @@ def punches_dated_ahead(spark: SparkSession, source_path: str, days: int = DAYS_
     return spark.read.schema(schemas.PUNCHES).parquet(source_path).filter(dated_ahead(days))
 
 
+def start_dated_ahead_quarantine(spark: SparkSession, source_path: str, quarantine_path: str, checkpoint_path: str,
+                                 days: int = DAYS_AHEAD, available_now: bool = True) -> StreamingQuery:
+    """Keep the punches that the closed-day timesheet leaves out for their date, each once, in a table of their own.
+
+    So they can still be corrected when their source files are gone.
+    """
+    writer = (punch_stream(spark, source_path).filter(dated_ahead(days)).writeStream.outputMode("append")
+              .format("parquet").option("checkpointLocation", checkpoint_path).queryName("punches_dated_ahead"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(quarantine_path)
+
+
 def closed_day_timesheet(punches: DataFrame, watermark: str = "1 day") -> DataFrame:
     """Streaming timesheet: one row per employee and date with punches, emitted
     once the watermark passes the end of that day.
@@ -101,7 +113,8 @@ def start_closed_day_timesheet(spark: SparkSession, source_path: str, output_pat
     """Append each closed employee-day's final row to a Parquet table.
 
     A mistyped future date would close every open day, so punches dated more than
-    ``days_ahead`` days after their file was written are left out (see ``punches_dated_ahead``).
+    ``days_ahead`` days after their file was written are left out; run
+    :func:`start_dated_ahead_quarantine` beside this stream to keep them.
     """
     punches = punch_stream(spark, source_path, max_files_per_trigger).filter(~dated_ahead(days_ahead))
     stream = closed_day_timesheet(punches, watermark)
