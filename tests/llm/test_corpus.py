@@ -7,9 +7,11 @@ import math
 import os
 import random
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -408,6 +410,20 @@ def test_tables_of_pieces_are_decoded(spark):
     assert segmentation.decoded(frame.limit(0), known).count() == 0
 
 
+def test_decoding_takes_little_memory_for_many_pieces():
+    rows, each = 1000, 2000
+    ids = np.tile(np.arange(4, dtype=np.int32), rows * each // 4)
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * each), pa.array(ids))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(rows)), lists], names=["doc_id", "pieces"])
+    tracemalloc.start()
+    parts = list(segmentation.with_texts(iter([batch]), pa.array([b"a", "é".encode(), b" c", b""]), 1, "text"))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [t for p in parts for t in p.column("text").to_pylist()] == ["aé c" * (each // 4)] * rows
+    assert [i for p in parts for i in p.column("doc_id").to_pylist()] == list(range(rows))
+    assert most < 30e6
+
+
 def test_segmentations_decode_and_do_not_repeat(docs):
     known = segmentation.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL_FILE))
     texts = {i: t or "" for i, t in enumerate(TEXTS)} | {None: PASSAGE}

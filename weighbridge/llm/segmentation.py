@@ -41,7 +41,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 RANK_OFFSET = 10.0  # a piece of rank r weighs 1 / (r + RANK_OFFSET), as word frequencies fall with rank
 BYTE_WEIGHT = 1e-6
 BUCKET_BITS = 17
-LATTICE_BYTES = 1 << 20  # text whose lattices are held at once; they take some hundred times as much
+LATTICE_BYTES = 1 << 18  # text whose lattices are held at once; they take some hundred times as much
+DECODED_PIECES = 1 << 18  # pieces turned back into text at once, or those of one longer text
 STEP, TRY = 0xD1342543DE82EF95, np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -291,6 +292,30 @@ def segmentations(docs: DataFrame, known: Vocabulary, k: int = SAMPLES) -> DataF
         run, "doc_id long, sample int, pieces array<int>, log_prob double, inclusion double")
 
 
+def with_texts(batches: Iterator[pa.RecordBatch], spelled: pa.Array, pieces: int, text: str) -> Iterator[pa.RecordBatch]:
+    """Add to each batch a column ``text`` with what the lists of piece ids in column number ``pieces`` spell.
+
+    ``spelled`` has each piece's bytes by id and a last entry for all other ids. About ``DECODED_PIECES``
+    are joined at once, so memory does not follow the batch.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(pieces)), 0).to_numpy(), dtype=np.int64)
+        begin = done = 0
+        while begin < len(ends):
+            stop = max(begin + 1, int(np.searchsorted(ends, done + DECODED_PIECES, "right")))
+            part = batch.slice(begin, stop - begin)
+            lists = part.column(pieces)
+            ids = pc.fill_null(lists.flatten().cast(pa.int64()), -1).to_numpy()
+            ids = np.where((ids >= 0) & (ids < len(spelled) - 1), ids, len(spelled) - 1)
+            offsets = pa.array(np.concatenate(([0], ends[begin:stop] - done)), pa.int32())
+            joined = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled.take(pa.array(ids))), b"")
+            texts = [None if null else whole.decode(errors="replace") for whole, null in zip(
+                joined.to_pylist(), lists.is_null().to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                                             names=[*part.schema.names, text])
+            begin, done = stop, int(ends[stop - 1])
+
+
 def decoded(encoded: DataFrame, known: Vocabulary, pieces: str = "pieces", text: str = "text") -> DataFrame:
     """``encoded`` with the text that its column of piece ids stands for in a new column ``text``.
 
@@ -300,23 +325,10 @@ def decoded(encoded: DataFrame, known: Vocabulary, pieces: str = "pieces", text:
     """
     if text in encoded.columns:
         raise ValueError(f"the column {text} exists already")
-    # the last entry stands for every unknown id
     spelled = pa.array([*known.pieces, b""], pa.binary())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("_pieces")
-            ids = pc.fill_null(lists.flatten().cast(pa.int64()), -1).to_numpy()
-            ids = np.where((ids >= 0) & (ids < len(known.pieces)), ids, len(known.pieces))
-            ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
-            found = spelled.take(pa.array(ids)).to_pylist()
-            texts = [None if null else b"".join(found[a:b]).decode(errors="replace") for a, b, null in zip(
-                [0, *ends[:-1].tolist()], ends.tolist(), lists.is_null().to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())],
-                                             names=[*batch.schema.names[:-1], text])
-
     schema = StructType([*encoded.schema.fields, StructField(text, StringType())])
-    return encoded.withColumn("_pieces", F.col(f"`{pieces}`")).mapInArrow(run, schema)
+    position = encoded.columns.index(pieces)
+    return encoded.mapInArrow(lambda batches: with_texts(batches, spelled, position, text), schema)
 
 
 def run_segmentation(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
