@@ -120,3 +120,18 @@ def test_backfill_keeps_other_plants(spark, tmp_path):
     ingest.load_invoice_lines(lines, fact, str(tmp_path / "quarantine"))
     ingest.load_previous_month(lines, fact, dt.date(2026, 3, 20))
     assert [x[:2] for x in _stored(spark, fact)] == [(1, "P101"), (2, "P109")]
+
+
+def test_a_merged_batch_is_computed_once(spark, tmp_path):
+    fact = str(tmp_path / "fact")
+    lines = invoice_lines(spark, [{"line_id": i} for i in (1, 2, 3)])
+    ingest.merge_invoice_lines(spark, fact, lines)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    ingest.merge_invoice_lines(spark, fact, lines.mapInArrow(counted, lines.schema))
+    assert computed.value == 3 and len(_stored(spark, fact)) == 3

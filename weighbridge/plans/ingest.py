@@ -20,6 +20,7 @@ from weighbridge.functions.dates import as_date, day_of_text, text_in_day_range,
 from weighbridge.functions.text import blank_to_null, is_blank
 from weighbridge.operators.dedup import one_per_key
 from weighbridge.operators.filters import DEFAULT_PLANTS, in_plants
+from weighbridge.session import fresh_folder
 from weighbridge.sources.tables import table_reader
 
 DEFAULT_AS_OF = dt.date(2026, 3, 20)
@@ -91,15 +92,22 @@ def write_day_partitions(rows: DataFrame, path: str, day_column: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(day_column).parquet(path))
 
 
+def _staged(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, computed once into a new folder, from which later steps read only the columns they need."""
+    path = fresh_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _rewrite_days(rows: DataFrame, days: DataFrame, path: str, day_column: str) -> None:
     """Make ``rows`` the whole content of ``days``, also of those left without rows.
 
-    The rows are checkpointed first, so the write never reads files it replaces.
+    The rows may come from the days themselves: old files go only when all new ones are written.
     """
-    rows = rows.checkpoint()
+    emptied = days.join(rows.select(day_column), day_column, "left_anti").distinct().collect()
     write_day_partitions(rows, path, day_column)
-    empty = rows.limit(0).drop(day_column)
-    for (day,) in days.join(rows.select(day_column).distinct(), day_column, "left_anti").distinct().collect():
+    empty = rows.sparkSession.createDataFrame([], rows.drop(day_column).schema)
+    for (day,) in emptied:
         empty.write.mode("overwrite").parquet(f"{path}/{day_column}={day.isoformat()}")
 
 
@@ -108,6 +116,7 @@ def upsert_days(typed: DataFrame, path: str, key: str, day_column: str) -> None:
 
     Only days that hold or receive one of the keys are rewritten. The search for known
     keys is limited to the batch's range of keys, so row groups outside it are skipped.
+    Stored rows are compared only with the keys found, which are few in most batches.
     """
     spark = typed.sparkSession
     try:
@@ -116,11 +125,12 @@ def upsert_days(typed: DataFrame, path: str, key: str, day_column: str) -> None:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return write_day_partitions(typed, path, day_column)
-    ids = typed.select(key)
+    typed = _staged(typed, "batch")
     low, high = typed.agg(F.min(key), F.max(key)).first()
-    held = stored.filter(F.col(key).between(low, high)).select(key, day_column).join(ids, key, "left_semi")
-    days = held.select(day_column).union(typed.select(day_column)).distinct().checkpoint()
-    kept = stored.join(days, day_column, "left_semi").join(ids, key, "left_anti")
+    held = _staged(stored.filter(F.col(key).between(low, high)).select(key, day_column)
+                   .join(typed.select(key), key, "left_semi"), "known-keys")
+    days = _staged(held.select(day_column).union(typed.select(day_column)).distinct(), "days")
+    kept = stored.join(days, day_column, "left_semi").join(held.select(key), key, "left_anti")
     return _rewrite_days(kept.select(*typed.columns).unionByName(typed), days, path, day_column)
 
 
@@ -181,8 +191,8 @@ def backfill_previous_month(lines: DataFrame, as_of=DEFAULT_AS_OF,
 def load_previous_month(lines: DataFrame, fact_path: str, as_of=DEFAULT_AS_OF,
                         plants: Iterable[str] | None = DEFAULT_PLANTS) -> None:
     """Write the previous month into the fact table, replacing only the chosen plants' lines of its days."""
-    month = backfill_previous_month(lines, as_of, plants)
-    days = month.select("invoice_date").distinct().checkpoint()
+    month = _staged(backfill_previous_month(lines, as_of, plants), "month")
+    days = _staged(month.select("invoice_date").distinct(), "days")
     try:
         stored = read_fact_lines(lines.sparkSession, fact_path).join(days, "invoice_date", "left_semi")
     except AnalysisException as missing:
