@@ -139,3 +139,14 @@ def test_timesheet_has_no_limit_on_dates(spark):
     punches_ = days.selectExpr("id AS seq", "'A' AS employee", "d AS date_text", "'08:00:00' AS time_text",
                                "'Entrée' AS direction", "'Marché' AS site", "CAST(NULL AS STRING) AS recorded_at")
     assert attendance.daily_timesheet(punches_).count() == 4001
+
+
+def test_daily_plant_trend_counts_over_orders_instead_of_lines(spark, capsys):
+    lines = invoice_lines(spark, [{"order_no": "A"}, {"order_no": "A"}, {"order_no": " ", "customer_id": None},
+                                  {"order_no": "B", "amount": None}, {"line_id": 4, "order_no": "B", "amount": None}])
+    trend = sales.kpi_by_plant_day(lines)
+    r = trend.first()
+    assert (r.customers, r.orders, str(r.kg), str(r.amount), r.lines) == (1, 2, "4.000", "30.00", 4)
+    trend.explain("extended")
+    spread = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("Expand [")[1]
+    assert "line_id" not in spread.split("Aggregate [")[1].split("]")[0]

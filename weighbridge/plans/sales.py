@@ -157,9 +157,16 @@ def kpi_by_master_subcategory(lines: DataFrame, master: DataFrame, as_of=DEFAULT
 
 
 def kpi_by_plant_day(lines: DataFrame, plants: Iterable[str] | None = None) -> DataFrame:
-    """Daily trend of the four KPIs per plant over the whole history."""
+    """Daily trend of the four KPIs per plant over the whole history.
+
+    Lines are first summed per customer and order, as distinct counts hold every row that they
+    are given several times in memory.
+    """
     l = unique_dated_lines(in_plants(lines, plants), "plant", *KPI_COLUMNS)
-    return l.groupBy("plant", "day").agg(*kpi_columns(), F.count("line_id").alias("lines"))
+    orders = l.groupBy("plant", "day", *[blank_to_null(c).alias(c) for c in ("customer_id", "order_no")]).agg(
+        F.sum("weight_kg").alias("weight_kg"), F.sum("amount").alias("amount"), F.count("line_id").alias("lines"))
+    return (orders.groupBy("plant", "day").agg(*kpi_columns(), F.sum("lines").alias("lines"))
+            .withColumns({"kg": F.col("kg").cast(KG_TYPE), "amount": F.col("amount").cast(AMOUNT_TYPE)}))
 
 
 def filter_report_params(lines: DataFrame, as_of=DEFAULT_AS_OF, from_days: int = 7,
