@@ -9,6 +9,7 @@ from support import row_bag
 from weighbridge.plans import attendance, ingest
 from weighbridge.streaming import invoices
 from weighbridge.streaming import punches as punch_streams
+from weighbridge.streaming.keyed_store import append_unseen, batch_days
 
 ENTRY, EXIT, MARKET = "Entrée", "Sortie", "Marché"
 
@@ -115,3 +116,19 @@ def test_replaying_a_batch_records_the_same_new_keys(spark, tmp_path):
         assert [r.line_id for r in new.collect()] == [9]
     stored = read_or_empty(spark, store, LINE_STORE)
     assert sorted(r.line_id for r in stored.collect()) == [1, 2, 3, 4, 9]
+
+
+def test_appending_to_known_days_computes_the_rows_once(spark, tmp_path):
+    store = str(tmp_path / "store")
+    rows = spark.range(5).selectExpr("id AS key", "DATE '2026-03-20' AS day")
+    days = batch_days(rows, "day")
+    append_unseen(rows.limit(2), store, "key", "day", rows.schema, days)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    append_unseen(rows.mapInArrow(counted, rows.schema), store, "key", "day", rows.schema, days)
+    assert computed.value == 5 and sorted(r.key for r in spark.read.parquet(store).collect()) == [0, 1, 2, 3, 4]

@@ -32,15 +32,17 @@ def batch_days(rows: DataFrame, day_column: str) -> list:
 
 
 def append_unseen(rows: DataFrame, store_path: str, key: str, day_column: str,
-                  schema: T.StructType) -> list:
+                  schema: T.StructType, days: list | None = None) -> list:
     """Append the rows whose key is not yet in the store; return the batch's days.
 
-    Rows must already be one per key. Replaying a batch finds all its keys
+    Rows must already be one per key. A caller that knows the days can give them, which
+    saves computing the rows just for that. Replaying a batch finds all its keys
     stored and appends nothing. Rows are gathered by day first, so a batch adds few
     files to each day.
     """
     spark = rows.sparkSession
-    days = batch_days(rows, day_column)
+    if days is None:
+        days = batch_days(rows, day_column)
     if not days:
         return days
     seen = (read_or_empty(spark, store_path, schema)
